@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return, over the input tables as views.
+
+Used by the test suite to check the Spark jobs row for row.
+"""
+
+QUERIES: dict[str, str] = {}
