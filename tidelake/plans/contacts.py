@@ -221,3 +221,116 @@ def contacts_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrite_table(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
     clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
     return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the contact jobs, over the input tables registered as views.
+# ---------------------------------------------------------------------------------------------
+
+# Contact messages parsed as the jobs parse them (a CTE named contacts_parsed, plus contact_docs).
+CONTACTS_PARSED_SQL = r"""
+contact_docs AS (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN json_valid(txt) THEN txt::JSON END AS j
+  FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt
+        FROM topic_messages WHERE topic = 'contacts.v1')
+),
+contact_dates AS (
+  SELECT *, json_type(j, '$.date_created') AS dc_type, json_extract_string(j, '$.date_created') AS dc_text
+  FROM contact_docs
+),
+contacts_parsed AS (
+  SELECT "partition", "offset", "timestamp", value, j, dc_type,
+    CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.username') END AS username,
+    CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.first_name') END AS first_name,
+    CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.last_name') END AS last_name,
+    CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.email') END AS email,
+    CASE WHEN json_type(j) <> 'OBJECT' THEN NULL
+         WHEN dc_type = 'VARCHAR' AND regexp_full_match(dc_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN try_cast(dc_text AS TIMESTAMP)
+         WHEN dc_type = 'VARCHAR' AND regexp_full_match(dc_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
+              THEN try_cast(dc_text AS TIMESTAMPTZ)::TIMESTAMP
+         WHEN dc_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN to_timestamp(CAST(dc_text AS DOUBLE))::TIMESTAMP
+    END AS date_created
+  FROM contact_dates
+)"""
+
+TOP_EMAIL_DOMAINS_SQL = f"""
+WITH {CONTACTS_PARSED_SQL},
+d AS (SELECT username, lower(regexp_extract(email, '@([^@]*)$', 1)) AS domain
+      FROM contacts_parsed WHERE contains(email, '@')),
+per AS (SELECT domain, count(DISTINCT username) AS users, count(*) AS messages FROM d GROUP BY domain)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, domain) AS INTEGER) AS rank, domain, users, messages
+FROM per ORDER BY users DESC, domain LIMIT 10
+"""
+
+HOT_USER_REPORT_SQL = f"""
+WITH {CONTACTS_PARSED_SQL},
+u AS (SELECT username FROM contacts_parsed WHERE username IS NOT NULL),
+c AS (SELECT username, count(*) AS messages FROM u GROUP BY username)
+SELECT username, messages, messages / (SELECT count(*) FROM u)::DOUBLE AS share
+FROM c WHERE messages >= 0.01 * (SELECT count(*) FROM u)
+"""
+
+CONTACT_EVENTS_PER_DAY_SQL = f"""
+WITH {CONTACTS_PARSED_SQL}
+SELECT CAST(date_created AS DATE) AS day, count(*) AS messages, count(DISTINCT username) AS users
+FROM contacts_parsed WHERE date_created IS NOT NULL GROUP BY 1
+"""
+
+CORRUPT_PAYLOAD_QUARANTINE_SQL = f"""
+WITH {CONTACTS_PARSED_SQL},
+r AS (SELECT "partition", "offset", "timestamp", value,
+        CASE WHEN value IS NULL THEN 'null'
+             WHEN octet_length(value) = 0 THEN 'empty'
+             WHEN j IS NULL THEN 'malformed'
+             WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+             WHEN dc_type IS NOT NULL AND dc_type <> 'NULL' AND date_created IS NULL THEN 'bad_date'
+        END AS reason
+      FROM contacts_parsed)
+SELECT "partition", "offset", "timestamp", reason, value FROM r WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp", value FROM topic_messages
+           WHERE topic = 'contacts.v1' AND value IS NOT NULL AND octet_length(value) > 0),
+r AS (SELECT *, count(*) OVER (PARTITION BY value) AS copies,
+        first_value("partition") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS first_partition,
+        first_value("offset") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS first_offset
+      FROM m)
+SELECT "partition", "offset", first_partition, first_offset, copies FROM r
+WHERE copies >= 2 AND NOT ("partition" = first_partition AND "offset" = first_offset)
+"""
+
+TOPIC_BACKFILL_TO_TABLE_SQL = f"""
+WITH {CONTACTS_PARSED_SQL}
+SELECT "partition", "offset", username, first_name, last_name, email, date_created, "timestamp" FROM contacts_parsed
+"""
+
+AUDIT_ACTION_COUNTS_SQL = r"""
+WITH a AS (SELECT CASE WHEN json_valid(txt) THEN txt::JSON END AS j
+           FROM (SELECT try(decode(value)) AS txt FROM topic_messages WHERE topic = 'audit.log' AND value IS NOT NULL)),
+e AS (SELECT json_extract_string(j, '$.actor') AS actor, json_extract_string(j, '$.action') AS action,
+             json_extract_string(j, '$.at') AS t FROM a WHERE json_type(j) = 'OBJECT'),
+p AS (SELECT actor, action,
+        CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
+               THEN try_cast(t AS TIMESTAMPTZ)::TIMESTAMP
+             WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+               THEN try_cast(t AS TIMESTAMP) END AS at_time
+      FROM e)
+SELECT actor, action, CAST(at_time AS DATE) AS day, count(*) AS events FROM p
+WHERE actor IS NOT NULL AND action IS NOT NULL AND at_time IS NOT NULL GROUP BY ALL
+"""
+
+CONTACTS_VALIDATION_SQL = r"""
+SELECT username, first_name, last_name, email, date_created,
+  CASE WHEN username IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL OR date_created IS NULL
+         THEN 'null_field'
+       WHEN regexp_full_match(username, '\s*') OR regexp_full_match(first_name, '\s*') OR regexp_full_match(last_name, '\s*')
+         OR regexp_full_match(email, '\s*') OR regexp_full_match(date_created, '\s*') THEN 'blank_field'
+       WHEN NOT regexp_full_match(email, '[^@]+@[^@]+') THEN 'bad_email'
+       WHEN NOT (regexp_full_match(date_created, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                 AND try_cast(date_created AS TIMESTAMP) IS NOT NULL) THEN 'bad_date'
+  END AS reason
+FROM contacts
+"""

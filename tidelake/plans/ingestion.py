@@ -85,3 +85,9 @@ def rental_customers_flow(spark: SparkSession, tables_dir: str, runs: int = 2) -
     for _ in range(runs):
         result = extract_transform_load(spark, source, f"{work}/raw", f"{work}/curated", target)
     return result
+
+
+# Reference SQL (DuckDB): the flows copy their source unchanged apart from column names.
+CSV_TO_TABLE_SQL = "SELECT * FROM match_results"
+JDBC_TO_RAW_SQL = "SELECT * FROM rental_customers"
+EXTRACT_TRANSFORM_LOAD_SQL = "SELECT * FROM rental_customers"

@@ -38,3 +38,39 @@ def vacuum_lake(spark: SparkSession, tables_dir: str, as_of: str = VACUUM_AS_OF,
 def small_file_report(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Per table with live files: small live files and the file count compaction would leave."""
     return small_files(files(spark, tables_dir), target_bytes)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the lake file listing.
+# ---------------------------------------------------------------------------------------------
+
+TABLE_VERSIONS_SQL = """
+SELECT table_path, added_version, count(*) AS files_added, sum(length) AS bytes_added, max(modified_at) AS committed_at,
+       count(*) FILTER (WHERE retired_at IS NULL) AS still_live
+FROM lake_files WHERE added_version IS NOT NULL GROUP BY ALL
+"""
+
+LAKE_STORAGE_SUMMARY_SQL = """
+SELECT table_path,
+  count(*) FILTER (WHERE added_version IS NOT NULL AND retired_at IS NULL) AS live_files,
+  coalesce(sum(length) FILTER (WHERE added_version IS NOT NULL AND retired_at IS NULL), 0) AS live_bytes,
+  count(*) FILTER (WHERE added_version IS NOT NULL AND retired_at IS NOT NULL) AS retired_files,
+  coalesce(sum(length) FILTER (WHERE added_version IS NOT NULL AND retired_at IS NOT NULL), 0) AS retired_bytes,
+  count(*) FILTER (WHERE added_version IS NULL) AS orphan_files,
+  coalesce(sum(length) FILTER (WHERE added_version IS NULL), 0) AS orphan_bytes,
+  max(added_version) AS latest_version
+FROM lake_files GROUP BY table_path
+"""
+
+VACUUM_LAKE_SQL = """
+SELECT path, table_path, length, coalesce(retired_at, modified_at) AS reference_time FROM lake_files
+WHERE NOT (added_version IS NOT NULL AND retired_at IS NULL)
+  AND coalesce(retired_at, modified_at) < TIMESTAMPTZ '2026-03-16 00:00:00+00' - INTERVAL 168 HOUR
+"""
+
+SMALL_FILE_REPORT_SQL = """
+SELECT table_path, count(*) AS live_files, sum(length) AS live_bytes,
+       count(*) FILTER (WHERE length < 134217728) AS small_files,
+       greatest(1, CAST(ceil(sum(length) / 134217728.0) AS BIGINT)) AS planned_files
+FROM lake_files WHERE added_version IS NOT NULL AND retired_at IS NULL GROUP BY table_path
+"""

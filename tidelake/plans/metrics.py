@@ -115,3 +115,98 @@ def series_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return df.groupBy("namespace", F.date_trunc("hour", "ts").alias("hour")).agg(
         approx_distinct("series").alias("approx_series")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB). Tick values are stated by brute force: every tick between the first
+# sample and the last one plus the lookback is joined to the samples in its window (t - 300 s, t].
+# ---------------------------------------------------------------------------------------------
+
+# Per (tick, series): the latest memory sample in the lookback window (a CTE named contributions).
+MEMORY_CONTRIBUTIONS_SQL = """
+s AS (SELECT series, namespace, pod, ts, max(value) AS value FROM metric_samples
+      WHERE metric = 'container_memory_usage_bytes' GROUP BY series, namespace, pod, ts),
+ticks AS (SELECT unnest(range(CAST(ceil(epoch_us(min(ts)) / 5000000.0) AS BIGINT) * 5000000,
+                              epoch_us(max(ts)) + 300000000, 5000000)) AS t FROM s),
+contributions AS (
+  SELECT ticks.t, s.series, s.namespace, s.pod, arg_max(s.value, s.ts) AS value
+  FROM ticks JOIN s ON epoch_us(s.ts) <= ticks.t AND epoch_us(s.ts) > ticks.t - 300000000
+  GROUP BY ticks.t, s.series, s.namespace, s.pod
+)"""
+
+MEMORY_TOTAL_PER_TICK_SQL = f"""
+WITH {MEMORY_CONTRIBUTIONS_SQL}
+SELECT make_timestamp(t) AS tick, sum(value) AS total, count(*) AS series FROM contributions GROUP BY t
+"""
+
+MEMORY_TOTAL_BY_NAMESPACE_SQL = f"""
+WITH {MEMORY_CONTRIBUTIONS_SQL}
+SELECT make_timestamp(t) AS tick, namespace, sum(value) AS total, count(*) AS series FROM contributions GROUP BY t, namespace
+"""
+
+# Runs of ticks above the threshold: a tick starts a run unless the tick 5 s before is above too.
+MEMORY_RUNS_SQL = f"""
+{MEMORY_CONTRIBUTIONS_SQL},
+totals AS (SELECT t, sum(value) AS total FROM contributions GROUP BY t),
+above AS (SELECT t, total, CASE WHEN lag(t) OVER (ORDER BY t) = t - 5000000 THEN 0 ELSE 1 END AS starts
+          FROM totals WHERE total > 1),
+grouped AS (SELECT *, sum(starts) OVER (ORDER BY t) AS run FROM above),
+runs AS (SELECT *, min(t) OVER (PARTITION BY run) AS a FROM grouped)"""
+
+MEMORY_ALERT_STATES_SQL = f"""
+WITH {MEMORY_RUNS_SQL}
+SELECT make_timestamp(t) AS tick, total, CASE WHEN t - a < 60000000 THEN 'pending' ELSE 'firing' END AS state,
+       make_timestamp(a) AS active_since
+FROM runs
+"""
+
+MEMORY_ALERT_EPISODES_SQL = f"""
+WITH {MEMORY_RUNS_SQL}
+SELECT make_timestamp(a) AS active_since, make_timestamp(max(t)) AS last_tick, max(t) - a >= 60000000 AS fired,
+       CASE WHEN max(t) - a >= 60000000 THEN make_timestamp(a + 60000000) END AS fired_at,
+       count(*) AS ticks, max(total) AS peak_total
+FROM runs GROUP BY a
+"""
+
+POD_MEMORY_ALERTS_SQL = f"""
+WITH {MEMORY_CONTRIBUTIONS_SQL},
+above AS (SELECT series, namespace, pod, t, value,
+            CASE WHEN lag(t) OVER (PARTITION BY series ORDER BY t) = t - 5000000 THEN 0 ELSE 1 END AS starts
+          FROM contributions WHERE value > 2000000000),
+grouped AS (SELECT *, sum(starts) OVER (PARTITION BY series ORDER BY t) AS run FROM above)
+SELECT series, any_value(namespace) AS namespace, any_value(pod) AS pod, make_timestamp(min(t)) AS active_since,
+       make_timestamp(max(t)) AS last_tick, max(t) - min(t) >= 60000000 AS fired, max(value) AS peak
+FROM grouped GROUP BY series, run
+"""
+
+METRIC_ROLLUP_1M_SQL = """
+WITH s AS (SELECT series, ts, max(value) AS value FROM metric_samples GROUP BY series, ts)
+SELECT series, date_trunc('minute', ts) AS minute, count(*) AS samples, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value, arg_max(value, ts) AS last_value
+FROM s GROUP BY ALL
+"""
+
+CPU_USAGE_RATE_SQL = """
+WITH s AS (SELECT series, ts, max(value) AS value FROM metric_samples
+           WHERE metric = 'container_cpu_usage_seconds_total' GROUP BY series, ts),
+p AS (SELECT series, ts, value, lag(value) OVER (PARTITION BY series ORDER BY ts) AS prev FROM s)
+SELECT series, date_trunc('minute', ts) AS minute,
+       sum(CASE WHEN value >= prev THEN value - prev ELSE value END) AS increase,
+       sum(CASE WHEN value >= prev THEN value - prev ELSE value END) / 60 AS rate
+FROM p WHERE prev IS NOT NULL GROUP BY ALL
+"""
+
+TOP_MEMORY_PODS_SQL = """
+WITH peaks AS (SELECT CAST(ts AS DATE) AS day, namespace, pod, max(value) AS peak FROM metric_samples
+               WHERE metric = 'container_memory_usage_bytes' GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day, namespace ORDER BY peak DESC, pod) AS INTEGER) AS rank FROM peaks)
+SELECT day, namespace, rank, pod, peak FROM r WHERE rank <= 10
+"""
+
+SCRAPE_HEALTH_SQL = """
+WITH d AS (SELECT series, ts, count(*) AS n FROM metric_samples GROUP BY series, ts),
+g AS (SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series ORDER BY ts)) AS delta FROM d)
+SELECT series, sum(n) AS rows, count(*) AS samples, sum(n) - count(*) AS repeated,
+       count(*) FILTER (WHERE delta > 7500000) AS gaps, min(ts) AS first_ts, max(ts) AS last_ts
+FROM g GROUP BY series
+"""

@@ -168,3 +168,49 @@ def csv_objects_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ``.csv`` object of the store read as header CSV, unioned into one table of text columns."""
     objs = store(spark, tables_dir).filter(F.col("object_key").endswith(".csv"))
     return parse_csv_objects(objs)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the object table.
+# ---------------------------------------------------------------------------------------------
+
+BUCKET_INVENTORY_SQL = """
+SELECT bucket, CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) ELSE '' END AS folder,
+       count(*) AS objects, sum(size) AS bytes, count(*) FILTER (WHERE size = 0) AS empty_objects,
+       count(*) FILTER (WHERE regexp_matches(regexp_extract(object_key, '[^/]*$'), '^[_.]')) AS hidden_objects,
+       max(modified_at) AS last_modified
+FROM bucket_objects GROUP BY ALL
+"""
+
+DUPLICATE_OBJECTS_SQL = """
+SELECT sha256(content) AS sha256, octet_length(content) AS size, count(*) AS copies,
+       list_sort(list(bucket || '/' || object_key)) AS objects
+FROM bucket_objects WHERE size > 0
+GROUP BY sha256(content), octet_length(content) HAVING count(*) >= 2
+"""
+
+LIST_OBJECTS_SQL = """
+SELECT bucket, object_key, size, modified_at FROM bucket_objects WHERE bucket = 'landing'
+"""
+
+LAND_FILES_SQL = """
+SELECT bucket, object_key, octet_length(content) AS length, sha256(content) AS sha256, content FROM bucket_objects
+"""
+
+JSON_OBJECTS_TO_CONTACTS_SQL = """
+WITH d AS (SELECT object_key, CASE WHEN json_valid(txt) THEN txt::JSON END AS j
+           FROM (SELECT object_key, try(decode(content)) AS txt FROM bucket_objects
+                 WHERE bucket = 'landing' AND starts_with(object_key, 'contacts/') AND ends_with(object_key, '.json'))),
+o AS (SELECT * FROM d WHERE json_type(j) = 'OBJECT')
+SELECT object_key,
+  CASE WHEN json_type(j, '$.username') = 'VARCHAR' THEN json_extract_string(j, '$.username') END AS username,
+  CASE WHEN json_type(j, '$.profile.first_name') = 'VARCHAR' THEN json_extract_string(j, '$.profile.first_name') END AS first_name,
+  CASE WHEN json_type(j, '$.profile.last_name') = 'VARCHAR' THEN json_extract_string(j, '$.profile.last_name') END AS last_name,
+  CASE WHEN json_type(j, '$.profile.emails[0]') = 'VARCHAR' THEN json_extract_string(j, '$.profile.emails[0]') END AS email,
+  CASE WHEN json_type(j, '$.active') = 'BOOLEAN' THEN CAST(json_extract_string(j, '$.active') AS BOOLEAN) END AS active,
+  CASE WHEN json_type(j, '$.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract_string(j, '$.score') AS DOUBLE) END AS score,
+  CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+        AND len(list_filter(json_extract(j, '$.tags[*]'), lambda x: json_type(x) NOT IN ('VARCHAR', 'NULL'))) = 0
+       THEN json_extract_string(j, '$.tags[*]') END AS tags
+FROM o
+"""

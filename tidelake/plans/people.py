@@ -74,3 +74,24 @@ def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=N
     found.write.mode("errorifexists").partitionBy("id").parquet(f"{work}/by_bucket")
     out = spark.read.schema(found.schema).parquet(f"{work}/by_bucket")
     return out.select("load_id", "name", "address", "email", F.col("id").cast("bigint").alias("id"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the people table.
+# ---------------------------------------------------------------------------------------------
+
+PEOPLE_LOAD_DUPLICATES_SQL = """
+SELECT name, address, email, count(DISTINCT load_id) AS loads, count(*) AS rows,
+       min(load_id) AS first_load, max(load_id) AS last_load
+FROM people GROUP BY name, address, email HAVING count(DISTINCT load_id) >= 2
+"""
+
+MAINTAIN_AND_SEARCH_SQL = """
+SELECT load_id, name, address, email, ('0x' || substr(md5(coalesce(name, '')), 1, 15))::BIGINT % 2 AS id
+FROM people WHERE contains(lower(address), 'eindhoven') OR contains(lower(address), 'utrecht')
+"""
+
+APPEND_AND_REPORT_SQL = """
+SELECT load_id, count(*) AS rows_loaded, sum(count(*)) OVER (ORDER BY load_id) AS rows_total
+FROM people GROUP BY load_id
+"""

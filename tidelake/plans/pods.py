@@ -97,3 +97,52 @@ def pod_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(F.col("phase") == "Running", F.col("listed_at"))).alias("first_running"),
         F.max(last_state).getField("phase").alias("final_phase"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the pod listing table.
+# ---------------------------------------------------------------------------------------------
+
+EXPIRED_PODS_SQL = """
+WITH p AS (SELECT metadata.namespace AS namespace, metadata.name AS name,
+                  try_cast(metadata.creationTimestamp AS TIMESTAMPTZ) AS c, status.phase AS phase
+           FROM pods WHERE metadata.namespace = 'spark-jobs'),
+g AS (SELECT namespace, name, min(c) AS created,
+             max(CASE WHEN phase IN ('Failed', 'Succeeded') THEN phase END) AS phase
+      FROM p GROUP BY namespace, name)
+SELECT namespace, name, created, phase FROM g
+WHERE phase IS NOT NULL AND created < TIMESTAMPTZ '2026-03-16 00:00:00+00' - INTERVAL 86400 SECOND
+"""
+
+LATEST_RUNNING_DRIVER_SQL = """
+WITH r AS (SELECT listed_at, metadata.name AS name, metadata.creationTimestamp AS created,
+             row_number() OVER (PARTITION BY listed_at
+                                ORDER BY metadata.creationTimestamp DESC NULLS LAST, metadata.name DESC) AS rn
+           FROM pods WHERE metadata.namespace = 'spark-jobs' AND status.phase = 'Running'
+                     AND contains(metadata.name, 'driver'))
+SELECT listed_at, name, created FROM r WHERE rn = 1
+"""
+
+NAMESPACE_ALL_RUNNING_SQL = """
+SELECT metadata.namespace AS namespace, listed_at, coalesce(bool_and(status.phase = 'Running'), false) AS all_running,
+       count(DISTINCT metadata.name) AS pods
+FROM pods GROUP BY ALL
+"""
+
+POD_PHASE_COUNTS_SQL = """
+SELECT listed_at, metadata.namespace AS namespace, status.phase AS phase, count(DISTINCT metadata.name) AS pods
+FROM pods GROUP BY ALL
+"""
+
+POD_LIFECYCLE_SQL = """
+WITH p AS (SELECT metadata.namespace AS namespace, metadata.name AS name, listed_at, status.phase AS phase,
+             try_cast(metadata.creationTimestamp AS TIMESTAMPTZ) AS c,
+             CASE status.phase WHEN 'Unknown' THEN 1 WHEN 'Pending' THEN 2 WHEN 'Running' THEN 3
+                               WHEN 'Succeeded' THEN 4 WHEN 'Failed' THEN 4 ELSE 0 END AS r
+           FROM pods)
+SELECT namespace, name, min(c) AS created, min(listed_at) AS first_listed, max(listed_at) AS last_listed,
+       min(listed_at) FILTER (WHERE phase = 'Running') AS first_running,
+       arg_max(phase, epoch_us(listed_at) * 100 + r * 10 + CASE WHEN phase = 'Succeeded' THEN 2 ELSE 0 END
+                      + CASE WHEN phase IS NOT NULL THEN 1 ELSE 0 END) AS final_phase
+FROM p GROUP BY namespace, name
+"""

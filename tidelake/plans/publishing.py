@@ -68,3 +68,16 @@ def publish_and_ingest_contacts(spark: SparkSession, tables_dir: str) -> DataFra
                            trigger={"availableNow": True})
     run_available(query)
     return spark.read.parquet(f"{work}/landed").select(*CONTACT_FIELDS)
+
+
+# Reference SQL (DuckDB).
+TABLE_TO_INDEX_SQL = "SELECT 'users' AS _index, name, street, city, zip FROM user_docs"
+
+PUBLISH_AND_INGEST_CONTACTS_SQL = r"""
+SELECT username, first_name, last_name, email,
+  CASE WHEN regexp_full_match(date_created, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+       THEN try_cast(date_created AS TIMESTAMP) END AS date_created
+FROM contacts
+WHERE username IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL
+  AND date_created IS NOT NULL
+"""

@@ -57,3 +57,33 @@ def services_missing_ingress(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("metadata.namespace").alias("namespace"), F.col("metadata.name").alias("service"), state.alias("state")
     )
     return out.filter(F.col("state").isNotNull())
+
+
+# Reference SQL (DuckDB) over the service table.
+SERVICE_ENDPOINTS_SQL = """
+SELECT metadata.namespace AS namespace, metadata.name AS service, status.loadBalancer.ingress[1].ip AS ip,
+       list_transform(spec.ports, lambda p: p.port) AS ports
+FROM services WHERE status.loadBalancer.ingress[1].ip IS NOT NULL
+"""
+
+SERVICE_REPORT_SQL = """
+WITH e AS (SELECT metadata.namespace AS namespace, metadata.name AS service, status.loadBalancer.ingress[1].ip AS ip,
+                  CASE WHEN spec.ports IS NULL THEN 'None'
+                       ELSE '[' || array_to_string(list_transform(spec.ports, lambda p: CAST(p.port AS VARCHAR)), ', ') || ']' END AS ports,
+                  metadata.name || '.' || metadata.namespace || '.svc.cluster.local' AS dns
+           FROM services WHERE status.loadBalancer.ingress[1].ip IS NOT NULL)
+SELECT namespace, service,
+  namespace || repeat(' ', greatest(0, 20 - length(namespace))) || service || repeat(' ', greatest(0, 50 - length(service)))
+  || ip || repeat(' ', greatest(0, 20 - length(ip))) || ports || repeat(' ', greatest(0, 30 - length(ports)))
+  || dns || repeat(' ', greatest(0, 100 - length(dns))) AS line
+FROM e
+"""
+
+SERVICES_MISSING_INGRESS_SQL = """
+SELECT metadata.namespace AS namespace, metadata.name AS service,
+  CASE WHEN status.loadBalancer IS NULL OR status.loadBalancer.ingress IS NULL THEN 'null'
+       WHEN len(status.loadBalancer.ingress) = 0 THEN 'empty' ELSE 'no_ip' END AS state
+FROM services
+WHERE spec.type = 'LoadBalancer'
+  AND NOT coalesce(list_bool_or(list_transform(status.loadBalancer.ingress, lambda e: e.ip IS NOT NULL)), false)
+"""

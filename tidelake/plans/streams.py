@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.payloads import CONTACT_FIELDS
-from tidelake.plans.contacts import CONTACT_TOPIC, parsed_contacts, topic_source
+from tidelake.plans.contacts import CONTACT_TOPIC, CONTACTS_PARSED_SQL, parsed_contacts, topic_source
 from tidelake.session import new_work_dir, use_utc
 from tidelake.sources.topics import read_topic_stream
 from tidelake.streaming.changelog import (
@@ -123,3 +123,40 @@ def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_available(start_changelog(stream, upsert_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
     log = read_log(spark, f"{work}/log").drop("batch_id")
     return latest_per_key(log, ["username"], RECORD_ORDER).select(*STATE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the final tables the streams produce, over the topic envelope table.
+# ---------------------------------------------------------------------------------------------
+
+TOPIC_TO_TABLE_SQL = f"""
+WITH {CONTACTS_PARSED_SQL}
+SELECT username, first_name, last_name, email, date_created, "timestamp" FROM contacts_parsed
+"""
+
+CONSUME_TOPIC_GROUP_SQL = """
+SELECT "partition", "offset", "timestamp", value FROM topic_messages WHERE topic = 'contacts.v1'
+"""
+
+TOPIC_MESSAGE_RATE_SQL = """
+SELECT topic, "partition", date_trunc('minute', "timestamp") AS window_start, count(*) AS messages,
+       sum(coalesce(octet_length(value), 0)) AS bytes
+FROM topic_messages GROUP BY ALL
+"""
+
+CONTACTS_DEDUP_STREAM_SQL = f"""
+WITH {CONTACTS_PARSED_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY username, date_created ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM contacts_parsed)
+SELECT "partition", "offset", username, first_name, last_name, email, date_created, "timestamp" FROM r
+WHERE username IS NULL OR date_created IS NULL OR rn = 1
+"""
+
+CONTACT_CURRENT_STATE_SQL = f"""
+WITH {CONTACTS_PARSED_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY username
+                                   ORDER BY date_created DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM contacts_parsed WHERE username IS NOT NULL AND date_created IS NOT NULL)
+SELECT username, first_name, last_name, email, date_created, "partition" AS source_partition, "offset" AS source_offset
+FROM r WHERE rn = 1
+"""

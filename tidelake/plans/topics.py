@@ -48,3 +48,21 @@ def late_messages(spark: SparkSession, tables_dir: str, tolerance_seconds: int =
     lateness = (F.unix_micros("max_earlier") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return marked.select("topic", "partition", "offset", "timestamp", "max_earlier", lateness.alias("lateness_seconds")) \
         .filter(F.col("lateness_seconds") > tolerance_seconds)
+
+
+# Reference SQL (DuckDB) over the topic envelope table.
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM topic_messages GROUP BY ALL
+"""
+
+LATE_MESSAGES_SQL = """
+WITH w AS (SELECT topic, "partition", "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier
+           FROM topic_messages)
+SELECT topic, "partition", "offset", "timestamp", max_earlier,
+       (epoch_us(max_earlier) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM w WHERE epoch_us(max_earlier) - epoch_us("timestamp") > 600000000
+"""

@@ -8,7 +8,6 @@ jar on the classpath) where those guarantees are needed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def _check_not_input(df: DataFrame, path: str) -> None:
@@ -36,11 +35,16 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     df.write.format(format).mode("overwrite").save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def _table_schema(spark: SparkSession, path: str, format: str):
-    try:
-        return spark.read.format(format).load(path).schema
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.format(format).load(path).schema
 
 
 def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by: str | None = None) -> None:
