@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tidelake.functions.payloads import CONTACT_FIELDS
 from tidelake.plans.contacts import CONTACT_TOPIC, CONTACTS_PARSED_SQL, parsed_contacts, topic_source
 from tidelake.session import new_work_dir, use_utc
+from tidelake.plans.metrics import HOLD_SECONDS, LOOKBACK_SECONDS, MEMORY, STEP_SECONDS, TOTAL_THRESHOLD
+from tidelake.sources.files import read_table_stream
 from tidelake.sources.topics import read_topic_stream
+from tidelake.streaming.alerts import AlertStream, flush_alerts, start_alert_stream
 from tidelake.streaming.changelog import (
     first_per_key, latest_per_key, read_log, resolve_sums, start_changelog, window_counts,
 )
@@ -125,6 +128,29 @@ def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(log, ["username"], RECORD_ORDER).select(*STATE_COLUMNS)
 
 
+# --- continuously evaluated memory alert ---------------------------------------------------------
+
+ALERT_LATENESS_SECONDS = 600
+
+
+def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = ALERT_LATENESS_SECONDS) -> DataFrame:
+    """The high-memory rule evaluated over the metric samples as they stream in.
+
+    Each tick's state is emitted once, when no sample within ``lateness_seconds`` of the newest one
+    can still change it; the remaining ticks are emitted when the input is exhausted.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "memory_alert_stream")
+    alert = AlertStream(f"{work}/alert", TOTAL_THRESHOLD, HOLD_SECONDS, STEP_SECONDS, LOOKBACK_SECONDS,
+                        lateness_seconds)
+    stream = read_table_stream(spark, f"{tables_dir.rstrip('/')}/metric_samples.parquet")
+    samples = stream.filter(F.col("metric") == MEMORY).select("series", "ts", "value")
+    query = start_alert_stream(samples, alert, f"{work}/checkpoint", trigger=ONCE)
+    run_available(query)
+    progress = query.lastProgress
+    flush_alerts(spark, alert, progress["batchId"] if progress else -1)
+    return alert.alerts(spark)
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): the final tables the streams produce, over the topic envelope table.
 # ---------------------------------------------------------------------------------------------

@@ -29,3 +29,22 @@ def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataF
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One named input table of a folder of Parquet tables (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files; a single ``.parquet`` file streams via its folder.
+
+    The schema is taken from the table's footers, since file streams need it up front.
+    """
+    import os
+
+    schema = spark.read.parquet(path).schema
+    folder, glob = path.rstrip("/"), None
+    if folder.endswith(".parquet"):
+        folder, glob = os.path.dirname(folder) or ".", os.path.basename(folder)
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
