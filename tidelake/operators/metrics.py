@@ -21,16 +21,24 @@ MICROS = 1_000_000
 def dedupe_samples(samples: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (series, ts): repeated samples count once, with their greatest value.
 
-    ``carry`` names label columns that are fixed per series (namespace, pod). The data is
-    partitioned by ``series`` first, so later per-series windows reuse this shuffle.
+    A series is identified by its ``series`` text alone. ``carry`` names label columns to keep;
+    should repeated rows disagree on them, the least value is kept. The data is partitioned by
+    ``series`` first, so later per-series windows reuse this shuffle.
     """
     return (
         samples.repartition("series")
-        .groupBy("series", "ts", *carry)
-        .agg(F.max("value").alias("value"))
+        .groupBy("series", "ts")
+        .agg(F.max("value").alias("value"), *[F.min(c).alias(c) for c in carry])
     )
 
 
+def series_label(name: str, fallback: str | None = None) -> Column:
+    """A label's value from the series text (``metric{a="x",b="y"}``), else the ``fallback`` column."""
+    parsed = F.regexp_extract(F.col("series"), name + r'="([^"]*)"', 1)
+    value = F.when(parsed != "", parsed)
+    return F.coalesce(value, F.col(fallback)) if fallback else value
+
+
 def series_ticks(samples: DataFrame, step_seconds: int = 5, lookback_seconds: int = 300,
                  carry: tuple[str, ...] = ()) -> DataFrame:
     """``(series, tick, value, *carry)``: the value each series contributes at each tick.

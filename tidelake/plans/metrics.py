@@ -65,13 +65,15 @@ def memory_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pod_memory_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes of one container's memory staying above the per-container threshold, per series."""
-    mem = samples(spark, tables_dir, MEMORY).select("series", "namespace", "pod", "ts", "value")
+    mem = samples(spark, tables_dir, MEMORY).select(
+        "series", "ts", "value",
+        M.series_label("namespace", "namespace").alias("namespace"), M.series_label("pod", "pod").alias("pod"),
+    )
     deduped = M.dedupe_samples(mem, carry=("namespace", "pod"))
     contributions = M.series_ticks(deduped, STEP_SECONDS, LOOKBACK_SECONDS, carry=("namespace", "pod"))
     runs = M.alert_runs(contributions, "value", CONTAINER_THRESHOLD, STEP_SECONDS, by=("series",))
-    runs = runs.select("series", "namespace", "pod", "tick", "value", "active_since")
     episodes = runs.groupBy("series", "active_since").agg(
-        F.first("namespace").alias("namespace"), F.first("pod").alias("pod"),
+        F.min("namespace").alias("namespace"), F.min("pod").alias("pod"),
         F.max("tick").alias("last_tick"), F.max("value").alias("peak"),
     )
     fired = (F.unix_micros("last_tick") - F.unix_micros("active_since")) >= HOLD_SECONDS * M.MICROS
@@ -124,14 +126,18 @@ def series_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Per (tick, series): the latest memory sample in the lookback window (a CTE named contributions).
 MEMORY_CONTRIBUTIONS_SQL = """
-s AS (SELECT series, namespace, pod, ts, max(value) AS value FROM metric_samples
-      WHERE metric = 'container_memory_usage_bytes' GROUP BY series, namespace, pod, ts),
+s AS (SELECT series, ts, max(value) AS value, min(namespace) AS namespace,
+             min(coalesce(nullif(regexp_extract(series, 'namespace="([^"]*)"', 1), ''), namespace)) AS ns_label,
+             min(coalesce(nullif(regexp_extract(series, 'pod="([^"]*)"', 1), ''), pod)) AS pod
+      FROM metric_samples WHERE metric = 'container_memory_usage_bytes' GROUP BY series, ts),
 ticks AS (SELECT unnest(range(CAST(ceil(epoch_us(min(ts)) / 5000000.0) AS BIGINT) * 5000000,
                               epoch_us(max(ts)) + 300000000, 5000000)) AS t FROM s),
 contributions AS (
-  SELECT ticks.t, s.series, s.namespace, s.pod, arg_max(s.value, s.ts) AS value
+  SELECT ticks.t, s.series, arg_max(s.namespace, s.ts) AS namespace, arg_max(s.ns_label, s.ts) AS ns_label,
+         arg_max(s.pod, s.ts) AS pod,
+         arg_max(s.value, s.ts) AS value
   FROM ticks JOIN s ON epoch_us(s.ts) <= ticks.t AND epoch_us(s.ts) > ticks.t - 300000000
-  GROUP BY ticks.t, s.series, s.namespace, s.pod
+  GROUP BY ticks.t, s.series
 )"""
 
 MEMORY_TOTAL_PER_TICK_SQL = f"""
@@ -170,11 +176,11 @@ FROM runs GROUP BY a
 
 POD_MEMORY_ALERTS_SQL = f"""
 WITH {MEMORY_CONTRIBUTIONS_SQL},
-above AS (SELECT series, namespace, pod, t, value,
+above AS (SELECT series, ns_label AS namespace, pod, t, value,
             CASE WHEN lag(t) OVER (PARTITION BY series ORDER BY t) = t - 5000000 THEN 0 ELSE 1 END AS starts
           FROM contributions WHERE value > 2000000000),
 grouped AS (SELECT *, sum(starts) OVER (PARTITION BY series ORDER BY t) AS run FROM above)
-SELECT series, any_value(namespace) AS namespace, any_value(pod) AS pod, make_timestamp(min(t)) AS active_since,
+SELECT series, min(namespace) AS namespace, min(pod) AS pod, make_timestamp(min(t)) AS active_since,
        make_timestamp(max(t)) AS last_tick, max(t) - min(t) >= 60000000 AS fired, max(value) AS peak
 FROM grouped GROUP BY series, run
 """
