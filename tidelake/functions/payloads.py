@@ -64,6 +64,11 @@ def json_document(value: str | Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
+def is_json_object(value: str | Column, doc: Column) -> Column:
+    """True when a parsed payload is a JSON object: valid, and its first non-blank character is '{'."""
+    return doc.isNotNull() & _col(value).cast("string").rlike(r"^[ \t\r\n]*\{")
+
+
 def _field_is_number(field: Column) -> Column:
     kind = F.schema_of_variant(field)
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")

@@ -57,9 +57,10 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float) -> Data
     schema = f"{key} string, count long, total long"
     summaries = df.select(key).mapInPandas(_misra_gries(key, k), schema)
     merged = summaries.groupBy(key).agg(F.sum("count").alias("approx_count"), F.sum("total").alias("n"))
-    n = merged.filter(F.col(key).isNull()).select(F.sum("n")).scalar()
+    # Both uses read the same aggregate (filters only on aggregated values, which stay above it),
+    # so Spark computes the summaries once and reuses the exchange for the total.
+    n = merged.select(F.sum("n")).scalar()
     return (
-        merged.filter(F.col(key).isNotNull())
-        .filter(F.col("approx_count") >= (F.lit(support) - F.lit(error)) * n)
+        merged.filter((F.col("approx_count") > 0) & (F.col("approx_count") >= (F.lit(support) - F.lit(error)) * n))
         .select(key, "approx_count", n.alias("n"))
     )

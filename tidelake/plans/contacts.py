@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.payloads import (
-    CONTACT_FIELDS, PLAIN_TIMESTAMP, contact_columns, contact_date_is_bad, iso_offset_timestamp, json_document,
+    CONTACT_FIELDS, PLAIN_TIMESTAMP, contact_columns, contact_date_is_bad, is_json_object, iso_offset_timestamp,
+    json_document,
 )
 from tidelake.operators.sketches import approx_distinct, heavy_hitters
 from tidelake.session import new_work_dir, use_utc
@@ -74,7 +75,7 @@ def hot_user_report(spark: SparkSession, tables_dir: str, share: float = 0.01) -
     """Usernames sending at least ``share`` of the messages that carry a username (exact counts)."""
     msgs = contact_messages(spark, tables_dir).filter(F.col("username").isNotNull())
     counts = msgs.groupBy("username").agg(F.count(F.lit(1)).alias("messages"))
-    total = msgs.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("messages")).scalar()
     return counts.filter(F.col("messages") >= total * F.lit(share)).select(
         "username", "messages", (F.col("messages") / total).cast("double").alias("share")
     )
@@ -100,11 +101,11 @@ def contact_events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_reason(value: str = "value") -> F.Column:
-    """Why a contact payload cannot be read, or null when it can."""
+def quarantine_reason(value: str = "value", doc: F.Column | None = None) -> F.Column:
+    """Why a contact payload cannot be read, or null when it can (``doc``: the parsed payload)."""
     v = F.col(value)
-    doc = json_document(value)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    doc = json_document(value) if doc is None else doc
+    is_object = is_json_object(value, doc)
     return (
         F.when(v.isNull(), F.lit("null"))
         .when(F.octet_length(v) == 0, F.lit("empty"))
@@ -121,14 +122,19 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     and returns the quarantine table as written.
     """
     use_utc(spark)
-    msgs = read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC])
-    tagged = msgs.select("partition", "offset", "timestamp", quarantine_reason().alias("reason"), "value")
+    msgs = read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC]).withColumn("__doc", json_document("value"))
+    doc = F.col("__doc")
+    reason = quarantine_reason("value", doc)
+    routed = msgs.select(
+        "partition", "offset", "timestamp", reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"), *contact_columns(doc),
+        F.when(reason.isNull(), F.lit("contacts")).otherwise(F.lit("quarantine")).alias("route"),
+    )
+    # One pass routes every message; each route is its own table folder.
     out = new_work_dir(spark, "corrupt_payload_quarantine")
-    quarantined = tagged.filter(F.col("reason").isNotNull())
-    overwrite_table(quarantined, f"{out}/quarantine")
-    clean = parsed_contacts(msgs.filter(quarantine_reason().isNull()))
-    overwrite_table(clean, f"{out}/contacts")
-    return spark.read.parquet(f"{out}/quarantine")
+    routed.write.mode("errorifexists").partitionBy("route").parquet(out)
+    quarantine = spark.read.parquet(f"{out}/route=quarantine")
+    return quarantine.select("partition", "offset", "timestamp", "reason", "value")
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,11 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without one gets a fresh temporary folder; a cluster session without one is an error,
     because a machine-local folder is not visible to executors and does not survive their loss.
     """
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lake jobs on a cluster")

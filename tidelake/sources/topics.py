@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tidelake.sources.files import spread
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 ENVELOPE = StructType([
@@ -65,7 +66,7 @@ def read_topic(spark: SparkSession, source: TopicSource, topics: list[str] | Non
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.load().select(*ENVELOPE.fieldNames())
-    return _select_topics(spark.read.schema(ENVELOPE).parquet(source.path), topics)
+    return spread(_select_topics(spark.read.schema(ENVELOPE).parquet(source.path), topics))
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str] | None = None,

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelake.sources.files import spread
+
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     """Replace the log partition of one micro-batch."""
@@ -25,7 +27,7 @@ def start_changelog(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame],
                     trigger: dict | None = None) -> StreamingQuery:
     """Run ``reduce`` on every micro-batch and write its result to the batch's log partition."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce(batch), log, batch_id)
+        write_batch(reduce(spread(batch)), log, batch_id)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
