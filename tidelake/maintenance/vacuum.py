@@ -49,13 +49,14 @@ def vacuum_files(files: DataFrame, as_of, retention_hours: int = 168, dry_run: b
                  owned_root: str | None = None) -> DataFrame:
     """List the files to vacuum; without ``dry_run``, delete exactly those files.
 
-    Deletion runs on the executors, one task per partition of the listing. It is only allowed for
-    files under ``owned_root``, a folder the calling job wrote itself, and for tables that still have
-    live files. Returns the listing.
+    A dry run lists the candidates of every table. Deletion runs on the executors, one task per
+    partition of the listing; it is refused for a table whose live set is empty (a broken listing
+    would otherwise delete the whole table) and allowed only for files under ``owned_root``, a
+    folder the calling job wrote itself. Returns the listing.
     """
     candidates = vacuum_candidates(files, as_of, retention_hours)
-    check_live_sets(files, candidates)
     if not dry_run:
+        check_live_sets(files, candidates)
         if not owned_root:
             raise ValueError("deleting files needs owned_root, the folder this job wrote")
         root = owned_root.rstrip("/") + "/"

@@ -78,13 +78,15 @@ def topic_message_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- deduplicated contact stream -----------------------------------------------------------------
 
 DEDUP_KEYS = ["username", "date_created"]
-ARRIVAL_ORDER = F.struct("timestamp", "partition", "offset")
+def arrival_order() -> F.Column:
+    """Broker time, then partition, then offset: the order in which messages count as first."""
+    return F.struct("timestamp", "partition", "offset")
 DEDUP_COLUMNS = ["partition", "offset", *CONTACT_FIELDS, "timestamp"]
 
 
 def dedup_batch(batch: DataFrame) -> DataFrame:
     rows = parsed_contacts(batch).select(*DEDUP_COLUMNS)
-    return first_per_key(rows, DEDUP_KEYS, ARRIVAL_ORDER)
+    return first_per_key(rows, DEDUP_KEYS, arrival_order())
 
 
 def contacts_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,20 +100,22 @@ def contacts_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
     run_available(start_changelog(stream, dedup_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
     log = read_log(spark, f"{work}/log").select(*DEDUP_COLUMNS)
-    return first_per_key(log, DEDUP_KEYS, ARRIVAL_ORDER)
+    return first_per_key(log, DEDUP_KEYS, arrival_order())
 
 
 # --- newest record per contact -------------------------------------------------------------------
 
 STATE_COLUMNS = ["username", "first_name", "last_name", "email", "date_created", "source_partition", "source_offset"]
-RECORD_ORDER = F.struct("date_created", "timestamp", "source_partition", "source_offset")
+def record_order() -> F.Column:
+    """Creation time, then broker time, partition and offset: the order in which records are newer."""
+    return F.struct("date_created", "timestamp", "source_partition", "source_offset")
 
 
 def upsert_batch(batch: DataFrame) -> DataFrame:
     rows = parsed_contacts(batch).filter(F.col("username").isNotNull() & F.col("date_created").isNotNull())
     rows = rows.select(*CONTACT_FIELDS, "timestamp", F.col("partition").alias("source_partition"),
                        F.col("offset").alias("source_offset"))
-    return latest_per_key(rows, ["username"], RECORD_ORDER)
+    return latest_per_key(rows, ["username"], record_order())
 
 
 def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +129,7 @@ def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
     run_available(start_changelog(stream, upsert_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
     log = read_log(spark, f"{work}/log").drop("batch_id")
-    return latest_per_key(log, ["username"], RECORD_ORDER).select(*STATE_COLUMNS)
+    return latest_per_key(log, ["username"], record_order()).select(*STATE_COLUMNS)
 
 
 # --- continuously evaluated memory alert ---------------------------------------------------------
