@@ -55,10 +55,11 @@ def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_schema_profile(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
     """One merged schema over all JSON documents of a bucket, as field paths with their types.
 
-    Each document's schema is derived on the executors (``schema_of_variant``); the schemas are
-    merged with ``schema_of_variant_agg`` (a mergeable aggregate), and the merged type is flattened
-    into one row per field path: ``path, type, documents`` where documents counts the documents
-    holding the path. Array elements appear as ``path[]``. Invalid documents are skipped.
+    Every valid document is split on the executors into its object fields, down to four levels
+    (``$.profile.first_name``); each path's values are merged with ``schema_of_variant_agg``, a
+    mergeable aggregate, so a path's type is the least type holding all its values (deeper levels
+    stay inside that type). Output: ``path, type, documents`` (documents holding the path); the row
+    for ``$`` is the merged schema of whole documents. Invalid documents are skipped.
     """
     docs = read_json_docs(store(spark, tables_dir), bucket).filter("valid")
     paths = docs.select(F.explode(_variant_paths(F.col("doc"))).alias("p"))
@@ -81,7 +82,7 @@ def _variant_paths(doc: F.Column, depth: int = 4) -> F.Column:
             F.array().cast("array<struct<path:string,value:variant>>"),
         )))
         out = F.concat(out, level)
-    return F.filter(out, lambda e: e["path"] != F.lit("$"))
+    return out
 
 
 def list_objects(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
