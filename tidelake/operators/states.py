@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def all_in_state_expr(state: Column, expected: str) -> Column:
+    """Aggregate: the non-null states are all exactly ``expected`` and there is at least one."""
+    return F.coalesce(F.bool_and(state == F.lit(expected)), F.lit(False))
+
+
 def all_in_state(df: DataFrame, state: str | Column, expected: str, by: list[str], where: Column | None = None,
                  output: str = "all_in_state") -> DataFrame:
     """Per group: true when the non-null states are all exactly ``expected`` and there is one.
@@ -16,4 +21,4 @@ def all_in_state(df: DataFrame, state: str | Column, expected: str, by: list[str
     s = F.col(state) if isinstance(state, str) else state
     if where is not None:
         df = df.filter(where)
-    return df.groupBy(*by).agg(F.coalesce(F.bool_and(s == F.lit(expected)), F.lit(False)).alias(output))
+    return df.groupBy(*by).agg(all_in_state_expr(s, expected).alias(output))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.operators.ordering import latest_matching
-from tidelake.operators.states import all_in_state
+from tidelake.operators.states import all_in_state_expr as all_running_expr
 from tidelake.operators.transforms import filter_expired
 from tidelake.session import new_work_dir, use_utc
 from tidelake.sources.files import table
@@ -41,8 +41,9 @@ def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAME
                  as_of: str = "2026-03-16 00:00:00", ttl_seconds: int = 86_400) -> DataFrame:
     """Finished pods of ``namespace`` created more than ``ttl_seconds`` before ``as_of``.
 
-    Writes the deletion list (pod names per namespace) and returns one row per pod with its
-    creation time and the finished phase shown.
+    Writes the deletion list, one folder of pod names per namespace (``namespace=<ns>/``, one
+    name per line, never gathered into one row), and returns one row per pod with its creation
+    time and the finished phase shown.
     """
     p = pods(spark, tables_dir).filter(F.col("namespace") == namespace)
     per_pod = p.groupBy("namespace", "name").agg(
@@ -51,8 +52,7 @@ def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAME
     )
     expired = filter_expired(per_pod, "phase", list(FINISHED_PHASES), "created", as_of, ttl_seconds)
     out = new_work_dir(spark, "expired_pods")
-    expired.groupBy("namespace").agg(F.sort_array(F.collect_list("name")).alias("names")) \
-        .write.mode("errorifexists").json(f"{out}/deletions")
+    expired.select("namespace", "name").write.mode("errorifexists").partitionBy("namespace").text(f"{out}/deletions")
     return expired.select("namespace", "name", "created", "phase")
 
 
@@ -67,9 +67,9 @@ def latest_running_driver(spark: SparkSession, tables_dir: str, namespace: str =
 def namespace_all_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per namespace and listing: are all pods Running (nulls skipped), and how many pods."""
     p = pods(spark, tables_dir)
-    ready = all_in_state(p, "phase", "Running", ["namespace", "listed_at"], output="all_running")
-    counts = p.groupBy("namespace", "listed_at").agg(F.count_distinct("name").alias("pods"))
-    return ready.join(counts, ["namespace", "listed_at"]).select("namespace", "listed_at", "all_running", "pods")
+    return p.groupBy("namespace", "listed_at").agg(
+        all_running_expr(F.col("phase"), "Running").alias("all_running"), F.count_distinct("name").alias("pods")
+    )
 
 
 def pod_phase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
