@@ -74,34 +74,59 @@ def _field_is_number(field: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
+def _typed_date(field: Column, text: Column, number: Column) -> Column:
+    kind = F.schema_of_variant(field)
+    is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    return (
+        F.when(kind == F.lit("STRING"), F.coalesce(plain_timestamp(text), iso_offset_timestamp(text)))
+        .when(is_number, epoch_seconds_timestamp(number))
+    )
+
+
 def contact_date(doc: Column) -> Column:
-    """date_created of a parsed contact document as a UTC timestamp.
+    """date_created of a parsed contact document (VARIANT) as a UTC timestamp.
 
     Accepts zone-less 'YYYY-MM-DD HH:MM:SS[.ffffff]', ISO 8601 with an offset, and a JSON number of
     epoch seconds. Any other value gives null.
     """
-    field = F.try_variant_get(doc, "$.date_created", "variant")
-    text = F.try_variant_get(doc, "$.date_created", "string")
-    as_string = F.schema_of_variant(field) == F.lit("STRING")
-    return (
-        F.when(as_string, F.coalesce(plain_timestamp(text), iso_offset_timestamp(text)))
-        .when(_field_is_number(field), epoch_seconds_timestamp(F.try_variant_get(doc, "$.date_created", "decimal(38,6)")))
-    )
+    return date_from_variant(F.try_variant_get(doc, "$.date_created", "variant"))
+
+
+def date_from_variant(field: Column) -> Column:
+    """A date_created value (VARIANT) as a UTC timestamp, by the rules of :func:`contact_date`."""
+    return _typed_date(field, F.try_variant_get(field, "$", "string"),
+                       F.try_variant_get(field, "$", "decimal(38,6)"))
 
 
 def contact_date_is_bad(doc: Column) -> Column:
     """True when date_created is present and not JSON null but cannot be read as a timestamp."""
     field = F.try_variant_get(doc, "$.date_created", "variant")
     present = field.isNotNull() & ~F.is_variant_null(field)
-    return F.coalesce(present & contact_date(doc).isNull(), F.lit(False))
+    return F.coalesce(present & date_from_variant(field).isNull(), F.lit(False))
 
 
-def contact_columns(doc: Column) -> list[Column]:
-    """The five contact fields from a parsed JSON document.
+# The contact schema as parsed: four text fields and the raw date_created value.
+CONTACT_JSON_SCHEMA = "username string, first_name string, last_name string, email string, date_created variant"
+
+
+def contact_struct(value: str | Column) -> Column:
+    """Parse a JSON contact payload with ``from_json`` into the contact struct.
 
-    Strings are read as text (a JSON number becomes its decimal text); keys are case-sensitive and
-    extra keys are ignored; a non-object document gives nulls in all five fields.
+    Text fields keep their text (a JSON number becomes its decimal text); keys are case-sensitive
+    and extra keys are ignored; a non-object, malformed or non-UTF-8 payload gives null fields.
     """
+    text = _col(value).cast("string")
+    return F.when(F.is_valid_utf8(text), F.from_json(text, CONTACT_JSON_SCHEMA))
+
+
+def contact_fields(parsed: Column) -> list[Column]:
+    """The five contact columns from :func:`contact_struct` (date_created as TIMESTAMP)."""
+    cols = [parsed.getField(name).alias(name) for name in CONTACT_FIELDS[:4]]
+    return cols + [date_from_variant(parsed.getField("date_created")).alias("date_created")]
+
+
+def contact_columns(doc: Column) -> list[Column]:
+    """The five contact fields from a document already parsed to a VARIANT."""
     cols = [F.try_variant_get(doc, f"$.{name}", "string").alias(name) for name in CONTACT_FIELDS[:4]]
     return cols + [contact_date(doc).alias("date_created")]
 
@@ -111,7 +136,7 @@ def parse_contact_json(df: DataFrame, value: str = "value", keep: tuple[str, ...
 
     Output columns: the five contact fields (date_created as TIMESTAMP) followed by ``keep``.
     """
-    return df.withColumn("__doc", json_document(value)).select(*contact_columns(F.col("__doc")), *keep)
+    return df.withColumn("__c", contact_struct(value)).select(*contact_fields(F.col("__c")), *keep)
 
 
 def parse_json_payload(df: DataFrame, schema, value: str = "value", keep: tuple[str, ...] = ("timestamp",),

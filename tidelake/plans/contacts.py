@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.payloads import (
-    CONTACT_FIELDS, PLAIN_TIMESTAMP, contact_columns, contact_date_is_bad, is_json_object, iso_offset_timestamp,
-    json_document,
+    CONTACT_FIELDS, PLAIN_TIMESTAMP, contact_date_is_bad, contact_fields, contact_struct, is_json_object,
+    iso_offset_timestamp, json_document,
 )
 from tidelake.operators.sketches import approx_distinct, heavy_hitters
 from tidelake.session import new_work_dir, use_utc
 from tidelake.sinks.files import overwrite_table
-from tidelake.sources.files import table
+from tidelake.sources.files import spread, table
 from tidelake.sources.topics import TopicSource, read_topic
 
 CONTACT_TOPIC = "contacts.v1"
@@ -31,9 +31,11 @@ def topic_source(tables_dir: str) -> TopicSource:
 
 
 def parsed_contacts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
-    """Contact messages with the five parsed fields followed by ``keep`` envelope columns."""
-    doc = json_document("value")
-    return messages.withColumn("__doc", doc).select(*contact_columns(F.col("__doc")), *keep)
+    """Contact messages with the five parsed fields followed by ``keep`` envelope columns.
+
+    Parsing is the costly step, so input read by fewer tasks than there are cores is spread first.
+    """
+    return spread(messages).withColumn("__c", contact_struct("value")).select(*contact_fields(F.col("__c")), *keep)
 
 
 def contact_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +124,12 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     and returns the quarantine table as written.
     """
     use_utc(spark)
-    msgs = read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC]).withColumn("__doc", json_document("value"))
+    msgs = spread(read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC])).withColumn("__doc", json_document("value"))
     doc = F.col("__doc")
     reason = quarantine_reason("value", doc)
     routed = msgs.select(
         "partition", "offset", "timestamp", reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("value")).alias("value"), *contact_columns(doc),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"), *contact_fields(contact_struct("value")),
         F.when(reason.isNull(), F.lit("contacts")).otherwise(F.lit("quarantine")).alias("route"),
     )
     # One pass routes every message; each route is its own table folder.
@@ -183,7 +185,7 @@ def audit_time(text: F.Column) -> F.Column:
 def audit_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit events per actor, action and UTC day; unreadable events are left out."""
     use_utc(spark)
-    msgs = read_topic(spark, topic_source(tables_dir), [AUDIT_TOPIC])
+    msgs = spread(read_topic(spark, topic_source(tables_dir), [AUDIT_TOPIC]))
     doc = F.col("__doc")
     events = msgs.withColumn("__doc", json_document("value")).select(
         F.try_variant_get(doc, "$.actor", "string").alias("actor"),
