@@ -9,7 +9,7 @@ from tidelake.maintenance.compaction import compact_table, load_history
 from tidelake.maintenance.vacuum import vacuum_files
 from tidelake.operators.transforms import filter_keywords, hash_bucket
 from tidelake.session import new_work_dir, use_utc
-from tidelake.sinks.files import append_table
+from tidelake.sinks.files import append_table, split_by_bucket
 from tidelake.sources.files import table
 
 # The two cities searched for in addresses.
@@ -71,8 +71,7 @@ def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=N
     vacuum_files(retired, as_of or F.current_timestamp(), 168, dry_run=False, owned_root=work)
     rows = spark.read.parquet(compacted)
     found = filter_keywords(hash_bucket(rows, ["name"], BUCKETS if buckets is None else buckets), "address", list(keywords))
-    found.write.mode("errorifexists").partitionBy("id").parquet(f"{work}/by_bucket")
-    out = spark.read.schema(found.schema).parquet(f"{work}/by_bucket")
+    out = split_by_bucket(found, "id", f"{work}/by_bucket")
     return out.select("load_id", "name", "address", "email", F.col("id").cast("bigint").alias("id"))
 
 

@@ -68,3 +68,13 @@ def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
+
+
+def split_by_bucket(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write one sub-table per distinct value of ``column`` (``<path>/<column>=<value>/``).
+
+    Returns the split table as read back; a filter on ``column`` reads only its sub-table
+    (partition pruning).
+    """
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
