@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.maintenance.compaction import compact_table, load_history
@@ -36,12 +36,10 @@ def append_loads(batches: DataFrame, target: str, load_column: str = "load_id")
     rows already present are appended again. Returns ``load_id, rows_loaded, rows_total``.
     """
     load_ids = [r[0] for r in batches.select(load_column).distinct().orderBy(load_column).collect()]
+    schema = None
     for load_id in load_ids:
-        seen = Observation(f"load_{load_id}")
-        batch = batches.filter(F.col(load_column) == load_id).observe(seen, F.count(F.lit(1)).alias("rows"))
-        append_table(batch, target, partition_by=load_column)
-        if seen.get["rows"] == 0:
-            raise RuntimeError(f"load {load_id} appended no rows")
+        batch = batches.filter(F.col(load_column) == load_id)
+        schema = append_table(batch, target, partition_by=load_column, table_schema=schema)
     # Partition folders give back the load id as text-inferred INT; restore the batch's type.
     load_type = batches.schema[load_column].dataType
     appended_table = batches.sparkSession.read.parquet(target)

@@ -47,13 +47,16 @@ def _table_schema(spark: SparkSession, path: str, format: str):
     return spark.read.format(format).load(path).schema
 
 
-def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by: str | None = None) -> None:
+def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by: str | None = None,
+                 table_schema=None):
     """Append a batch, creating the table on the first call; rows already present stay (no merge).
 
     The batch's schema must equal the table's (names, types and order); a mismatch raises before
     anything is written. With ``partition_by`` (a load id) each batch lands in its own partition.
+    ``table_schema`` spares reading the table's footers when the caller already knows its schema.
+    Returns the table's schema after the append.
     """
-    existing = _table_schema(df.sparkSession, path, format)
+    existing = table_schema if table_schema is not None else _table_schema(df.sparkSession, path, format)
     if existing is not None:
         def simple(schema):
             return [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -68,6 +71,7 @@ def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
+    return existing if existing is not None else df.schema
 
 
 def split_by_bucket(df: DataFrame, column: str, path: str) -> DataFrame:
