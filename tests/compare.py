@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("topic_messages", "contacts", "people", "user_docs", "match_results", "rental_customers", "pods",
           "services", "metric_samples", "lake_files", "bucket_objects")

@@ -112,3 +112,14 @@ def test_read_json_objects_whole_documents(spark):
     for key in ("a.json", "b.json", "c.json", "d.json", "e.json"):
         assert rows[key].valid and json.loads(rows[key].doc.toJson()) == json.loads(docs[key])
     assert not rows["f.json"].valid and rows["f.json"].doc is None and not rows["g.json"].valid
+
+
+def test_scan_store_names_buckets_and_keys(spark, tmp_path):
+    from tidelake.sources.objects import scan_store
+
+    for name, data in {"landing/a/b.json": b"{}", "landing/c.csv": b"x,y\n", "exports/d.json": b"[1]"}.items():
+        target = tmp_path / "store" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(data)
+    rows = sorted((r.bucket, r.object_key, r.size, bytes(r.content)) for r in scan_store(spark, str(tmp_path / "store")).collect())
+    assert rows == [("exports", "d.json", 3, b"[1]"), ("landing", "a/b.json", 2, b"{}"), ("landing", "c.csv", 4, b"x,y\n")]

@@ -19,11 +19,11 @@ def scan_store(spark: SparkSession, root: str) -> DataFrame:
     Hadoop's listing skips names that start with '_' or '.', so hidden objects are not returned by
     this scan; use an inventory table when they matter.
     """
-    root = root.rstrip("/")
+    jvm_root = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    qualified = jvm_root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jvm_root).toString()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    name = _last_segment(root)
-    # The path text after '<root name>/' is '<bucket>/<key>'.
-    rest = F.expr(f"substring(path, instr(path, '{name}/') + {len(name) + 1})")
+    # The path text after '<qualified root>/' is '<bucket>/<key>'.
+    rest = F.substring(F.col("path"), len(qualified) + 2, 1 << 30)
     return files.select(
         F.split(rest, "/", 2)[0].alias("bucket"),
         F.split(rest, "/", 2)[1].alias("object_key"),
@@ -33,10 +33,6 @@ def scan_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _last_segment(root: str) -> str:
-    return root.rsplit("/", 1)[-1]
-
-
 def list_objects(store: DataFrame, bucket: str) -> DataFrame:
     """Objects of one bucket at any depth, hidden and empty ones included; none for a missing bucket."""
     return store.filter(F.col("bucket") == bucket).select("bucket", "object_key", "size", "modified_at")
