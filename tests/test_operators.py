@@ -130,3 +130,15 @@ def test_quantiles_within_rank_error(spark):
         assert v in values
         assert sum(x <= v for x in ordered) >= (q - 0.01) * len(values)
         assert sum(x < v for x in ordered) <= (q + 0.01) * len(values)
+
+
+def test_running_sum_without_keys_matches_prefix_sums(spark):
+    from tidelake.operators.running import running_aggregate
+
+    rows = [(i, (i * 7) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: r.running for r in running_aggregate(df, [], "k", "v", "sum", chunks=9).collect()}
+    total = 0
+    for k, v in rows:
+        total += v
+        assert got[k] == total

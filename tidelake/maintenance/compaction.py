@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.operators.running import running_aggregate
+
 
 def file_listing(spark: SparkSession, path: str) -> DataFrame:
     """Data files of a table folder: ``path, length, modified_at`` (contents are not read)."""
@@ -37,8 +39,8 @@ def compact_table(spark: SparkSession, source: str, target: str, target_bytes: i
 def load_history(table_df: DataFrame, load_column: str = "load_id") -> DataFrame:
     """Per load: rows it added and the table's row count after it (loads ordered by id).
 
-    The running total is over one row per load, so its single ordered window is small.
+    The running total is a chunked prefix sum, so even millions of loads are not ordered in one task.
     """
     per_load = table_df.groupBy(load_column).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    running = Window.orderBy(load_column).rowsBetween(Window.unboundedPreceding, 0)
-    return per_load.withColumn("rows_total", F.sum("rows_loaded").over(running).cast("bigint"))
+    totals = running_aggregate(per_load, [], load_column, "rows_loaded", "sum", output="rows_total")
+    return totals.withColumn("rows_total", F.col("rows_total").cast("bigint"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.operators.running import running_aggregate
+
 from tidelake.plans.contacts import topic_source
 from tidelake.session import use_utc
 from tidelake.sources.topics import read_topic
@@ -24,20 +26,10 @@ def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, chunks: int = 64) -> DataFrame:
     """Add ``max_earlier``: the greatest ``value`` among rows of the same keys with a lower ``order``.
 
-    A topic partition can hold a large share of all messages, so the running maximum is not one
-    window per key. Rows are range-partitioned on ``(*keys, order)`` into ``chunks`` balanced
-    ranges; each range computes its own running maximum, the maxima of earlier ranges of the same
-    key are carried in from a small per-range summary (at most ``chunks`` rows per key, broadcast),
-    and the two are combined.
+    A topic partition can hold a large share of all messages, so this is the chunked running
+    aggregate of :mod:`tidelake.operators.running`, not one window per key.
     """
-    ranged = df.repartitionByRange(chunks, *keys, order).withColumn("__chunk", F.spark_partition_id())
-    inner = Window.partitionBy(*keys, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    with_inner = ranged.withColumn("__inner", F.max(value).over(inner))
-    summary = ranged.groupBy(*keys, "__chunk").agg(F.max(value).alias("__chunk_max"))
-    earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, "__chunk", F.max("__chunk_max").over(earlier).alias("__carried"))
-    joined = with_inner.join(F.broadcast(carried), [*keys, "__chunk"])
-    return joined.withColumn("max_earlier", F.greatest("__inner", "__carried")).drop("__chunk", "__inner", "__carried")
+    return running_aggregate(df, keys, order, value, "max", include_current=False, output="max_earlier", chunks=chunks)
 
 
 def late_messages(spark: SparkSession, tables_dir: str, tolerance_seconds: int = 600) -> DataFrame:
