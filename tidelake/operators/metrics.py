@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.operators.running import running_aggregate
+
 MICROS = 1_000_000
 
 
@@ -86,8 +88,12 @@ def alert_runs(values: DataFrame, value: str, threshold: float, step_seconds: in
     """
     step = step_seconds * MICROS
     above = values.filter(F.col(value) > F.lit(threshold))
-    order = Window.partitionBy(*by).orderBy("tick")
-    keyed = above.withColumn("__run", F.unix_micros("tick") - F.row_number().over(order).cast("bigint") * F.lit(step))
+    if by:
+        numbered = above.withColumn("__n", F.row_number().over(Window.partitionBy(*by).orderBy("tick")))
+    else:
+        # One rule over all series: number the ticks with a chunked running count, not one window.
+        numbered = running_aggregate(above, [], "tick", F.lit(1), "sum", output="__n")
+    keyed = numbered.withColumn("__run", F.unix_micros("tick") - F.col("__n").cast("bigint") * F.lit(step)).drop("__n")
     run = Window.partitionBy(*by, "__run")
     return keyed.withColumn("active_since", F.min("tick").over(run)).drop("__run")
 
