@@ -56,6 +56,9 @@ CASES = [
     (streams.contacts_dedup_stream, streams.CONTACTS_DEDUP_STREAM_SQL),
     (streams.contact_current_state, streams.CONTACT_CURRENT_STATE_SQL),
     (streams.memory_alert_stream, metrics.MEMORY_ALERT_STATES_SQL),
+    (metrics.series_staleness, metrics.SERIES_STALENESS_SQL),
+    (topics.late_contacts_by_partition, topics.LATE_CONTACTS_BY_PARTITION_SQL),
+    (people.load_size_drift, people.LOAD_SIZE_DRIFT_SQL),
 ]
 
 

@@ -119,6 +119,20 @@ def series_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def series_staleness(spark: SparkSession, tables_dir: str, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Per series: samples, last sample time, and whether it stopped reporting.
+
+    A series is stale when its last sample is more than the lookback before the newest sample of
+    the table, i.e. it no longer contributes to the instant totals at the end of the data.
+    """
+    df = samples(spark, tables_dir).select("series", "ts")
+    per_series = df.groupBy("series").agg(F.count(F.lit(1)).alias("samples"), F.max("ts").alias("last_ts"))
+    newest = per_series.select(F.max("last_ts")).scalar()
+    behind = (F.unix_micros(newest) - F.unix_micros("last_ts")) / F.lit(float(M.MICROS))
+    return per_series.select("series", "samples", "last_ts", behind.alias("seconds_behind"),
+                             (behind > lookback_seconds).alias("stale"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Tick values are stated by brute force: every tick between the first
 # sample and the last one plus the lookback is joined to the samples in its window (t - 300 s, t].
@@ -216,3 +230,10 @@ SELECT series, sum(n) AS rows, count(*) AS samples, sum(n) - count(*) AS repeate
        count(*) FILTER (WHERE delta > 7500000) AS gaps, min(ts) AS first_ts, max(ts) AS last_ts
 FROM g GROUP BY series
 """
+
+SERIES_STALENESS_SQL = """
+WITH p AS (SELECT series, count(*) AS samples, max(ts) AS last_ts FROM metric_samples GROUP BY series)
+SELECT series, samples, last_ts, (epoch_us((SELECT max(last_ts) FROM p)) - epoch_us(last_ts)) / 1e6 AS seconds_behind,
+       (epoch_us((SELECT max(last_ts) FROM p)) - epoch_us(last_ts)) / 1e6 > 300 AS stale
+FROM p
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.maintenance.compaction import compact_table, load_history
 from tidelake.maintenance.vacuum import vacuum_files
+from tidelake.operators.running import running_aggregate
 from tidelake.operators.transforms import filter_keywords, hash_bucket
 from tidelake.session import new_work_dir, use_utc
 from tidelake.sinks.files import append_table, split_by_bucket
@@ -73,6 +74,20 @@ def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=N
     return out.select("load_id", "name", "address", "email", F.col("id").cast("bigint").alias("id"))
 
 
+def load_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load: its rows, the mean rows of all earlier loads, and the ratio of the two.
+
+    A load far below the earlier mean points at a broken or partial extract. Earlier means come
+    from chunked running sums over the loads in id order.
+    """
+    people = table(spark, tables_dir, "people")
+    per_load = people.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
+    sums = running_aggregate(per_load, [], "load_id", "rows", "sum", include_current=False, output="__rows_before")
+    counted = running_aggregate(sums, [], "load_id", F.lit(1), "sum", include_current=False, output="__loads_before")
+    mean = F.when(F.col("__loads_before") > 0, F.col("__rows_before") / F.col("__loads_before"))
+    return counted.select("load_id", "rows", mean.alias("earlier_mean"), (F.col("rows") / mean).alias("ratio"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the people table.
 # ---------------------------------------------------------------------------------------------
@@ -92,3 +107,10 @@ APPEND_AND_REPORT_SQL = """
 SELECT load_id, count(*) AS rows_loaded, sum(count(*)) OVER (ORDER BY load_id) AS rows_total
 FROM people GROUP BY load_id
 """
+
+LOAD_SIZE_DRIFT_SQL = """
+WITH p AS (SELECT load_id, count(*) AS rows FROM people GROUP BY load_id),
+w AS (SELECT load_id, rows,
+        avg(rows) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_mean FROM p)
+SELECT load_id, rows, earlier_mean, rows / earlier_mean AS ratio FROM w
+"""

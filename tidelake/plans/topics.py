@@ -58,3 +58,34 @@ SELECT topic, "partition", "offset", "timestamp", max_earlier,
        (epoch_us(max_earlier) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
 FROM w WHERE epoch_us(max_earlier) - epoch_us("timestamp") > 600000000
 """
+
+
+def late_contacts_by_partition(spark: SparkSession, tables_dir: str, tolerance_seconds: int = 600) -> DataFrame:
+    """Per contact-topic partition and UTC day of broker time: messages, late messages and worst lateness.
+
+    A message is late when its broker time is more than ``tolerance_seconds`` behind an earlier
+    message of its partition; the share of late messages tells how much lateness a stream must allow.
+    """
+    use_utc(spark)
+    msgs = read_topic(spark, topic_source(tables_dir), ["contacts.v1"]).select("topic", "partition", "offset", "timestamp")
+    marked = running_max_before(msgs, ["topic", "partition"], "offset", "timestamp")
+    lateness = (F.unix_micros("max_earlier") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    is_late = F.coalesce(lateness > tolerance_seconds, F.lit(False))
+    return marked.groupBy("partition", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(is_late, 1)).alias("late_messages"),
+        F.max(F.when(is_late, lateness)).alias("max_lateness_seconds"),
+    )
+
+
+LATE_CONTACTS_BY_PARTITION_SQL = """
+WITH w AS (SELECT "partition", "timestamp",
+             max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier
+           FROM topic_messages WHERE topic = 'contacts.v1'),
+l AS (SELECT *, (epoch_us(max_earlier) - epoch_us("timestamp")) / 1e6 AS lateness FROM w)
+SELECT "partition", CAST("timestamp" AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE lateness > 600) AS late_messages,
+       max(lateness) FILTER (WHERE lateness > 600) AS max_lateness_seconds
+FROM l GROUP BY ALL
+"""
