@@ -39,13 +39,15 @@ def write_bulk_index(actions: DataFrame, path: str, batch_size: int = 1000) -> i
 
 
 def read_bulk_files(spark, path: str, schema: str) -> DataFrame:
-    """Parse written bulk files back into ``_index`` and the document's fields (for checks and replays)."""
-    # Whole files keep line order; a file holds at most one batch of documents.
+    """Parse written bulk files back into ``_index`` and the document's fields (for checks and replays).
+
+    Whole files are read so line order is kept (a file holds at most one batch of documents), and
+    each action line is paired with the document line after it within the file's own row.
+    """
     whole = spark.read.text(path, wholetext=True)
-    lines = whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("n", "line"),
-                         F.input_file_name().alias("file"))
-    actions = lines.filter(F.col("n") % 2 == 0).select("file", (F.col("n") / 2).cast("bigint").alias("doc"),
-                                                    F.get_json_object("line", "$.index._index").alias("_index"))
-    docs = lines.filter(F.col("n") % 2 == 1).select("file", ((F.col("n") - 1) / 2).cast("bigint").alias("doc"),
-                                                 F.from_json("line", schema).alias("d"))
-    return actions.join(docs, ["file", "doc"]).select("_index", "d.*")
+    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
+    pairs = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 2) - 1),
+                        lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("document")))
+    docs = whole.filter(F.length("value") > 0).select(F.explode(pairs).alias("p"))
+    return docs.select(F.get_json_object("p.action", "$.index._index").alias("_index"),
+                       F.from_json("p.document", schema).alias("d")).select("_index", "d.*")
