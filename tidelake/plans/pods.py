@@ -79,11 +79,11 @@ def pod_phase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _phase_rank(phase: F.Column) -> F.Column:
-    rank = F.lit(0)
-    expr = None
+    """Position of a phase in the lifecycle order; null and unlisted phases rank lowest."""
+    ranked = F.when(F.lit(False), F.lit(0))
     for name, r in PHASE_RANK.items():
-        expr = (F.when(phase == name, F.lit(r)) if expr is None else expr.when(phase == name, F.lit(r)))
-    return F.coalesce(expr.otherwise(F.when(phase.isNotNull(), F.lit(0))), rank) if expr is not None else rank
+        ranked = ranked.when(phase == name, F.lit(r))
+    return ranked.otherwise(F.lit(0))
 
 
 def pod_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
