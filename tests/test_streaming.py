@@ -109,3 +109,20 @@ def test_alert_stream_equals_batch_whatever_the_cuts(spark, tmp_path):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[0] == e[0] and abs(g[1] - e[1]) < 1e-9 and g[2:] == e[2:]
+
+
+def test_alert_batch_replay_is_idempotent(spark, tmp_path):
+    rows = sorted(_samples(n_series=2, n=200, seed=11), key=lambda r: r[1])  # batches cut in time order
+    schema = "series string, ts timestamp, value double"
+    half = len(rows) // 2
+    alert = AlertStream(str(tmp_path / "alert"), 1.0, 60, 5, 300, lateness_seconds=600)
+    first = spark.createDataFrame(rows[:half], schema)
+    second = spark.createDataFrame(rows[half:], schema)
+    for batch_id, batch in ((0, first), (1, second), (1, second)):  # batch 1 replayed after a failure
+        lo, hi = alert.stage(batch, batch_id)
+        alert.advance(spark, batch_id, lo, hi)
+    flush_alerts(spark, alert, 1)
+    got = alert.alerts(spark)
+    assert got.count() == got.select("tick").distinct().count()
+    expected = M.sustained_alert(M.metric_total(spark.createDataFrame(rows, schema)), 1.0, 60, 5)
+    assert sorted(r.tick for r in got.collect()) == sorted(r.tick for r in expected.collect())

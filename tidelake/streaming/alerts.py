@@ -126,7 +126,12 @@ def start_alert_stream(samples: DataFrame, alert: AlertStream, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start evaluating ``alert`` over a streaming DataFrame of ``series, ts, value`` samples."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lo, hi = alert.stage(batch, batch_id)
+        # The batch is written and measured; keep it for both instead of reading the source twice.
+        batch.persist()
+        try:
+            lo, hi = alert.stage(batch, batch_id)
+        finally:
+            batch.unpersist()
         alert.advance(batch.sparkSession, batch_id, lo, hi)
     writer = samples.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if trigger:
