@@ -90,6 +90,8 @@ def test_json_contact_rules(spark):
         b"",
         None,
         b"\x1cjan\x06Jan",
+        b"{'username': 'a'}",
+        b'{"username": "a", "first_name": NaN}',
     ]
     df = spark.createDataFrame([(p, i) for i, p in enumerate(payloads)], "value binary, i int")
     rows = {r.i: r for r in parse_contact_json(df, keep=("i",)).collect()}
@@ -101,5 +103,5 @@ def test_json_contact_rules(spark):
     assert rows[4].username == "a" and rows[4].date_created is None
     assert rows[5].username == "a" and rows[5].date_created is None
     assert rows[6].username is None and rows[6].date_created == dt.datetime(2026, 3, 5, 10, 11, 12)
-    for i in (7, 8, 9, 10, 11):
+    for i in (7, 8, 9, 10, 11, 12, 13):
         assert all(rows[i][c] is None for c in CONTACT_FIELDS), i

@@ -107,6 +107,8 @@ def contact_date_is_bad(doc: Column) -> Column:
 
 # The contact schema as parsed: four text fields and the raw date_created value.
 CONTACT_JSON_SCHEMA = "username string, first_name string, last_name string, email string, date_created variant"
+# Strict JSON: no single-quoted strings and no NaN or Infinity literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def contact_struct(value: str | Column) -> Column:
@@ -116,7 +118,7 @@ def contact_struct(value: str | Column) -> Column:
     and extra keys are ignored; a non-object, malformed or non-UTF-8 payload gives null fields.
     """
     text = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, CONTACT_JSON_SCHEMA))
+    return F.when(F.is_valid_utf8(text), F.from_json(text, CONTACT_JSON_SCHEMA, STRICT_JSON))
 
 
 def contact_fields(parsed: Column) -> list[Column]:
