@@ -44,10 +44,11 @@ def read_bulk_files(spark, path: str, schema: str) -> DataFrame:
     Whole files are read so line order is kept (a file holds at most one batch of documents), and
     each action line is paired with the document line after it within the file's own row.
     """
-    whole = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
+    whole = spark.read.text(path, wholetext=True).filter(F.length("value") > 0)
+    files = whole.select(F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("lines"))
+    lines = F.col("lines")
     pairs = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 2) - 1),
                         lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("document")))
-    docs = whole.filter(F.length("value") > 0).select(F.explode(pairs).alias("p"))
+    docs = files.select(F.explode(pairs).alias("p"))
     return docs.select(F.get_json_object("p.action", "$.index._index").alias("_index"),
                        F.from_json("p.document", schema).alias("d")).select("_index", "d.*")
