@@ -18,11 +18,21 @@ _AGGREGATES = {
 }
 
 
+def default_chunks(df: DataFrame) -> int:
+    """As many ranges as the session shuffles into (sized by the deployer to the data), at least one per core."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: str, value: str | Column, how: str = "sum",
-                      include_current: bool = True, output: str = "running", chunks: int = 64) -> DataFrame:
+                      include_current: bool = True, output: str = "running", chunks: int | None = None) -> DataFrame:
     """Add ``output``: ``how`` ('max' or 'sum') of ``value`` over the rows of the same keys up to
-    this one in ``order`` (or strictly before it, without ``include_current``)."""
+    this one in ``order`` (or strictly before it, without ``include_current``).
+
+    ``chunks`` defaults to :func:`default_chunks`, so each range stays a shuffle partition's size.
+    """
     agg, combine = _AGGREGATES[how]
+    chunks = chunks or default_chunks(df)
     v = F.col(value) if isinstance(value, str) else value
     ranged = df.withColumn("__v", v).repartitionByRange(chunks, *keys, order).withColumn("__chunk", F.spark_partition_id())
     upto = 0 if include_current else -1

@@ -23,7 +23,7 @@ def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, chunks: int = 64) -> DataFrame:
+def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, chunks: int | None = None) -> DataFrame:
     """Add ``max_earlier``: the greatest ``value`` among rows of the same keys with a lower ``order``.
 
     A topic partition can hold a large share of all messages, so this is the chunked running
