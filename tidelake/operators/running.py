@@ -1,16 +1,19 @@
 """Running aggregates (prefix maximum or sum) that do not put a whole key into one task.
 
 A window ordered over all rows of a key runs in one task, however many rows the key holds. Here
-the rows are range-partitioned on ``(*keys, order)`` into ``chunks`` balanced ranges; each range
-computes its own running aggregate, the totals of earlier ranges of the same key are carried in
-from a small per-range summary (at most ``chunks`` rows per key, so it is broadcast), and the two
-are combined. The result equals the single ordered window.
+each row gets a chunk: an equal-width range of the order column between its least and greatest
+value (found in one aggregate), so the chunk is a pure function of the row and every branch of the
+plan agrees on it. Each (key, chunk) computes its own running aggregate in parallel, the totals of
+earlier chunks of the same key are carried in from a small per-chunk summary (at most ``chunks``
+rows per key, so it is broadcast), and the two are combined. The result equals the single ordered
+window. Orders that rise steadily (offsets, ticks, load ids) spread evenly over the chunks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 _AGGREGATES = {
     "max": (F.max, lambda a, b: F.greatest(a, b)),
@@ -19,26 +22,39 @@ _AGGREGATES = {
 
 
 def default_chunks(df: DataFrame) -> int:
-    """As many ranges as the session shuffles into (sized by the deployer to the data), at least one per core."""
+    """As many chunks as the session shuffles into (sized by the deployer to the data), at least one per core."""
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _numeric(df: DataFrame, order: str) -> Column:
+    kind = df.schema[order].dataType
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(order).cast("timestamp")).cast("double")
+    if isinstance(kind, DateType):
+        return F.unix_date(F.col(order)).cast("double")
+    return F.col(order).cast("double")
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: str, value: str | Column, how: str = "sum",
                       include_current: bool = True, output: str = "running", chunks: int | None = None) -> DataFrame:
     """Add ``output``: ``how`` ('max' or 'sum') of ``value`` over the rows of the same keys up to
     this one in ``order`` (or strictly before it, without ``include_current``).
 
-    ``chunks`` defaults to :func:`default_chunks`, so each range stays a shuffle partition's size.
+    ``chunks`` defaults to :func:`default_chunks`, so each chunk stays about a shuffle partition's size.
     """
     agg, combine = _AGGREGATES[how]
     chunks = chunks or default_chunks(df)
     v = F.col(value) if isinstance(value, str) else value
-    ranged = df.withColumn("__v", v).repartitionByRange(chunks, *keys, order).withColumn("__chunk", F.spark_partition_id())
+    position = _numeric(df, order)
+    bounds = df.select(F.struct(F.min(position).alias("lo"), F.max(position).alias("hi"))).scalar()
+    width = (bounds.getField("hi") - bounds.getField("lo") + F.lit(1.0)) / F.lit(float(chunks))
+    chunk = F.floor((position - bounds.getField("lo")) / width).cast("int")
+    chunked = df.withColumn("__v", v).withColumn("__chunk", chunk)
     upto = 0 if include_current else -1
     inner = Window.partitionBy(*keys, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
-    with_inner = ranged.withColumn("__inner", agg("__v").over(inner))
-    summary = ranged.groupBy(*keys, "__chunk").agg(agg("__v").alias("__chunk_total"))
+    with_inner = chunked.withColumn("__inner", agg("__v").over(inner))
+    summary = chunked.groupBy(*keys, "__chunk").agg(agg("__v").alias("__chunk_total"))
     earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, "__chunk", agg("__chunk_total").over(earlier).alias("__carried"))
     joined = with_inner.join(F.broadcast(carried), [*keys, "__chunk"])
