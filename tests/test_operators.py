@@ -5,6 +5,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidelake.functions.hashing import bucket_of
@@ -142,3 +144,24 @@ def test_running_sum_without_keys_matches_prefix_sums(spark):
     for k, v in rows:
         total += v
         assert got[k] == total
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(-50, 50)), min_size=1,
+                max_size=120), st.integers(1, 20), st.sampled_from(["max", "sum"]), st.booleans())
+def test_running_aggregate_any_chunking(spark, rows, chunks, how, include_current):
+    from tidelake.operators.running import running_aggregate
+
+    data = [(k, i, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, o long, v long")
+    got = {r.o: r.running for r in
+           running_aggregate(df, ["k"], "o", "v", how, include_current, chunks=chunks).collect()}
+    state = {}
+    for k, o, v in data:
+        before = state.get(k)
+        after = v if before is None else (max(before, v) if how == "max" else before + v)
+        expected = after if include_current else before
+        if how == "sum" and expected is None:
+            expected = 0
+        assert got[o] == expected, (k, o)
+        state[k] = after
