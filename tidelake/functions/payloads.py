@@ -143,14 +143,14 @@ def parse_contact_json(df: DataFrame, value: str = "value", keep: tuple[str, ...
 
 def parse_json_payload(df: DataFrame, schema, value: str = "value", keep: tuple[str, ...] = ("timestamp",),
                        corrupt_column: str | None = None) -> DataFrame:
-    """Parse JSON payloads by a declared schema with ``from_json``; bad rows stay, with null fields.
+    """Parse JSON payloads by a declared schema (StructType or DDL) with ``from_json``; bad rows stay, with null fields.
 
     The struct's fields are lifted to columns followed by ``keep``. With ``corrupt_column``, rows that
     are not one JSON object get a true flag in that column.
     """
     text = F.col(value).cast("string")
     parsed = df.withColumn("__parsed", F.from_json(text, schema))
-    out = [F.col("__parsed." + f.name).alias(f.name) for f in schema.fields] + [F.col(k) for k in keep]
+    out = [F.col("__parsed.*")] + [F.col(k) for k in keep]
     if corrupt_column:
         is_object = F.coalesce(F.schema_of_variant(json_document(value)).startswith("OBJECT"), F.lit(False))
         out.append((~is_object).alias(corrupt_column))
