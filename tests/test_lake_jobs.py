@@ -123,3 +123,13 @@ def test_scan_store_names_buckets_and_keys(spark, tmp_path):
         target.write_bytes(data)
     rows = sorted((r.bucket, r.object_key, r.size, bytes(r.content)) for r in scan_store(spark, str(tmp_path / "store")).collect())
     assert rows == [("exports", "d.json", 3, b"[1]"), ("landing", "a/b.json", 2, b"{}"), ("landing", "c.csv", 4, b"x,y\n")]
+
+
+def test_list_objects_top_level_and_declared_schema(spark):
+    from tidelake.sources.objects import list_objects
+
+    objs = store(spark, {"a.json": b'{"n": 1}', "dir/b.json": b'{"n": 2}'})
+    assert [r.object_key for r in list_objects(objs, "landing", recursive=False).collect()] == ["a.json"]
+    assert list_objects(objs, "missing").count() == 0
+    parsed = read_json_objects(objs, "landing", schema="n int").select("object_key", "parsed.n").collect()
+    assert sorted((r.object_key, r.n) for r in parsed) == [("a.json", 1), ("dir/b.json", 2)]

@@ -33,9 +33,15 @@ def scan_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def list_objects(store: DataFrame, bucket: str) -> DataFrame:
-    """Objects of one bucket at any depth, hidden and empty ones included; none for a missing bucket."""
-    return store.filter(F.col("bucket") == bucket).select("bucket", "object_key", "size", "modified_at")
+def list_objects(store: DataFrame, bucket: str, recursive: bool = True) -> DataFrame:
+    """Objects of one bucket, hidden and empty ones included; none (and no error) for a missing bucket.
+
+    ``recursive=False`` keeps only the bucket's top level (keys without a '/').
+    """
+    objs = store.filter(F.col("bucket") == bucket)
+    if not recursive:
+        objs = objs.filter(~F.col("object_key").contains("/"))
+    return objs.select("bucket", "object_key", "size", "modified_at")
 
 
 def last_segment(key: str | F.Column) -> F.Column:
@@ -50,16 +56,20 @@ def is_hidden(key: str | F.Column) -> F.Column:
     return name.startswith("_") | name.startswith(".")
 
 
-def read_json_objects(store: DataFrame, bucket: str, suffix: str = ".json") -> DataFrame:
+def read_json_objects(store: DataFrame, bucket: str, suffix: str = ".json", schema=None) -> DataFrame:
     """Parse each object whose key ends in ``suffix`` as one JSON document (VARIANT).
 
     An array stays one document and a scalar is a document too. Empty or malformed content (or
-    invalid UTF-8) gives a null ``doc`` and ``valid`` false; the JSON literal null is valid.
+    invalid UTF-8) gives a null ``doc`` and ``valid`` false; the JSON literal null is valid. With a
+    declared ``schema`` (StructType or DDL) the document is also read into a ``parsed`` struct.
     """
     text = F.col("content").cast("string")
     doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    return (
+    out = (
         store.filter((F.col("bucket") == bucket) & F.col("object_key").endswith(suffix))
-        .select("bucket", "object_key", doc.alias("doc"))
+        .select("bucket", "object_key", doc.alias("doc"), text.alias("__text"))
         .withColumn("valid", F.col("doc").isNotNull())
     )
+    if schema is not None:
+        out = out.withColumn("parsed", F.when(F.col("valid"), F.from_json("__text", schema)))
+    return out.drop("__text")
