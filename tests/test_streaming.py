@@ -126,3 +126,14 @@ def test_alert_batch_replay_is_idempotent(spark, tmp_path):
     assert got.count() == got.select("tick").distinct().count()
     expected = M.sustained_alert(M.metric_total(spark.createDataFrame(rows, schema)), 1.0, 60, 5)
     assert sorted(r.tick for r in got.collect()) == sorted(r.tick for r in expected.collect())
+
+
+def test_stream_job_rerun_on_same_folder_adds_nothing(spark, small_tables, tmp_path):
+    from tidelake.plans import streams
+
+    first = streams.topic_to_table(spark, small_tables, out=str(tmp_path / "job")).count()
+    again = streams.topic_to_table(spark, small_tables, out=str(tmp_path / "job")).count()
+    assert first > 0 and again == first
+    rate = streams.topic_message_rate(spark, small_tables, out=str(tmp_path / "rate"))
+    rerun = streams.topic_message_rate(spark, small_tables, out=str(tmp_path / "rate"))
+    assert sorted(rate.collect()) == sorted(rerun.collect())

@@ -117,7 +117,7 @@ def quarantine_reason(value: str = "value", doc: F.Column | None = None) -> F.Co
     )
 
 
-def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Contact messages set aside with the reason their payload cannot be read as a contact.
 
     Writes the quarantine table and the clean contacts table (only readable messages) side by side
@@ -133,8 +133,8 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
         F.when(reason.isNull(), F.lit("contacts")).otherwise(F.lit("quarantine")).alias("route"),
     )
     # One pass routes every message; each route is its own table folder.
-    out = new_work_dir(spark, "corrupt_payload_quarantine")
-    routed.write.mode("errorifexists").partitionBy("route").parquet(out)
+    out = new_work_dir(spark, "corrupt_payload_quarantine", out)
+    routed.write.mode("overwrite").partitionBy("route").parquet(out)
     quarantine = spark.read.parquet(f"{out}/route=quarantine")
     return quarantine.select("partition", "offset", "timestamp", "reason", "value")
 
@@ -220,11 +220,11 @@ def validate_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.select(*CONTACT_FIELDS, validation_reason().alias("reason"))
 
 
-def contacts_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contacts_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Route contact records to a clean table or to quarantine with the reason; returns all rows."""
     use_utc(spark)
     checked = validate_contacts(table(spark, tables_dir, "contacts"))
-    out = new_work_dir(spark, "contacts_validation")
+    out = new_work_dir(spark, "contacts_validation", out)
     overwrite_table(checked.filter(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
     overwrite_table(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
     clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))

@@ -39,10 +39,10 @@ def jdbc_to_raw(spark: SparkSession, source: TableRef, target: str, split: Split
     return spark.read.parquet(target)
 
 
-def rental_customers_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rental_customers_to_raw(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """:func:`jdbc_to_raw` of the rental customer table of a tables folder, split on customer_id."""
     source = TableRef.lake(f"{tables_dir.rstrip('/')}/rental_customers.parquet")
-    return jdbc_to_raw(spark, source, f"{new_work_dir(spark, 'jdbc_to_raw')}/customers",
+    return jdbc_to_raw(spark, source, f"{new_work_dir(spark, 'jdbc_to_raw', out)}/customers",
                        split=Split("customer_id", 1, 1000, 4))
 
 
@@ -76,9 +76,10 @@ def extract_transform_load(spark: SparkSession, source: TableRef, raw_root: str,
     return target.read(spark)
 
 
-def rental_customers_flow(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+def rental_customers_flow(spark: SparkSession, tables_dir: str, runs: int = 2,
+                          out: str | None = None) -> DataFrame:
     """The scheduled flow over the rental customer table of a tables folder, run ``runs`` times."""
-    work = new_work_dir(spark, "extract_transform_load")
+    work = new_work_dir(spark, "extract_transform_load", out)
     source = TableRef.lake(f"{tables_dir.rstrip('/')}/rental_customers.parquet")
     target = TableRef.lake(f"{work}/target")
     result = None

@@ -129,7 +129,7 @@ def contact_document_rows(docs: DataFrame) -> DataFrame:
 
 
 def json_objects_to_contacts(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET,
-                             prefix: str = "contacts/") -> DataFrame:
+                             prefix: str = "contacts/", out: str | None = None) -> DataFrame:
     """Contact JSON documents of a bucket as table rows; other documents go to quarantine.
 
     Writes the contacts table and a quarantine table of the keys of empty, malformed and
@@ -137,7 +137,7 @@ def json_objects_to_contacts(spark: SparkSession, tables_dir: str, bucket: str =
     """
     docs = read_json_docs(store(spark, tables_dir), bucket).filter(F.col("object_key").startswith(prefix))
     is_object = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
-    out = new_work_dir(spark, "json_objects_to_contacts")
+    out = new_work_dir(spark, "json_objects_to_contacts", out)
     reason = F.when(~F.col("valid"), F.lit("malformed")).otherwise(F.lit("not_object"))
     overwrite_table(docs.filter(~is_object).select("bucket", "object_key", reason.alias("reason")), f"{out}/quarantine")
     overwrite_table(contact_document_rows(docs.filter(is_object)), f"{out}/contacts")

@@ -49,10 +49,10 @@ def append_loads(batches: DataFrame, target: str, load_column: str = "load_id")
     return report.select(load_column, "rows_loaded", "rows_total")
 
 
-def append_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_and_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append the people table load by load into a new table and report its size after each load."""
     use_utc(spark)
-    target = f"{new_work_dir(spark, 'append_and_report')}/people"
+    target = f"{new_work_dir(spark, 'append_and_report', out)}/people"
     return append_loads(table(spark, tables_dir, "people"), target)
 
 

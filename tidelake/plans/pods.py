@@ -38,7 +38,7 @@ def iso_utc(text: F.Column) -> F.Column:
 
 
 def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAMESPACE,
-                 as_of: str = "2026-03-16 00:00:00", ttl_seconds: int = 86_400) -> DataFrame:
+                 as_of: str = "2026-03-16 00:00:00", ttl_seconds: int = 86_400, out: str | None = None) -> DataFrame:
     """Finished pods of ``namespace`` created more than ``ttl_seconds`` before ``as_of``.
 
     Writes the deletion list, one folder of pod names per namespace (``namespace=<ns>/``, one
@@ -51,8 +51,8 @@ def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAME
         F.max(F.when(F.col("phase").isin(*FINISHED_PHASES), F.col("phase"))).alias("phase"),
     )
     expired = filter_expired(per_pod, "phase", list(FINISHED_PHASES), "created", as_of, ttl_seconds)
-    out = new_work_dir(spark, "expired_pods")
-    expired.select("namespace", "name").write.mode("errorifexists").partitionBy("namespace").text(f"{out}/deletions")
+    out = new_work_dir(spark, "expired_pods", out)
+    expired.select("namespace", "name").write.mode("overwrite").partitionBy("namespace").text(f"{out}/deletions")
     return expired.select("namespace", "name", "created", "phase")
 
 

@@ -19,10 +19,11 @@ USER_FIELDS = ("name", "street", "city", "zip")
 CONTACT_TOPIC = "contacts.v1"
 
 
-def table_to_index(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
+def table_to_index(spark: SparkSession, tables_dir: str, batch_size: int = 1000,
+                   out: str | None = None) -> DataFrame:
     """User rows as bulk-load requests for index ``users``; returns the documents parsed back."""
     users = table(spark, tables_dir, "user_docs").select(*USER_FIELDS)
-    path = f"{new_work_dir(spark, 'table_to_index')}/bulk"
+    path = f"{new_work_dir(spark, 'table_to_index', out)}/bulk"
     write_bulk_index(to_index_actions(users, USERS_INDEX), path, batch_size)
     schema = ", ".join(f"{c} string" for c in USER_FIELDS)
     return read_bulk_files(spark, path, schema)
@@ -49,19 +50,19 @@ def publish_contacts(contacts: DataFrame, target: TopicSource, topic: str, quara
     publish_topic(contact_messages(good), target, topic)
 
 
-def table_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_to_topic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Publish contact rows as keyless Avro messages; returns the published messages' key and value."""
     use_utc(spark)
-    work = new_work_dir(spark, "table_to_topic")
+    work = new_work_dir(spark, "table_to_topic", out)
     target = TopicSource.parquet(f"{work}/topic")
     publish_contacts(table(spark, tables_dir, "contacts"), target, CONTACT_TOPIC, f"{work}/quarantine")
     return spark.read.parquet(target.path).filter(F.col("topic") == CONTACT_TOPIC).select("key", "value")
 
 
-def publish_and_ingest_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_and_ingest_contacts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Publish contacts as Avro messages, stream them back into a table; returns the landed rows."""
     use_utc(spark)
-    work = new_work_dir(spark, "publish_and_ingest")
+    work = new_work_dir(spark, "publish_and_ingest", out)
     target = TopicSource.parquet(f"{work}/topic")
     publish_contacts(table(spark, tables_dir, "contacts"), target, CONTACT_TOPIC, f"{work}/quarantine")
     query = topic_to_table(spark, target, CONTACT_TOPIC, f"{work}/landed", f"{work}/checkpoint", codec="avro",

@@ -25,29 +25,33 @@ ONCE = {"availableNow": True}
 CONSUMER_GROUP = "contacts-readers"
 
 
-def _topic_to_table(spark: SparkSession, tables_dir: str, codec: str) -> DataFrame:
+def _topic_to_table(spark: SparkSession, tables_dir: str, codec: str, out: str | None = None) -> DataFrame:
     use_utc(spark)
-    work = new_work_dir(spark, f"topic_to_table_{codec}")
+    work = new_work_dir(spark, f"topic_to_table_{codec}", out)
     query = stream_topic_to_table(spark, topic_source(tables_dir), CONTACT_TOPIC, f"{work}/table",
                                   f"{work}/checkpoint", codec=codec, trigger=ONCE)
     run_available(query)
     return spark.read.parquet(f"{work}/table")
 
 
-def topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contact messages streamed from the topic, JSON payload parsed, appended with a checkpoint."""
-    return _topic_to_table(spark, tables_dir, "json")
+def topic_to_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Contact messages streamed from the topic, JSON payload parsed, appended with a checkpoint.
+
+    Running again with the same ``out`` folder resumes from its checkpoint and appends only new messages.
+    """
+    return _topic_to_table(spark, tables_dir, "json", out)
 
 
-def topic_to_table_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_to_table_avro(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Contact messages streamed from the topic, bare Avro payload decoded, appended with a checkpoint."""
-    return _topic_to_table(spark, tables_dir, "avro")
+    return _topic_to_table(spark, tables_dir, "avro", out)
 
 
-def consume_topic_group(spark: SparkSession, tables_dir: str, group: str = CONSUMER_GROUP) -> DataFrame:
+def consume_topic_group(spark: SparkSession, tables_dir: str, group: str = CONSUMER_GROUP,
+                        out: str | None = None) -> DataFrame:
     """Raw contact messages consumed by a named group into a sink; returns the sink's rows."""
     use_utc(spark)
-    work = new_work_dir(spark, "consume_topic_group")
+    work = new_work_dir(spark, "consume_topic_group", out)
     query = consume_topic(spark, topic_source(tables_dir), CONTACT_TOPIC, group, f"{work}/sink", f"{work}/groups",
                           trigger=ONCE)
     run_available(query)
@@ -66,10 +70,10 @@ def rate_partials(batch: DataFrame) -> DataFrame:
     return window_counts(keyed, RATE_KEYS, {"messages": F.lit(1), "bytes": F.col("bytes")})
 
 
-def topic_message_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_message_rate(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running per-minute message and byte counts per topic partition; late messages count in their window."""
     use_utc(spark)
-    work = new_work_dir(spark, "topic_message_rate")
+    work = new_work_dir(spark, "topic_message_rate", out)
     stream = read_topic_stream(spark, topic_source(tables_dir))
     run_available(start_changelog(stream, rate_partials, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
     return resolve_sums(read_log(spark, f"{work}/log"), RATE_KEYS, ["messages", "bytes"])
@@ -89,14 +93,14 @@ def dedup_batch(batch: DataFrame) -> DataFrame:
     return first_per_key(rows, DEDUP_KEYS, arrival_order())
 
 
-def contacts_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contacts_dedup_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Contact messages streamed into a table, repeats of (username, date_created) dropped.
 
     Among messages sharing both (non-null) values the first by broker time, partition and offset is
     kept; the log is resolved on read with the same rule.
     """
     use_utc(spark)
-    work = new_work_dir(spark, "contacts_dedup_stream")
+    work = new_work_dir(spark, "contacts_dedup_stream", out)
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
     run_available(start_changelog(stream, dedup_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
     log = read_log(spark, f"{work}/log").select(*DEDUP_COLUMNS)
@@ -118,14 +122,14 @@ def upsert_batch(batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["username"], record_order())
 
 
-def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_current_state(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The newest record per username, merged from the contact stream batch by batch.
 
     A record replaces the current one only when it is newer by creation time (then broker time,
     partition, offset), so a late message never overwrites a newer record.
     """
     use_utc(spark)
-    work = new_work_dir(spark, "contact_current_state")
+    work = new_work_dir(spark, "contact_current_state", out)
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
     run_available(start_changelog(stream, upsert_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
     log = read_log(spark, f"{work}/log").drop("batch_id")
@@ -137,14 +141,15 @@ def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALERT_LATENESS_SECONDS = 600
 
 
-def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = ALERT_LATENESS_SECONDS) -> DataFrame:
+def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = ALERT_LATENESS_SECONDS,
+                        out: str | None = None) -> DataFrame:
     """The high-memory rule evaluated over the metric samples as they stream in.
 
     Each tick's state is emitted once, when no sample within ``lateness_seconds`` of the newest one
     can still change it; the remaining ticks are emitted when the input is exhausted.
     """
     use_utc(spark)
-    work = new_work_dir(spark, "memory_alert_stream")
+    work = new_work_dir(spark, "memory_alert_stream", out)
     alert = AlertStream(f"{work}/alert", TOTAL_THRESHOLD, HOLD_SECONDS, STEP_SECONDS, LOOKBACK_SECONDS,
                         lateness_seconds)
     stream = read_table_stream(spark, f"{tables_dir.rstrip('/')}/metric_samples.parquet")

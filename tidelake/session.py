@@ -60,6 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the checkpoint root for one run of a job."""
+def new_work_dir(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """The folder a job writes to: ``folder`` when the caller names one, else a fresh, unique folder
+    under the checkpoint root for this run."""
+    if folder:
+        return folder.rstrip("/")
     return f"{checkpoint_root(spark)}/tidelake/{name}-{uuid.uuid4().hex[:12]}"
