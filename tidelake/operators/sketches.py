@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.session import checkpoint_root
+
 # log2 of the number of HLL buckets: relative standard error about 1.04 / 2**(16/2) = 0.4 %.
 HLL_LG_K = 16
 
@@ -57,8 +59,10 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float) -> Data
     schema = f"{key} string, count long, total long"
     summaries = df.select(key).mapInPandas(_misra_gries(key, k), schema)
     merged = summaries.groupBy(key).agg(F.sum("count").alias("approx_count"), F.sum("total").alias("n"))
-    # Both uses read the same aggregate (filters only on aggregated values, which stay above it),
-    # so Spark computes the summaries once and reuses the exchange for the total.
+    # The merged summary holds at most k rows per task; checkpointing it lets the total and the
+    # report read it without a second pass over the data.
+    checkpoint_root(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
     n = merged.select(F.sum("n")).scalar()
     return (
         merged.filter((F.col("approx_count") > 0) & (F.col("approx_count") >= (F.lit(support) - F.lit(error)) * n))
