@@ -38,14 +38,14 @@ def parsed_contacts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     return spread(messages).withColumn("__c", contact_struct("value")).select(*contact_fields(F.col("__c")), *keep)
 
 
-def contact_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _contact_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return parsed_contacts(read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC]))
 
 
 def distinct_users_per_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct usernames per UTC day of arrival (HLL sketches merged per day)."""
-    msgs = contact_messages(spark, tables_dir)
+    msgs = _contact_messages(spark, tables_dir)
     return msgs.groupBy(F.to_date("timestamp").alias("day")).agg(approx_distinct("username").alias("approx_users"))
 
 
@@ -61,7 +61,7 @@ def top_email_domains(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     Distinct users per domain come from a (domain, username) pre-aggregation, so a hot user or
     domain is collapsed map-side; the final ordering keeps only the top rows of each partition.
     """
-    msgs = contact_messages(spark, tables_dir).select("username", email_domain("email").alias("domain"))
+    msgs = _contact_messages(spark, tables_dir).select("username", email_domain("email").alias("domain"))
     msgs = msgs.filter(F.col("domain").isNotNull())
     pairs = msgs.groupBy("domain", "username").agg(F.count(F.lit(1)).alias("n"))
     per_domain = pairs.groupBy("domain").agg(
@@ -75,7 +75,7 @@ def top_email_domains(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 def hot_user_report(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Usernames sending at least ``share`` of the messages that carry a username (exact counts)."""
-    msgs = contact_messages(spark, tables_dir).filter(F.col("username").isNotNull())
+    msgs = _contact_messages(spark, tables_dir).filter(F.col("username").isNotNull())
     counts = msgs.groupBy("username").agg(F.count(F.lit(1)).alias("messages"))
     total = counts.select(F.sum("messages")).scalar()
     return counts.filter(F.col("messages") >= total * F.lit(share)).select(
@@ -89,14 +89,14 @@ def hot_users_approx(spark: SparkSession, tables_dir: str, share: float = 0.01,
     Estimates are at most ``error * n`` below the true counts, so every user at ``share`` is
     reported and none below ``share - error``.
     """
-    msgs = contact_messages(spark, tables_dir).filter(F.col("username").isNotNull())
+    msgs = _contact_messages(spark, tables_dir).filter(F.col("username").isNotNull())
     hits = heavy_hitters(msgs, "username", share, error)
     return hits.select("username", F.col("approx_count").cast("bigint").alias("approx_messages"))
 
 
 def contact_events_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and distinct usernames per UTC day of the contact's creation time (late ones included)."""
-    msgs = contact_messages(spark, tables_dir).filter(F.col("date_created").isNotNull())
+    msgs = _contact_messages(spark, tables_dir).filter(F.col("date_created").isNotNull())
     per_user = msgs.groupBy(F.to_date("date_created").alias("day"), "username").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("messages"), F.count("username").alias("users")

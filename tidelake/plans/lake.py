@@ -14,30 +14,30 @@ RETENTION_HOURS = 168
 TARGET_FILE_BYTES = 134_217_728
 
 
-def files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return table(spark, tables_dir, "lake_files")
 
 
 def table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each table's commit history rebuilt from its files: files and bytes added per version."""
-    return versions(files(spark, tables_dir))
+    return versions(_files(spark, tables_dir))
 
 
 def lake_storage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table: live, retired and never-committed files and bytes, and the latest version."""
-    return storage_summary(files(spark, tables_dir))
+    return storage_summary(_files(spark, tables_dir))
 
 
 def vacuum_lake(spark: SparkSession, tables_dir: str, as_of: str = VACUUM_AS_OF,
                 retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """Dry run of vacuum over every table: the files that left their table before the retention."""
-    return vacuum_files(files(spark, tables_dir), as_of, retention_hours, dry_run=True)
+    return vacuum_files(_files(spark, tables_dir), as_of, retention_hours, dry_run=True)
 
 
 def small_file_report(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Per table with live files: small live files and the file count compaction would leave."""
-    return small_files(files(spark, tables_dir), target_bytes)
+    return small_files(_files(spark, tables_dir), target_bytes)
 
 
 # ---------------------------------------------------------------------------------------------

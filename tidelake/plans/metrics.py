@@ -27,7 +27,7 @@ HOLD_SECONDS = 60
 CONTAINER_THRESHOLD = 2_000_000_000.0
 
 
-def samples(spark: SparkSession, tables_dir: str, metric: str | None = None) -> DataFrame:
+def _samples(spark: SparkSession, tables_dir: str, metric: str | None = None) -> DataFrame:
     use_utc(spark)
     df = table(spark, tables_dir, "metric_samples")
     return df if metric is None else df.filter(F.col("metric") == metric)
@@ -35,37 +35,37 @@ def samples(spark: SparkSession, tables_dir: str, metric: str | None = None) ->
 
 def memory_total_per_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total container memory at each 5 s tick and the number of contributing series."""
-    mem = samples(spark, tables_dir, MEMORY).select("series", "ts", "value")
+    mem = _samples(spark, tables_dir, MEMORY).select("series", "ts", "value")
     return M.metric_total(mem, STEP_SECONDS, LOOKBACK_SECONDS).select("tick", "total", "series")
 
 
 def memory_total_by_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Container memory per namespace at each 5 s tick."""
-    mem = samples(spark, tables_dir, MEMORY).select("series", "namespace", "ts", "value")
+    mem = _samples(spark, tables_dir, MEMORY).select("series", "namespace", "ts", "value")
     return M.metric_total(mem, STEP_SECONDS, LOOKBACK_SECONDS, by=("namespace",)) \
         .select("tick", "namespace", "total", "series")
 
 
-def memory_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mem = samples(spark, tables_dir, MEMORY).select("series", "ts", "value")
+def _memory_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mem = _samples(spark, tables_dir, MEMORY).select("series", "ts", "value")
     return M.metric_total(mem, STEP_SECONDS, LOOKBACK_SECONDS)
 
 
 def memory_alert_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State of the high-memory rule at each tick where the total is above the threshold."""
-    return M.sustained_alert(memory_totals(spark, tables_dir), TOTAL_THRESHOLD, HOLD_SECONDS, STEP_SECONDS) \
+    return M.sustained_alert(_memory_totals(spark, tables_dir), TOTAL_THRESHOLD, HOLD_SECONDS, STEP_SECONDS) \
         .select("tick", "total", "state", "active_since")
 
 
 def memory_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per episode of the high-memory rule: start, end, whether and when it fired, peak."""
-    runs = M.alert_runs(memory_totals(spark, tables_dir), "total", TOTAL_THRESHOLD, STEP_SECONDS)
+    runs = M.alert_runs(_memory_totals(spark, tables_dir), "total", TOTAL_THRESHOLD, STEP_SECONDS)
     return M.alert_episodes(runs, "total", HOLD_SECONDS, peak="peak_total")
 
 
 def pod_memory_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes of one container's memory staying above the per-container threshold, per series."""
-    mem = samples(spark, tables_dir, MEMORY).select(
+    mem = _samples(spark, tables_dir, MEMORY).select(
         "series", "ts", "value",
         M.series_label("namespace", "namespace").alias("namespace"), M.series_label("pod", "pod").alias("pod"),
     )
@@ -82,25 +82,25 @@ def pod_memory_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_rollup_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series downsampled to one-minute count, min, max, mean and last value."""
-    return M.rollup(samples(spark, tables_dir).select("series", "ts", "value"), "minute")
+    return M.rollup(_samples(spark, tables_dir).select("series", "ts", "value"), "minute")
 
 
 def metric_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of container memory per namespace and hour."""
-    mem = samples(spark, tables_dir, MEMORY).select("series", "namespace", "ts", "value")
+    mem = _samples(spark, tables_dir, MEMORY).select("series", "namespace", "ts", "value")
     deduped = M.dedupe_samples(mem, carry=("namespace",))
     return M.quantiles(deduped, [F.col("namespace"), F.date_trunc("hour", "ts").alias("hour")])
 
 
 def cpu_usage_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute increase and rate of CPU-seconds counters per series, resets handled."""
-    cpu = samples(spark, tables_dir, CPU).select("series", "ts", "value")
+    cpu = _samples(spark, tables_dir, CPU).select("series", "ts", "value")
     return M.counter_increase(cpu, "minute", 60).select("series", "minute", "increase", "rate")
 
 
 def top_memory_pods(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` pods with the highest peak memory per namespace and UTC day."""
-    mem = samples(spark, tables_dir, MEMORY)
+    mem = _samples(spark, tables_dir, MEMORY)
     peaks = mem.groupBy(F.to_date("ts").alias("day"), "namespace", "pod").agg(F.max("value").alias("peak"))
     ranked = top_k(peaks, k, [F.desc("peak"), F.asc("pod")], ["day", "namespace"])
     return ranked.select("day", "namespace", "rank", "pod", "peak")
@@ -108,12 +108,12 @@ def top_memory_pods(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 def scrape_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: rows, distinct samples, repeats, missed scrapes (gaps over 7.5 s) and time span."""
-    return M.scrape_gaps(samples(spark, tables_dir).select("series", "ts"), 7.5)
+    return M.scrape_gaps(_samples(spark, tables_dir).select("series", "ts"), 7.5)
 
 
 def series_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct series per namespace and hour (HLL sketches)."""
-    df = samples(spark, tables_dir).select("namespace", "series", "ts")
+    df = _samples(spark, tables_dir).select("namespace", "series", "ts")
     return df.groupBy("namespace", F.date_trunc("hour", "ts").alias("hour")).agg(
         approx_distinct("series").alias("approx_series")
     )
@@ -125,7 +125,7 @@ def series_staleness(spark: SparkSession, tables_dir: str, lookback_seconds: int
     A series is stale when its last sample is more than the lookback before the newest sample of
     the table, i.e. it no longer contributes to the instant totals at the end of the data.
     """
-    df = samples(spark, tables_dir).select("series", "ts")
+    df = _samples(spark, tables_dir).select("series", "ts")
     per_series = df.groupBy("series").agg(F.count(F.lit(1)).alias("samples"), F.max("ts").alias("last_ts"))
     newest = per_series.select(F.max("last_ts")).scalar()
     behind = (F.unix_micros(newest) - F.unix_micros("last_ts")) / F.lit(float(M.MICROS))

@@ -18,14 +18,14 @@ from tidelake.sources.objects import is_hidden, list_objects as list_bucket, rea
 LANDING_BUCKET = "landing"
 
 
-def store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return table(spark, tables_dir, "bucket_objects")
 
 
 def bucket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bucket and top-level folder: objects, bytes, empty and hidden objects, latest change."""
-    objs = store(spark, tables_dir).select("bucket", "object_key", "size", "modified_at")
+    objs = _store(spark, tables_dir).select("bucket", "object_key", "size", "modified_at")
     folder = F.when(F.col("object_key").contains("/"), F.substring_index("object_key", "/", 1)).otherwise(F.lit(""))
     return objs.groupBy("bucket", folder.alias("folder")).agg(
         F.count(F.lit(1)).alias("objects"),
@@ -42,7 +42,7 @@ def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     Objects are keyed by SHA-256 digest and size; only digests and names are shuffled, never the
     content. Member names are sorted within each group.
     """
-    objs = store(spark, tables_dir).filter(F.col("size") > 0).select(
+    objs = _store(spark, tables_dir).filter(F.col("size") > 0).select(
         F.sha2("content", 256).alias("sha256"), F.octet_length("content").cast("bigint").alias("size"),
         F.concat_ws("/", "bucket", "object_key").alias("name"),
     )
@@ -61,7 +61,7 @@ def json_schema_profile(spark: SparkSession, tables_dir: str, bucket: str = LAND
     stay inside that type). Output: ``path, type, documents`` (documents holding the path); the row
     for ``$`` is the merged schema of whole documents. Invalid documents are skipped.
     """
-    docs = read_json_docs(store(spark, tables_dir), bucket).filter("valid")
+    docs = read_json_docs(_store(spark, tables_dir), bucket).filter("valid")
     paths = docs.select(F.explode(_variant_paths(F.col("doc"))).alias("p"))
     per_path = paths.groupBy(F.col("p.path").alias("path")).agg(
         F.schema_of_variant_agg(F.col("p.value")).alias("type"), F.count(F.lit(1)).alias("documents")
@@ -87,18 +87,18 @@ def _variant_paths(doc: F.Column, depth: int = 4) -> F.Column:
 
 def list_objects(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Objects of one bucket, recursively, with sizes and modification times."""
-    return list_bucket(store(spark, tables_dir), bucket)
+    return list_bucket(_store(spark, tables_dir), bucket)
 
 
 def read_json_objects(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Each ``.json`` object of a bucket parsed as one document, with its name and validity."""
-    return read_json_docs(store(spark, tables_dir), bucket)
+    return read_json_docs(_store(spark, tables_dir), bucket)
 
 
 def land_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Copy every object byte for byte into the lake and return the raw table of names and checksums."""
     target = target or new_work_dir(spark, "land_files")
-    return land_objects(store(spark, tables_dir), target)
+    return land_objects(_store(spark, tables_dir), target)
 
 
 def contact_document_rows(docs: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def json_objects_to_contacts(spark: SparkSession, tables_dir: str, bucket: str =
     Writes the contacts table and a quarantine table of the keys of empty, malformed and
     non-object documents, and returns the contacts table.
     """
-    docs = read_json_docs(store(spark, tables_dir), bucket).filter(F.col("object_key").startswith(prefix))
+    docs = read_json_docs(_store(spark, tables_dir), bucket).filter(F.col("object_key").startswith(prefix))
     is_object = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
     out = new_work_dir(spark, "json_objects_to_contacts", out)
     reason = F.when(~F.col("valid"), F.lit("malformed")).otherwise(F.lit("not_object"))
@@ -167,7 +167,7 @@ def parse_csv_objects(objs: DataFrame, columns: tuple[str, ...] = CSV_COLUMNS) -
 
 def csv_objects_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ``.csv`` object of the store read as header CSV, unioned into one table of text columns."""
-    objs = store(spark, tables_dir).filter(F.col("object_key").endswith(".csv"))
+    objs = _store(spark, tables_dir).filter(F.col("object_key").endswith(".csv"))
     return parse_csv_objects(objs)
 
 

@@ -21,7 +21,7 @@ FINISHED_PHASES = ("Failed", "Succeeded")
 PHASE_RANK = {"Unknown": 1, "Pending": 2, "Running": 3, "Succeeded": 4, "Failed": 4}
 
 
-def pods(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _pods(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return table(spark, tables_dir, "pods").select(
         "listed_at",
@@ -45,7 +45,7 @@ def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAME
     name per line, never gathered into one row), and returns one row per pod with its creation
     time and the finished phase shown.
     """
-    p = pods(spark, tables_dir).filter(F.col("namespace") == namespace)
+    p = _pods(spark, tables_dir).filter(F.col("namespace") == namespace)
     per_pod = p.groupBy("namespace", "name").agg(
         F.min(iso_utc(F.col("creation"))).alias("created"),
         F.max(F.when(F.col("phase").isin(*FINISHED_PHASES), F.col("phase"))).alias("phase"),
@@ -58,7 +58,7 @@ def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAME
 
 def latest_running_driver(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAMESPACE) -> DataFrame:
     """Per listing, the newest running driver pod of ``namespace`` (by creation text, then name)."""
-    p = pods(spark, tables_dir)
+    p = _pods(spark, tables_dir)
     where = (F.col("namespace") == namespace) & (F.col("phase") == "Running") & F.col("name").contains("driver")
     newest = latest_matching(p, where, [F.col("creation").desc_nulls_last(), F.col("name").desc()], ["listed_at"])
     return newest.select("listed_at", "name", F.col("creation").alias("created"))
@@ -66,7 +66,7 @@ def latest_running_driver(spark: SparkSession, tables_dir: str, namespace: str =
 
 def namespace_all_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per namespace and listing: are all pods Running (nulls skipped), and how many pods."""
-    p = pods(spark, tables_dir)
+    p = _pods(spark, tables_dir)
     return p.groupBy("namespace", "listed_at").agg(
         all_running_expr(F.col("phase"), "Running").alias("all_running"), F.count_distinct("name").alias("pods")
     )
@@ -74,7 +74,7 @@ def namespace_all_running(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pod_phase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pods per listing, namespace and phase (a null phase is its own group)."""
-    p = pods(spark, tables_dir)
+    p = _pods(spark, tables_dir)
     return p.groupBy("listed_at", "namespace", "phase").agg(F.count_distinct("name").alias("pods"))
 
 
@@ -88,7 +88,7 @@ def _phase_rank(phase: F.Column) -> F.Column:
 
 def pod_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pod: creation, first and last listing, first time Running, and the phase at the last listing."""
-    p = pods(spark, tables_dir)
+    p = _pods(spark, tables_dir)
     last_state = F.struct(F.col("listed_at"), _phase_rank(F.col("phase")).alias("rank"), F.col("phase"))
     return p.groupBy("namespace", "name").agg(
         F.min(iso_utc(F.col("creation"))).alias("created"),
