@@ -133,3 +133,20 @@ def test_list_objects_top_level_and_declared_schema(spark):
     assert list_objects(objs, "missing").count() == 0
     parsed = read_json_objects(objs, "landing", schema="n int").select("object_key", "parsed.n").collect()
     assert sorted((r.object_key, r.n) for r in parsed) == [("a.json", 1), ("dir/b.json", 2)]
+
+
+def test_json_schema_profile_merges_types(spark, tmp_path):
+    from tidelake.plans.objects import json_schema_profile
+
+    # Made-up documents: a field that is a number in one and a string in another, nesting, bad JSON.
+    docs = {"a.json": b'{"n": 1, "p": {"x": "a"}}', "b.json": b'{"n": "two", "p": {"x": "b", "y": true}}',
+            "c.json": b"{bad"}
+    rows = [("landing", k, len(v), dt.datetime(2026, 3, 2), v) for k, v in docs.items()]
+    schema = "bucket string, object_key string, size long, modified_at timestamp, content binary"
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "bucket_objects.parquet"))
+    got = {r.path: (r.type, r.documents) for r in json_schema_profile(spark, str(folder)).collect()}
+    assert got["$.n"] == ("VARIANT", 2)  # a number in one document, a string in the other
+    assert got["$.p.x"] == ("STRING", 2)
+    assert got["$.p.y"] == ("BOOLEAN", 1)
+    assert got["$"][1] == 2

@@ -2,7 +2,8 @@
 
 Each object is written as a file under ``<target>/files/<bucket>/<key>`` by the executor that holds
 it (files are independent, so this parallelises with the data), and a raw table of
-``bucket, object_key, length, sha256, content`` is written next to them.
+``bucket, object_key, length, sha256, content`` is written next to them. Files go through
+pyarrow's file-system layer, so the target may be a local, HDFS or S3 URI.
 """
 
 from __future__ import annotations
