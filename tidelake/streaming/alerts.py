@@ -17,7 +17,7 @@ emitted. When the input is exhausted, :func:`flush_alerts` emits the remaining t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,10 +107,13 @@ class AlertStream:
                                        .otherwise(F.col("active_since")))
             out = runs.select("tick", "total", M.alert_state(F.col("tick"), F.col("active_since"), self.hold)
                               .alias("state"), "active_since")
+            # The run open at the horizon tick (if any) is observed while the states are written.
+            boundary = Observation(f"alert_boundary_{batch_id}")
+            open_run = F.max(F.when(F.unix_micros("tick") == horizon, F.unix_micros("active_since")))
+            out = out.observe(boundary, open_run.alias("run_start"))
             out.write.mode("overwrite").parquet(f"{self.alerts_path}/batch_id={batch_id}")
-            written = spark.read.parquet(f"{self.alerts_path}/batch_id={batch_id}")
-            last = written.filter(F.unix_micros("tick") == horizon).select(F.unix_micros("active_since")).first()
-            run_start, last_above = (last[0], horizon) if last else (None, None)
+            run_start = boundary.get["run_start"]
+            last_above = horizon if run_start is not None else None
             start = horizon
         progress = spark.createDataFrame([(batch_id, start, run_start, last_above, max_ts, min_ts)], _PROGRESS_SCHEMA)
         progress.drop("batch_id").write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}")
