@@ -28,8 +28,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions pass through untouched, so nothing is added at scale.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
+        return df
+    if partitions >= target:
         return df
     checkpoint_root(spark)
     return df.repartition(target).checkpoint(eager=True)
