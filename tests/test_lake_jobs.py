@@ -150,3 +150,20 @@ def test_json_schema_profile_merges_types(spark, tmp_path):
     assert got["$.p.x"] == ("STRING", 2)
     assert got["$.p.y"] == ("BOOLEAN", 1)
     assert got["$"][1] == 2
+
+
+def test_routing_jobs_with_nothing_to_quarantine(spark, tmp_path):
+    from tidelake.plans.contacts import contacts_validation, corrupt_payload_quarantine
+    from tidelake.sources.topics import ENVELOPE
+
+    folder = tmp_path / "tables"
+    # Made-up clean inputs: one valid contact record and one readable contact message.
+    records = spark.createDataFrame([("a", "A", "B", "a@x.nl", "2026-03-02 10:00:00")],
+                                    "username string, first_name string, last_name string, email string, "
+                                    "date_created string")
+    records.write.parquet(str(folder / "contacts.parquet"))
+    payload = b'{"username": "a", "date_created": "2026-03-02 10:00:00"}'
+    messages = spark.createDataFrame([(None, payload, "contacts.v1", 0, 1, dt.datetime(2026, 3, 2), 0)], ENVELOPE)
+    messages.write.parquet(str(folder / "topic_messages.parquet"))
+    assert [r.reason for r in contacts_validation(spark, str(folder)).collect()] == [None]
+    assert corrupt_payload_quarantine(spark, str(folder)).count() == 0

@@ -135,7 +135,7 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str, out: str |
     # One pass routes every message; each route is its own table folder.
     out = new_work_dir(spark, "corrupt_payload_quarantine", out)
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    quarantine = spark.read.parquet(f"{out}/route=quarantine")
+    quarantine = spark.read.parquet(out).filter(F.col("route") == "quarantine")
     return quarantine.select("partition", "offset", "timestamp", "reason", "value")
 
 
@@ -225,10 +225,10 @@ def contacts_validation(spark: SparkSession, tables_dir: str, out: str | None =
     use_utc(spark)
     checked = validate_contacts(table(spark, tables_dir, "contacts"))
     out = new_work_dir(spark, "contacts_validation", out)
-    overwrite_table(checked.filter(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
-    overwrite_table(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+    # One pass routes every record: route=clean is the clean table, route=quarantine the quarantine.
+    route = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(out)
+    return spark.read.parquet(out).select(*CONTACT_FIELDS, "reason")
 
 
 # ---------------------------------------------------------------------------------------------

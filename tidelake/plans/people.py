@@ -30,16 +30,23 @@ def people_load_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("loads") >= 2)
 
 
-def append_loads(batches: DataFrame, target: str, load_column: str = "load_id") -> DataFrame:
+def append_loads(batches: DataFrame, target: str, load_column: str = "load_id", staging: str | None = None) -> DataFrame:
     """Append each load as its own batch, in ascending load order, then report the table after each.
 
     Every append checks the batch's schema against the table and lands in the load's partition;
-    rows already present are appended again. Returns ``load_id, rows_loaded, rows_total``.
+    rows already present are appended again. When ``staging`` is given, the input is first written
+    there partitioned by load, so each append reads only its own load instead of the whole input.
+    Returns ``load_id, rows_loaded, rows_total``.
     """
-    load_ids = [r[0] for r in batches.select(load_column).distinct().orderBy(load_column).collect()]
+    if staging:
+        batches.write.mode("overwrite").partitionBy(load_column).parquet(staging)
+        staged = batches.sparkSession.read.schema(batches.schema).parquet(staging).select(*batches.columns)
+    else:
+        staged = batches
+    load_ids = [r[0] for r in staged.select(load_column).distinct().orderBy(load_column).collect()]
     schema = None
     for load_id in load_ids:
-        batch = batches.filter(F.col(load_column) == load_id)
+        batch = staged.filter(F.col(load_column) == load_id)
         schema = append_table(batch, target, partition_by=load_column, table_schema=schema)
     # Partition folders give back the load id as text-inferred INT; restore the batch's type.
     load_type = batches.schema[load_column].dataType
@@ -52,8 +59,8 @@ def append_loads(batches: DataFrame, target: str, load_column: str = "load_id")
 def append_and_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append the people table load by load into a new table and report its size after each load."""
     use_utc(spark)
-    target = f"{new_work_dir(spark, 'append_and_report', out)}/people"
-    return append_loads(table(spark, tables_dir, "people"), target)
+    work = new_work_dir(spark, "append_and_report", out)
+    return append_loads(table(spark, tables_dir, "people"), f"{work}/people", staging=f"{work}/incoming")
 
 
 def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=None,
