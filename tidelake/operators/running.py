@@ -4,8 +4,8 @@ A window ordered over all rows of a key runs in one task, however many rows the
 each row gets a chunk: an equal-width range of the order column between its least and greatest
 value (found in one aggregate), so the chunk is a pure function of the row and every branch of the
 plan agrees on it. Each (key, chunk) computes its own running aggregate in parallel, the totals of
-earlier chunks of the same key are carried in from a small per-chunk summary (at most ``chunks``
-rows per key, so it is broadcast), and the two are combined. The result equals the single ordered
+earlier chunks of the same key are carried in from a per-chunk summary (at most ``chunks`` rows per
+key; broadcast at run time when small), and the two are combined. The result equals the single ordered
 window. Orders that rise steadily (offsets, ticks, load ids) spread evenly over the chunks.
 """
 
@@ -57,6 +57,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: str, value: str | C
     summary = chunked.groupBy(*keys, "__chunk").agg(agg("__v").alias("__chunk_total"))
     earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, "__chunk", agg("__chunk_total").over(earlier).alias("__carried"))
-    joined = with_inner.join(F.broadcast(carried), [*keys, "__chunk"])
+    # The summary has one row per (key, chunk); adaptive execution broadcasts it when its measured
+    # size is under the broadcast threshold and joins by shuffle otherwise.
+    joined = with_inner.join(carried, [*keys, "__chunk"])
     return joined.withColumn(output, combine(F.col("__inner"), F.col("__carried"))).drop(
         "__v", "__chunk", "__inner", "__carried")
