@@ -1,7 +1,8 @@
 """Message payload codecs: broker envelope to text, contact JSON, and bare Avro records.
 
-Everything here is a Spark column expression, so decoding runs inside whole-stage code
-generation on the executors, in batch and in streaming plans alike.
+Everything here is a Spark column expression evaluated on the executors, in batch and streaming
+plans alike, with no Python: JSON parsing and Avro encoding compile into whole-stage generated
+code; the Avro decoder is one ``aggregate`` fold over the payload's bytes.
 
 Contact payloads carry five strings in this order (the Avro field order of the contact record):
 username, first_name, last_name, email, date_created.

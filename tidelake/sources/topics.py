@@ -69,15 +69,18 @@ def read_topic(spark: SparkSession, source: TopicSource, topics: list[str] | Non
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str] | None = None,
-                      starting: str = "earliest", starting_time=None, max_files_per_trigger: int | None = None) -> DataFrame:
+                      starting: str = "earliest", starting_time=None, max_files_per_trigger: int | None = None,
+                      group: str | None = None) -> DataFrame:
     """Subscribe to topics as a streaming DataFrame of envelopes.
 
     ``starting='latest'`` skips the backlog on a first start (Kafka), or keeps only messages whose
     broker time is at or after ``starting_time`` (Parquet). A restart always resumes from the
-    query's checkpoint.
+    query's checkpoint. ``group`` names the Kafka consumer group the stream reads as.
     """
     if source.format == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
+        if group:
+            reader = reader.option("kafka.group.id", group)
         for key, value in source.options.items():
             reader = reader.option(key, value)
         if topics:

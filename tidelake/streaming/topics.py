@@ -67,6 +67,6 @@ def consume_topic(spark: SparkSession, source: TopicSource, topic: str, group: s
     Each group keeps its progress in its own checkpoint under ``groups_root``, so groups resume
     independently. Values are not parsed: null stays null and empty stays empty.
     """
-    messages = read_topic_stream(spark, source, [topic])
+    messages = read_topic_stream(spark, source, [topic], group=group)
     rows = messages.select("partition", "offset", "timestamp", "value")
     return append_stream(rows, sink, f"{groups_root.rstrip('/')}/{group}", trigger=trigger)
