@@ -43,7 +43,8 @@ def append_loads(batches: DataFrame, target: str, load_column: str = "load_id",
         staged = batches.sparkSession.read.schema(batches.schema).parquet(staging).select(*batches.columns)
     else:
         staged = batches
-    load_ids = [r[0] for r in staged.select(load_column).distinct().orderBy(load_column).collect()]
+    # Load ids arrive in order, a partition at a time, rather than all at once on the driver.
+    load_ids = (r[0] for r in staged.select(load_column).distinct().orderBy(load_column).toLocalIterator())
     schema = None
     for load_id in load_ids:
         batch = staged.filter(F.col(load_column) == load_id)
