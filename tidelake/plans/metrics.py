@@ -81,7 +81,8 @@ def pod_memory_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_rollup_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every series downsampled to one-minute count, min, max, mean and last value."""
+    """Every series downsampled to one-minute count, min, max, mean and last value, so long-range
+    dashboards read minutes instead of raw scrapes."""
     return M.rollup(_samples(spark, tables_dir).select("series", "ts", "value"), "minute")
 
 

@@ -37,7 +37,7 @@ def bucket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of two or more non-empty objects with byte-identical content.
+    """Groups of two or more non-empty objects with byte-identical content, to reclaim space.
 
     Objects are keyed by SHA-256 digest and size; only digests and names are shuffled, never the
     content. Member names are sorted within each group.

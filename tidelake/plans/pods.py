@@ -39,7 +39,7 @@ def iso_utc(text: F.Column) -> F.Column:
 
 def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAMESPACE,
                  as_of: str = "2026-03-16 00:00:00", ttl_seconds: int = 86_400, out: str | None = None) -> DataFrame:
-    """Finished pods of ``namespace`` created more than ``ttl_seconds`` before ``as_of``.
+    """Finished pods of ``namespace`` created more than ``ttl_seconds`` before ``as_of``, for deletion.
 
     Writes the deletion list, one folder of pod names per namespace (``namespace=<ns>/``, one
     name per line, never gathered into one row), and returns one row per pod with its creation
@@ -57,7 +57,8 @@ def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAME
 
 
 def latest_running_driver(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAMESPACE) -> DataFrame:
-    """Per listing, the newest running driver pod of ``namespace`` (by creation text, then name)."""
+    """Per listing, the newest running driver pod of ``namespace`` (by creation text, then name): the
+    one whose logs to follow."""
     p = _pods(spark, tables_dir)
     where = (F.col("namespace") == namespace) & (F.col("phase") == "Running") & F.col("name").contains("driver")
     newest = latest_matching(p, where, [F.col("creation").desc_nulls_last(), F.col("name").desc()], ["listed_at"])
@@ -65,7 +66,8 @@ def latest_running_driver(spark: SparkSession, tables_dir: str, namespace: str =
 
 
 def namespace_all_running(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per namespace and listing: are all pods Running (nulls skipped), and how many pods."""
+    """Per namespace and listing: are all pods Running (nulls skipped), and how many pods - the
+    readiness check that gates deployments."""
     p = _pods(spark, tables_dir)
     return p.groupBy("namespace", "listed_at").agg(
         all_running_expr(F.col("phase"), "Running").alias("all_running"), F.count_distinct("name").alias("pods")
@@ -73,7 +75,7 @@ def namespace_all_running(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pod_phase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct pods per listing, namespace and phase (a null phase is its own group)."""
+    """Distinct pods per listing, namespace and phase (a null phase is its own group), for a status dashboard."""
     p = _pods(spark, tables_dir)
     return p.groupBy("listed_at", "namespace", "phase").agg(F.count_distinct("name").alias("pods"))
 

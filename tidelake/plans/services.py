@@ -31,6 +31,8 @@ def external_endpoints(services: DataFrame) -> DataFrame:
 
 
 def service_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services reachable from outside the cluster (namespace, name, first ingress ip, ports), for access
+    lists and DNS records."""
     return external_endpoints(table(spark, tables_dir, "services"))
 
 

@@ -13,7 +13,8 @@ from tidelake.sources.topics import read_topic
 
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: message count, offset range and broker-time range."""
+    """Per topic partition: message count, offset range and broker-time range, to check what a consumer
+    should have read."""
     use_utc(spark)
     msgs = read_topic(spark, topic_source(tables_dir))
     return msgs.groupBy("topic", "partition").agg(
