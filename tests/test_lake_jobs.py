@@ -139,8 +139,8 @@ def test_json_schema_profile_merges_types(spark, tmp_path):
     from tidelake.plans.objects import json_schema_profile
 
     # Made-up documents: a field that is a number in one and a string in another, nesting, bad JSON.
-    docs = {"a.json": b'{"n": 1, "p": {"x": "a"}}', "b.json": b'{"n": "two", "p": {"x": "b", "y": true}}',
-            "c.json": b"{bad"}
+    docs = {"a.json": b'{"n": 1, "p": {"x": "a"}, "t": [{"k": 1}, {"k": 2}]}',
+            "b.json": b'{"n": "two", "p": {"x": "b", "y": true}}', "c.json": b"{bad"}
     rows = [("landing", k, len(v), dt.datetime(2026, 3, 2), v) for k, v in docs.items()]
     schema = "bucket string, object_key string, size long, modified_at timestamp, content binary"
     folder = tmp_path / "tables"
@@ -150,6 +150,7 @@ def test_json_schema_profile_merges_types(spark, tmp_path):
     assert got["$.p.x"] == ("STRING", 2)
     assert got["$.p.y"] == ("BOOLEAN", 1)
     assert got["$"][1] == 2
+    assert got["$.t[]"][1] == 1 and got["$.t[].k"] == ("BIGINT", 1)
 
 
 def test_routing_jobs_with_nothing_to_quarantine(spark, tmp_path):

@@ -55,32 +55,44 @@ def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_schema_profile(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
     """One merged schema over all JSON documents of a bucket, as field paths with their types.
 
-    Every valid document is split on the executors into its object fields, down to four levels
-    (``$.profile.first_name``); each path's values are merged with ``schema_of_variant_agg``, a
+    Used to declare the reading schema of a bucket's documents. Every valid document is split on
+    the executors into its object fields and array elements, down to four levels
+    (``$.profile.emails[]``); each path's values are merged with ``schema_of_variant_agg``, a
     mergeable aggregate, so a path's type is the least type holding all its values (deeper levels
     stay inside that type). Output: ``path, type, documents`` (documents holding the path); the row
     for ``$`` is the merged schema of whole documents. Invalid documents are skipped.
     """
     docs = read_json_docs(_store(spark, tables_dir), bucket).filter("valid")
-    paths = docs.select(F.explode(_variant_paths(F.col("doc"))).alias("p"))
+    paths = docs.select("object_key", F.explode(_variant_paths(F.col("doc"))).alias("p"))
     per_path = paths.groupBy(F.col("p.path").alias("path")).agg(
-        F.schema_of_variant_agg(F.col("p.value")).alias("type"), F.count(F.lit(1)).alias("documents")
+        F.schema_of_variant_agg(F.col("p.value")).alias("type"), F.count_distinct("object_key").alias("documents")
     )
     return per_path.select("path", "type", "documents")
 
 
+_PATH_VALUE = "array<struct<path:string,value:variant>>"
+
+
+def _children(e: F.Column) -> F.Column:
+    """``(path, value)`` of an object's fields (``path.key``) and an array's elements (``path[]``)."""
+    fields = F.transform(
+        F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
+        lambda kv: F.struct(F.concat(e["path"], F.lit("."), kv["key"]).alias("path"), kv["value"].alias("value")),
+    )
+    elements = F.transform(
+        F.try_variant_get(e["value"], "$", "array<variant>"),
+        lambda v: F.struct(F.concat(e["path"], F.lit("[]")).alias("path"), v.alias("value")),
+    )
+    empty = F.array().cast(_PATH_VALUE)
+    return F.concat(F.coalesce(fields, empty), F.coalesce(elements, empty))
+
+
 def _variant_paths(doc: F.Column, depth: int = 4) -> F.Column:
-    """Array of ``(path, value)`` for every field of a document down to ``depth`` levels of objects."""
+    """Array of ``(path, value)`` for the document and its fields and elements down to ``depth`` levels."""
     level = F.array(F.struct(F.lit("$").alias("path"), doc.alias("value")))
     out = level
     for _ in range(depth):
-        level = F.flatten(F.transform(level, lambda e: F.coalesce(
-            F.transform(
-                F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
-                lambda kv: F.struct(F.concat(e["path"], F.lit("."), kv["key"]).alias("path"), kv["value"].alias("value")),
-            ),
-            F.array().cast("array<struct<path:string,value:variant>>"),
-        )))
+        level = F.flatten(F.transform(level, _children))
         out = F.concat(out, level)
     return out
 
