@@ -113,8 +113,8 @@ def land_files(spark: SparkSession, tables_dir: str, target: str | None = None)
     return land_objects(_store(spark, tables_dir), target)
 
 
-def contact_document_rows(docs: DataFrame) -> DataFrame:
-    """Contact fields from parsed JSON object documents; fields of the wrong JSON type are null."""
+def contact_document_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Contact fields from parsed JSON documents (plus ``keep``); fields of the wrong JSON type are null."""
     d = F.col("doc")
 
     def typed(path: str, kind: str, cast: str) -> F.Column:
@@ -129,7 +129,7 @@ def contact_document_rows(docs: DataFrame) -> DataFrame:
     tags_kind = F.schema_of_variant(F.try_variant_get(d, "$.tags", "variant"))
     tags_ok = tags_kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
     return docs.select(
-        "object_key",
+        "object_key", *keep,
         typed("$.username", "STRING", "string").alias("username"),
         typed("$.profile.first_name", "STRING", "string").alias("first_name"),
         typed("$.profile.last_name", "STRING", "string").alias("last_name"),
@@ -149,11 +149,15 @@ def json_objects_to_contacts(spark: SparkSession, tables_dir: str, bucket: str =
     """
     docs = read_json_docs(_store(spark, tables_dir), bucket).filter(F.col("object_key").startswith(prefix))
     is_object = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
+    reason = F.when(~F.col("valid"), F.lit("malformed")).when(~is_object, F.lit("not_object"))
+    rows = contact_document_rows(docs.withColumn("reason", reason), keep=("bucket", "reason"))
+    route = F.when(F.col("reason").isNull(), F.lit("contacts")).otherwise(F.lit("quarantine"))
+    # One pass routes every document: route=contacts is the contacts table, route=quarantine holds
+    # the keys and reasons of documents that are not JSON objects.
     out = new_work_dir(spark, "json_objects_to_contacts", out)
-    reason = F.when(~F.col("valid"), F.lit("malformed")).otherwise(F.lit("not_object"))
-    overwrite_table(docs.filter(~is_object).select("bucket", "object_key", reason.alias("reason")), f"{out}/quarantine")
-    overwrite_table(contact_document_rows(docs.filter(is_object)), f"{out}/contacts")
-    return spark.read.parquet(f"{out}/contacts")
+    rows.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(out)
+    contacts = spark.read.parquet(out).filter(F.col("route") == "contacts")
+    return contacts.select("object_key", "username", "first_name", "last_name", "email", "active", "score", "tags")
 
 
 # Header of the contact CSV objects.
