@@ -168,3 +168,13 @@ def test_routing_jobs_with_nothing_to_quarantine(spark, tmp_path):
     messages.write.parquet(str(folder / "topic_messages.parquet"))
     assert [r.reason for r in contacts_validation(spark, str(folder)).collect()] == [None]
     assert corrupt_payload_quarantine(spark, str(folder)).count() == 0
+
+
+def test_overwrite_refuses_its_own_input(spark, tmp_path):
+    from tidelake.sinks.files import overwrite_table
+
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    with pytest.raises(ValueError):
+        overwrite_table(spark.read.parquet(path).filter("id > 1"), path)
+    assert spark.read.parquet(path).count() == 5
