@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.functions.names import normalize_columns
 from tidelake.session import new_work_dir, use_utc
-from tidelake.sinks.files import create_parquet, overwrite_parquet, overwrite_table
+from tidelake.sinks.files import create_parquet, overwrite_parquet, overwrite_table, same_location
 from tidelake.sinks.jdbc import write_jdbc
 from tidelake.sources.files import read_csv, read_table
 from tidelake.sources.jdbc import Split, TableRef
@@ -66,8 +66,8 @@ def extract_transform_load(spark: SparkSession, source: TableRef, raw_root: str,
     overwriting a table while reading it leaves it empty.
     """
     use_utc(spark)
-    inputs = {source.location, raw_root.rstrip("/"), curated.rstrip("/")}
-    if target.location.rstrip("/") in inputs:
+    inputs = {same_location(source.location), same_location(raw_root), same_location(curated)}
+    if same_location(target.location) in inputs:
         raise ValueError(f"refusing to load into {target.location}: it is an input of the flow")
     raw = f"{raw_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     create_parquet(source.read(spark, split), raw)

@@ -7,14 +7,25 @@ jar on the classpath) where those guarantees are needed.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def same_location(path: str) -> str:
+    """A path spelled one way for comparisons: 'file:///a/b', 'file:/a/b' and '/a/b' all give '/a/b'."""
+    parsed = urlparse(path)
+    location = parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(path)
+    return location.rstrip("/")
+
+
 def _check_not_input(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder the DataFrame itself reads: Spark would empty it first."""
-    target = path.rstrip("/")
+    target = same_location(path)
     for f in df.inputFiles():
-        if f.rstrip("/").startswith(target + "/") or f.rstrip("/") == target or f.startswith("file:" + target + "/"):
+        location = same_location(f)
+        if location == target or location.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: it is an input of the DataFrame being written")
 
 
