@@ -178,3 +178,19 @@ def test_overwrite_refuses_its_own_input(spark, tmp_path):
     with pytest.raises(ValueError):
         overwrite_table(spark.read.parquet(path).filter("id > 1"), path)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_vacuum_deletes_only_listed_files_in_its_own_folder(spark, tmp_path):
+    table = tmp_path / "owned" / "t"
+    table.mkdir(parents=True)
+    for name in ("old.parquet", "live.parquet"):
+        (table / name).write_bytes(b"x")
+    files = spark.createDataFrame([
+        (f"file://{table}/old.parquet", str(table), 1, T0 - dt.timedelta(days=30), 1, T0 - dt.timedelta(days=20)),
+        (f"file://{table}/live.parquet", str(table), 1, T0 - dt.timedelta(days=30), 2, None),
+    ], "path string, table_path string, length long, modified_at timestamp, added_version long, retired_at timestamp")
+    listed = vacuum_files(files, T0, 168, dry_run=False, owned_root=str(tmp_path / "owned"))
+    assert [r.path for r in listed.collect()] == [f"file://{table}/old.parquet"]
+    assert not (table / "old.parquet").exists() and (table / "live.parquet").exists()
+    with pytest.raises(ValueError):
+        vacuum_files(files, T0, 168, dry_run=False, owned_root=str(tmp_path / "elsewhere"))

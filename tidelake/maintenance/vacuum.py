@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.maintenance.files import is_live
+from tidelake.sinks.files import location_column, same_location
 
 
 def vacuum_candidates(files: DataFrame, as_of, retention_hours: int = 168) -> DataFrame:
@@ -59,8 +60,8 @@ def vacuum_files(files: DataFrame, as_of, retention_hours: int = 168, dry_run: b
         check_live_sets(files, candidates)
         if not owned_root:
             raise ValueError("deleting files needs owned_root, the folder this job wrote")
-        root = owned_root.rstrip("/") + "/"
-        outside = candidates.filter(~F.col("path").startswith(root)).limit(1).collect()
+        root = same_location(owned_root) + "/"
+        outside = candidates.filter(~location_column("path").startswith(root)).limit(1).collect()
         if outside:
             raise ValueError(f"refusing to delete {outside[0].path}: outside {owned_root}")
         candidates.select("path").foreachPartition(_delete_partition)

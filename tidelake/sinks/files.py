@@ -11,6 +11,7 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def same_location(path: str) -> str:
@@ -20,6 +21,12 @@ def same_location(path: str) -> str:
     return location.rstrip("/")
 
 
+def location_column(path: str | F.Column) -> F.Column:
+    """Column form of :func:`same_location` for absolute paths and URIs (the scheme is dropped)."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.regexp_replace(F.regexp_replace(p, r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", ""), "/+$", "")
+
+
 def _check_not_input(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder the DataFrame itself reads: Spark would empty it first."""
     target = same_location(path)
