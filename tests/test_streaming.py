@@ -137,3 +137,11 @@ def test_stream_job_rerun_on_same_folder_adds_nothing(spark, small_tables, tmp_p
     rate = streams.topic_message_rate(spark, small_tables, out=str(tmp_path / "rate"))
     rerun = streams.topic_message_rate(spark, small_tables, out=str(tmp_path / "rate"))
     assert sorted(rate.collect()) == sorted(rerun.collect())
+
+
+def test_topic_stream_over_a_parquet_named_folder(spark, tmp_path):
+    folder = str(tmp_path / "contacts.parquet")  # a folder, as Spark writes it
+    envelopes(spark, 0, 12).write.parquet(folder)
+    target, checkpoint = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    run_available(topic_to_table(spark, TopicSource.parquet(folder), "contacts.v1", target, checkpoint, trigger=ONCE))
+    assert spark.read.parquet(target).count() == 12

@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file (not a folder), asked of its Hadoop file system."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile())
+
+
 def _table_schema(spark: SparkSession, path: str, format: str):
     if not path_exists(spark, path):
         return None

@@ -59,12 +59,13 @@ def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
     The schema is taken from the table's footers, since file streams need it up front.
     """
-    import os
+    from tidelake.sinks.files import is_file
 
     schema = spark.read.parquet(path).schema
     folder, glob = path.rstrip("/"), None
-    if folder.endswith(".parquet"):
-        folder, glob = os.path.dirname(folder) or ".", os.path.basename(folder)
+    if is_file(spark, folder):
+        # One file cannot be streamed: stream its folder, filtered to the file's name.
+        folder, glob = folder.rsplit("/", 1) if "/" in folder else (".", folder)
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

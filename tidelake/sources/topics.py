@@ -6,13 +6,14 @@ Spark's Kafka source produces, so every job downstream is the same for both kind
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from tidelake.sinks.files import is_file
+
 ENVELOPE = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -44,11 +45,11 @@ class TopicSource:
     def kafka(bootstrap_servers: str, **options) -> "TopicSource":
         return TopicSource("kafka", None, {"kafka.bootstrap.servers": bootstrap_servers, **options})
 
-    def _folder_and_glob(self) -> tuple[str, str | None]:
+    def _folder_and_glob(self, spark: SparkSession) -> tuple[str, str | None]:
         path = self.path.rstrip("/")
-        if path.endswith(".parquet") and not path.endswith("/"):
+        if is_file(spark, path):
             # One Parquet file: stream its folder filtered to that name (a file path cannot stream).
-            return os.path.dirname(path) or ".", os.path.basename(path)
+            return (path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]) if "/" in path else (".", path)
         return path, None
 
 
@@ -86,7 +87,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.load().select(*ENVELOPE.fieldNames())
-    folder, glob = source._folder_and_glob()
+    folder, glob = source._folder_and_glob(spark)
     reader = spark.readStream.schema(ENVELOPE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
