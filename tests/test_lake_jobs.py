@@ -194,3 +194,16 @@ def test_vacuum_deletes_only_listed_files_in_its_own_folder(spark, tmp_path):
     assert not (table / "old.parquet").exists() and (table / "live.parquet").exists()
     with pytest.raises(ValueError):
         vacuum_files(files, T0, 168, dry_run=False, owned_root=str(tmp_path / "elsewhere"))
+
+
+def test_write_once_and_overwrite_sinks(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from tidelake.sinks.files import create_parquet, overwrite_parquet
+
+    path = str(tmp_path / "raw")
+    create_parquet(spark.range(3), path)
+    with pytest.raises(AnalysisException):
+        create_parquet(spark.range(4), path)
+    overwrite_parquet(spark.range(7), path)
+    assert spark.read.parquet(path).count() == 7
