@@ -145,3 +145,15 @@ def test_topic_stream_over_a_parquet_named_folder(spark, tmp_path):
     target, checkpoint = str(tmp_path / "table"), str(tmp_path / "ckpt")
     run_available(topic_to_table(spark, TopicSource.parquet(folder), "contacts.v1", target, checkpoint, trigger=ONCE))
     assert spark.read.parquet(target).count() == 12
+
+
+def test_compact_log_folds_batches_into_a_snapshot(spark, tmp_path):
+    from tidelake.streaming.changelog import compact_log, resolve_sums, write_batch
+
+    log = str(tmp_path / "log")
+    schema = "topic string, n long"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), log, 0)
+    write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)
+    write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)  # replayed batch replaces itself
+    snapshot = compact_log(spark, log, lambda df: resolve_sums(df, ["topic"], ["n"]), str(tmp_path / "snap"))
+    assert sorted(tuple(r) for r in snapshot.collect()) == [("a", 4), ("b", 2)]
