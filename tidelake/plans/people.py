@@ -65,21 +65,22 @@ def append_and_report(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=None,
-                        keywords: tuple[str, ...] = SEARCH_CITIES, buckets: int = BUCKETS) -> DataFrame:
-    """Compact and vacuum a people table, then bucket rows by name and keep addresses naming a city.
+                        keywords: tuple[str, ...] = SEARCH_CITIES, buckets: int = BUCKETS,
+                        keys: tuple[str, ...] = ("name",), column: str = "address") -> DataFrame:
+    """Compact and vacuum a table, then bucket rows by ``keys`` and keep those whose ``column`` names a keyword.
 
     The compacted copy is written under ``work``; vacuum deletes retired files past the retention
     only inside ``work``. The result is written as one sub-table per bucket (``id=<n>`` partitions)
-    and returned as read back from there.
+    and returned as read back from there, with the table's columns followed by ``id``.
     """
     use_utc(spark)
     compacted = f"{work}/compacted"
     retired = compact_table(spark, table_path, compacted)
     vacuum_files(retired, as_of or F.current_timestamp(), 168, dry_run=False, owned_root=work)
     rows = spark.read.parquet(compacted)
-    found = filter_keywords(hash_bucket(rows, ["name"], BUCKETS if buckets is None else buckets), "address", list(keywords))
+    found = filter_keywords(hash_bucket(rows, list(keys), buckets), column, list(keywords))
     out = split_by_bucket(found, "id", f"{work}/by_bucket")
-    return out.select("load_id", "name", "address", "email", F.col("id").cast("bigint").alias("id"))
+    return out.select(*rows.columns, F.col("id").cast("bigint").alias("id"))
 
 
 def load_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
