@@ -53,8 +53,10 @@ def series_ticks(samples: DataFrame, step_seconds: int = 5, lookback_seconds: in
     ts = F.unix_micros(F.col("ts"))
     nxt = F.unix_micros(F.lead("ts").over(w))
     end = F.least(F.coalesce(nxt, ts + lookback_seconds * MICROS), ts + lookback_seconds * MICROS)
-    first = F.ceil(ts / F.lit(step)).cast("bigint") * step
-    last = F.floor((end - 1) / F.lit(step)).cast("bigint") * step
+    # Integer arithmetic on microseconds: the first tick at or after ts, the last tick before end.
+    step_col = F.lit(step).cast("bigint")
+    first = ts + F.pmod(-ts, step_col)
+    last = (end - 1) - F.pmod(end - 1, step_col)
     spans = samples.select("series", "value", *carry, first.alias("__first"), last.alias("__last"))
     ticks = spans.filter(F.col("__first") <= F.col("__last")).select(
         "series", "value", *carry,
