@@ -76,6 +76,7 @@ def _plan(df) -> str:
 
 def test_row_wise_operators_do_not_shuffle_or_call_python(spark, tmp_path):
     path = str(tmp_path / "rows")
+    # Made-up row holding one value of every kind the operators touch.
     spark.createDataFrame(
         [("Jan de Vries", "Kade 2, UTRECHT", b'{"username": "a"}', ("x", "y"), [1, 2], dt.datetime(2026, 3, 1), "Failed")],
         "name string, address string, value binary, s struct<a:string,b:string>, arr array<int>, created timestamp, "

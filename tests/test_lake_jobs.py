@@ -24,6 +24,7 @@ T0 = dt.datetime(2026, 3, 16, 0, 0, 0)
 
 def test_append_table_checks_schema_and_keeps_duplicates(spark, tmp_path):
     path = str(tmp_path / "people")
+    # Made-up person rows for the test.
     batch = spark.createDataFrame([(1, "Jan de Vries"), (1, "Jan de Vries")], "load_id long, name string")
     append_table(batch, path, partition_by="load_id")
     append_table(batch.withColumn("load_id", F.lit(2).cast("long")), path, partition_by="load_id")
@@ -54,7 +55,7 @@ def test_compaction_keeps_rows_and_vacuum_spares_live_files(spark, tmp_path):
 
 def test_csv_to_table_normalises_names_and_refuses_collisions(spark, tmp_path):
     src = tmp_path / "in.csv"
-    src.write_text("Match ID,Home Team\n0065280,Zoë \n,x\n")
+    src.write_text("Match ID,Home Team\n0065280,Zoë \n,x\n")  # made-up CSV for the test
     out = csv_to_table(spark, str(src), str(tmp_path / "out"))
     assert out.columns == ["match_id", "home_team"]
     assert sorted(out.collect(), key=str) == sorted([("0065280", "Zoë "), (None, "x")], key=str)

@@ -30,7 +30,7 @@ def test_normalize_columns_is_idempotent_and_rejects_collisions(spark):
 
 def test_hash_bucket_matches_md5_rule_and_ignores_partitioning(spark):
     import hashlib
-    names = ["Zoë Bos", "Sam Vos", None, "Kim Mol", "Jan de Vries"] * 3
+    names = ["Zoë Bos", "Sam Vos", None, "Kim Mol", "Jan de Vries"] * 3  # made-up names
     df = spark.createDataFrame([(n,) for n in names], "name string")
     expected = [int(hashlib.md5((n or "").encode()).hexdigest()[:15], 16) % 2 for n in names]
     for parts in (1, 4):

@@ -33,7 +33,7 @@ def contacts_df(spark, rows):
 
 
 def test_avro_golden_bytes(spark):
-    df = contacts_df(spark, [("ab", "Zoë", "Li", "a@b.nl", "2024-01-01 00:00:00")])
+    df = contacts_df(spark, [("ab", "Zoë", "Li", "a@b.nl", "2024-01-01 00:00:00")])  # made-up contact
     value = df.select(encode_avro_record(list(CONTACT_FIELDS)).alias("v")).first().v
     assert len(value) == 38
     assert bytes(value[:8]) == bytes.fromhex("046162085a6fc3ab")
