@@ -8,7 +8,8 @@ Subpackages:
   evaluation, alert runs, heavy hitters, nested projections).
 * ``maintenance`` - lake table history, compaction, vacuum and storage reports.
 * ``streaming`` - checkpointed Structured Streaming jobs over topics and metric feeds.
-* ``plans`` - the end-to-end jobs, each a function of ``(spark, tables_dir)``.
+* ``plans`` - the end-to-end jobs, each a function of ``(spark, tables_dir)``; ``python -m tidelake``
+  runs any of them.
 """
 
 __version__ = "0.1.0"
