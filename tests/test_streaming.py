@@ -157,3 +157,12 @@ def test_compact_log_folds_batches_into_a_snapshot(spark, tmp_path):
     write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)  # replayed batch replaces itself
     snapshot = compact_log(spark, log, lambda df: resolve_sums(df, ["topic"], ["n"]), str(tmp_path / "snap"))
     assert sorted(tuple(r) for r in snapshot.collect()) == [("a", 4), ("b", 2)]
+
+
+def test_stream_jobs_on_an_empty_topic(spark, tmp_path):
+    from tidelake.plans import streams
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([], ENVELOPE).write.parquet(str(folder / "topic_messages.parquet"))
+    for job in (streams.topic_message_rate, streams.contacts_dedup_stream, streams.contact_current_state):
+        assert job(spark, str(folder)).count() == 0

@@ -61,6 +61,7 @@ def consume_topic_group(spark: SparkSession, tables_dir: str, group: str = CONSU
 # --- running message rate ------------------------------------------------------------------------
 
 RATE_KEYS = ["topic", "partition", "window_start"]
+RATE_SCHEMA = "topic string, partition int, window_start timestamp, messages bigint, bytes bigint"
 
 
 def rate_partials(batch: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def topic_message_rate(spark: SparkSession, tables_dir: str, out: str | None = N
     work = new_work_dir(spark, "topic_message_rate", out)
     stream = read_topic_stream(spark, topic_source(tables_dir))
     run_available(start_changelog(stream, rate_partials, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
-    return resolve_sums(read_log(spark, f"{work}/log"), RATE_KEYS, ["messages", "bytes"])
+    return resolve_sums(read_log(spark, f"{work}/log", RATE_SCHEMA), RATE_KEYS, ["messages", "bytes"])
 
 
 # --- deduplicated contact stream -----------------------------------------------------------------
@@ -86,6 +87,8 @@ def arrival_order() -> F.Column:
     """Broker time, then partition, then offset: the order in which messages count as first."""
     return F.struct("timestamp", "partition", "offset")
 DEDUP_COLUMNS = ["partition", "offset", *CONTACT_FIELDS, "timestamp"]
+DEDUP_SCHEMA = ("partition int, offset bigint, username string, first_name string, last_name string, email string, "
+                "date_created timestamp, timestamp timestamp")
 
 
 def dedup_batch(batch: DataFrame) -> DataFrame:
@@ -103,13 +106,15 @@ def contacts_dedup_stream(spark: SparkSession, tables_dir: str, out: str | None
     work = new_work_dir(spark, "contacts_dedup_stream", out)
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
     run_available(start_changelog(stream, dedup_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
-    log = read_log(spark, f"{work}/log").select(*DEDUP_COLUMNS)
+    log = read_log(spark, f"{work}/log", DEDUP_SCHEMA).select(*DEDUP_COLUMNS)
     return first_per_key(log, DEDUP_KEYS, arrival_order())
 
 
 # --- newest record per contact -------------------------------------------------------------------
 
 STATE_COLUMNS = ["username", "first_name", "last_name", "email", "date_created", "source_partition", "source_offset"]
+STATE_LOG_SCHEMA = ("username string, first_name string, last_name string, email string, date_created timestamp, "
+                    "timestamp timestamp, source_partition int, source_offset bigint")
 def record_order() -> F.Column:
     """Creation time, then broker time, partition and offset: the order in which records are newer."""
     return F.struct("date_created", "timestamp", "source_partition", "source_offset")
@@ -132,7 +137,7 @@ def contact_current_state(spark: SparkSession, tables_dir: str, out: str | None
     work = new_work_dir(spark, "contact_current_state", out)
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
     run_available(start_changelog(stream, upsert_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
-    log = read_log(spark, f"{work}/log").drop("batch_id")
+    log = read_log(spark, f"{work}/log", STATE_LOG_SCHEMA).drop("batch_id")
     return latest_per_key(log, ["username"], record_order()).select(*STATE_COLUMNS)
 
 

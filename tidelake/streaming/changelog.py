@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelake.sinks.files import path_exists
+
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     """Replace the log partition of one micro-batch."""
@@ -33,10 +35,16 @@ def start_changelog(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame],
 
 
 def read_log(spark: SparkSession, log: str, schema: str | None = None) -> DataFrame:
-    """All rows of a change log (with their ``batch_id``)."""
+    """All rows of a change log (with their ``batch_id``).
+
+    With a ``schema`` (DDL of the logged columns), a log that no batch has written yet reads as an
+    empty table instead of failing.
+    """
+    if schema and not path_exists(spark, log):
+        return spark.createDataFrame([], f"{schema}, batch_id int")
     reader = spark.read
     if schema:
-        reader = reader.schema(schema)
+        reader = reader.schema(f"{schema}, batch_id int")
     return reader.parquet(log)
 
 
