@@ -164,5 +164,6 @@ def test_stream_jobs_on_an_empty_topic(spark, tmp_path):
 
     folder = tmp_path / "tables"
     spark.createDataFrame([], ENVELOPE).write.parquet(str(folder / "topic_messages.parquet"))
-    for job in (streams.topic_message_rate, streams.contacts_dedup_stream, streams.contact_current_state):
+    for job in (streams.topic_message_rate, streams.contacts_dedup_stream, streams.contact_current_state,
+                streams.topic_to_table, streams.topic_to_table_avro, streams.consume_topic_group):
         assert job(spark, str(folder)).count() == 0

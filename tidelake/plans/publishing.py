@@ -12,7 +12,7 @@ from tidelake.sinks.search import read_bulk_files, to_index_actions, write_bulk_
 from tidelake.sinks.topics import publish_topic
 from tidelake.sources.files import table
 from tidelake.sources.topics import TopicSource
-from tidelake.streaming.topics import run_available, topic_to_table
+from tidelake.streaming.topics import CONTACT_ROWS, read_sink, run_available, topic_to_table
 
 USERS_INDEX = "users"
 USER_FIELDS = ("name", "street", "city", "zip")
@@ -68,7 +68,7 @@ def publish_and_ingest_contacts(spark: SparkSession, tables_dir: str, out: str |
     query = topic_to_table(spark, target, CONTACT_TOPIC, f"{work}/landed", f"{work}/checkpoint", codec="avro",
                            trigger={"availableNow": True})
     run_available(query)
-    return spark.read.parquet(f"{work}/landed").select(*CONTACT_FIELDS)
+    return read_sink(spark, f"{work}/landed", CONTACT_ROWS).select(*CONTACT_FIELDS)
 
 
 # Reference SQL (DuckDB).

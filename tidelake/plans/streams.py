@@ -19,7 +19,8 @@ from tidelake.streaming.alerts import AlertStream, flush_alerts, start_alert_str
 from tidelake.streaming.changelog import (
     first_per_key, latest_per_key, read_log, resolve_sums, start_changelog, window_counts,
 )
-from tidelake.streaming.topics import consume_topic, run_available, topic_to_table as stream_topic_to_table
+from tidelake.streaming.topics import CONTACT_ROWS, RAW_MESSAGES, consume_topic, read_sink, run_available
+from tidelake.streaming.topics import topic_to_table as stream_topic_to_table
 
 ONCE = {"availableNow": True}
 CONSUMER_GROUP = "contacts-readers"
@@ -31,7 +32,7 @@ def _topic_to_table(spark: SparkSession, tables_dir: str, codec: str, out: str |
     query = stream_topic_to_table(spark, topic_source(tables_dir), CONTACT_TOPIC, f"{work}/table",
                                   f"{work}/checkpoint", codec=codec, trigger=ONCE)
     run_available(query)
-    return spark.read.parquet(f"{work}/table")
+    return read_sink(spark, f"{work}/table", CONTACT_ROWS)
 
 
 def topic_to_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def consume_topic_group(spark: SparkSession, tables_dir: str, group: str = CONSU
     query = consume_topic(spark, topic_source(tables_dir), CONTACT_TOPIC, group, f"{work}/sink", f"{work}/groups",
                           trigger=ONCE)
     run_available(query)
-    return spark.read.parquet(f"{work}/sink")
+    return read_sink(spark, f"{work}/sink", RAW_MESSAGES)
 
 
 # --- running message rate ------------------------------------------------------------------------

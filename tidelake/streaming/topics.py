@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.payloads import CONTACT_FIELDS, decode_avro_contacts, parse_contact_json
+from tidelake.sinks.files import path_exists
 from tidelake.sources.topics import TopicSource, read_topic_stream
 
 
@@ -39,6 +40,19 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+# Schemas of the rows the topic streams write.
+CONTACT_ROWS = ("username string, first_name string, last_name string, email string, date_created timestamp, "
+                "timestamp timestamp")
+RAW_MESSAGES = "partition int, offset bigint, timestamp timestamp, value binary"
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows a file-sink stream has committed; an empty table when no batch has run yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def decode_contacts(messages: DataFrame, codec: str, keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Contact fields from envelopes: ``codec`` is 'json' or 'avro' (bare record of five strings)."""
     if codec == "json":
