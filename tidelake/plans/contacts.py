@@ -135,7 +135,7 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str, out: str |
     # One pass routes every message; each route is its own table folder.
     out = new_work_dir(spark, "corrupt_payload_quarantine", out)
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    quarantine = spark.read.parquet(out).filter(F.col("route") == "quarantine")
+    quarantine = spark.read.schema(routed.schema).parquet(out).filter(F.col("route") == "quarantine")
     return quarantine.select("partition", "offset", "timestamp", "reason", "value")
 
 
@@ -227,8 +227,9 @@ def contacts_validation(spark: SparkSession, tables_dir: str, out: str | None =
     out = new_work_dir(spark, "contacts_validation", out)
     # One pass routes every record: route=clean is the clean table, route=quarantine the quarantine.
     route = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(out)
-    return spark.read.parquet(out).select(*CONTACT_FIELDS, "reason")
+    routed = checked.withColumn("route", route)
+    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    return spark.read.schema(routed.schema).parquet(out).select(*CONTACT_FIELDS, "reason")
 
 
 # ---------------------------------------------------------------------------------------------

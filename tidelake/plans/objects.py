@@ -155,8 +155,9 @@ def json_objects_to_contacts(spark: SparkSession, tables_dir: str, bucket: str =
     # One pass routes every document: route=contacts is the contacts table, route=quarantine holds
     # the keys and reasons of documents that are not JSON objects.
     out = new_work_dir(spark, "json_objects_to_contacts", out)
-    rows.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(out)
-    contacts = spark.read.parquet(out).filter(F.col("route") == "contacts")
+    routed = rows.withColumn("route", route)
+    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    contacts = spark.read.schema(routed.schema).parquet(out).filter(F.col("route") == "contacts")
     return contacts.select("object_key", "username", "first_name", "last_name", "email", "active", "score", "tags")
 
 

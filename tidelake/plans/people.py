@@ -49,6 +49,11 @@ def append_loads(batches: DataFrame, target: str, load_column: str = "load_id",
     for load_id in load_ids:
         batch = staged.filter(F.col(load_column) == load_id)
         schema = append_table(batch, target, partition_by=load_column, table_schema=schema)
+    if schema is None:  # no loads: nothing was appended and the table does not exist yet
+        spark = batches.sparkSession
+        empty = spark.createDataFrame([], f"{load_column} {batches.schema[load_column].dataType.simpleString()}, "
+                                          "rows_loaded bigint, rows_total bigint")
+        return empty
     # Partition folders give back the load id as text-inferred INT; restore the batch's type.
     load_type = batches.schema[load_column].dataType
     appended_table = batches.sparkSession.read.parquet(target)
