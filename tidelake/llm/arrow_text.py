@@ -23,8 +23,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _MIX = np.random.default_rng(20240229)
-_BYTE_KEYS = _MIX.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+BYTE_KEYS = _MIX.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -48,8 +48,8 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, counted: np.ndarray) -> np.
         return np.empty(0, np.uint64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP))
-    terms = _BYTE_KEYS[data[starts[0] :]] * powers[place]
+    powers = np.multiply.accumulate(np.full(int(lengths.max()), STEP))
+    terms = BYTE_KEYS[data[starts[0] :]] * powers[place]
     terms[~counted[starts[0] :]] = 0
     return mixed(np.add.reduceat(terms, starts - starts[0]))
 
@@ -70,7 +70,7 @@ def windows_of(words: np.ndarray, size: int) -> np.ndarray:
     count = max(0, len(words) - size + 1)
     total = np.zeros(count, np.uint64)
     for k in range(size):
-        total = total * _STEP + words[k : k + count]
+        total = total * STEP + words[k : k + count]
     return mixed(total)
 
 
