@@ -121,7 +121,8 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, start = part.column("id").to_numpy()[text], strings - offsets[text]
             settled = earlier_exists(name, ids, start)
             name = np.where(settled, mixed(strings.astype(np.uint64)), name)
-            columns = [ids, start.astype(np.int32), name.view(np.int64), anchor, settled]
+            # A few bits of the anchor's name beside the string's own keep chance collisions out of any corpus.
+            columns = [ids, start.astype(np.int32), name.view(np.int64), anchor.astype(np.int16), settled]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "start", "name", "anchor", "settled"])
 
 
@@ -163,17 +164,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         runs.withColumn("shared", F.min("whole").over(same_anchor) < F.max("whole").over(same_anchor))
         .withColumn("repeats", F.col("settled") | (F.min(place).over(same_run) < place))
         .where("repeats OR shared")
-        .select("id", "start", "windows", "anchor", "repeats")
+        .select("id", "start", "windows", F.when(~F.col("repeats"), F.col("anchor")).otherwise(0).alias("anchor"), "repeats")
     )
     compared = stored(compared, "repeated-runs")
     as_list = F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")
     open_runs = compared.where("NOT repeats").groupBy("id").agg(as_list)
-    strings = docs.join(open_runs, "id").mapInArrow(_strings, "id long, start int, name long, anchor long, settled boolean")
+    strings = docs.join(open_runs, "id").mapInArrow(_strings, "id long, start int, name long, anchor short, settled boolean")
     same_string = Window.partitionBy("name", "anchor")
     single = strings.withColumn("first", F.min(place).over(same_string)).where(F.col("settled") | (F.col("first") < place))
-    covered = compared.where("repeats").select("id", "start", "windows", "anchor").unionByName(
-        single.select("id", "start", F.lit(1).alias("windows"), "anchor")
-    )
+    single = stored(single.select("id", "start", F.lit(1).alias("windows"), F.lit(0).cast("long").alias("anchor")), "repeated-strings")
+    covered = compared.where("repeats").select("id", "start", "windows", "anchor").unionByName(single)
     return docs.join(covered.groupBy("id").agg(as_list), "id", "left").mapInArrow(
         _without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )

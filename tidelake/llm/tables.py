@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from tidelake.session import new_work_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
-    Later steps then start from files that outlive any executor, and read only the columns they need.
+    Later steps then start from files that outlive any executor, and read only the columns they need. The
+    shuffle files behind the table have served their purpose and are deleted with the end of the write.
     """
     spark = frame.sparkSession
     path = new_work_dir(spark, name)
-    frame.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
