@@ -16,7 +16,7 @@ KEY_SEPARATOR = "\x1f"
 
 def key_text(*cols: str | Column) -> Column:
     """The text that is hashed: key columns with null read as '', joined by the unit separator."""
-    parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")).cast("string") for c in cols]
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
     return parts[0] if len(parts) == 1 else F.concat_ws(KEY_SEPARATOR, *parts)
 
 

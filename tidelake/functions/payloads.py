@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 CONTACT_FIELDS = ("username", "first_name", "last_name", "email", "date_created")
 
 # Zone-less UTC text, optional fraction of one to six digits.
-PLAIN_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+PLAIN_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # ISO 8601 date-time with a zone offset ('Z', '+01:00', '+0100' or '+01').
 ISO_OFFSET_TIMESTAMP = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 # Smallest and largest epoch second Spark timestamps can hold (years 1 and 9999).
 _MIN_EPOCH_SECONDS = -62135596800
@@ -59,10 +59,14 @@ def epoch_seconds_timestamp(seconds: Column) -> Column:
 def json_document(value: str | Column) -> Column:
     """Parse a binary or text payload as one JSON document (a VARIANT).
 
-    Null for a null or empty payload, invalid UTF-8, malformed JSON or duplicate keys.
+    Null for a null or empty payload, invalid UTF-8, malformed JSON or duplicate keys. The parser stops
+    after one document, so the payload is parsed as the first of two array elements: text after the
+    document then makes the array malformed or longer.
     """
     text = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    pair = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]"))))
+    alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(value: str | Column, doc: Column) -> Column:
@@ -70,11 +74,6 @@ def is_json_object(value: str | Column, doc: Column) -> Column:
     return doc.isNotNull() & _col(value).cast("string").rlike(r"^[ \t\r\n]*\{")
 
 
-def _field_is_number(field: Column) -> Column:
-    kind = F.schema_of_variant(field)
-    return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
-
-
 def _typed_date(field: Column, text: Column, number: Column) -> Column:
     kind = F.schema_of_variant(field)
     is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
@@ -84,17 +83,12 @@ def _typed_date(field: Column, text: Column, number: Column) -> Column:
     )
 
 
-def contact_date(doc: Column) -> Column:
-    """date_created of a parsed contact document (VARIANT) as a UTC timestamp.
+def date_from_variant(field: Column) -> Column:
+    """A date_created value (VARIANT) as a UTC timestamp.
 
     Accepts zone-less 'YYYY-MM-DD HH:MM:SS[.ffffff]', ISO 8601 with an offset, and a JSON number of
     epoch seconds. Any other value gives null.
     """
-    return date_from_variant(F.try_variant_get(doc, "$.date_created", "variant"))
-
-
-def date_from_variant(field: Column) -> Column:
-    """A date_created value (VARIANT) as a UTC timestamp, by the rules of :func:`contact_date`."""
     return _typed_date(field, F.try_variant_get(field, "$", "string"),
                        F.try_variant_get(field, "$", "decimal(38,6)"))
 
@@ -107,7 +101,7 @@ def contact_date_is_bad(doc: Column) -> Column:
 
 
 # The contact schema as parsed: four text fields and the raw date_created value.
-CONTACT_JSON_SCHEMA = "username string, first_name string, last_name string, email string, date_created variant"
+_CONTACT_JSON_FIELDS = "username: string, first_name: string, last_name: string, email: string, date_created: variant"
 # Strict JSON: no single-quoted strings and no NaN or Infinity literals.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -116,10 +110,12 @@ def contact_struct(value: str | Column) -> Column:
     """Parse a JSON contact payload with ``from_json`` into the contact struct.
 
     Text fields keep their text (a JSON number becomes its decimal text); keys are case-sensitive
-    and extra keys are ignored; a non-object, malformed or non-UTF-8 payload gives null fields.
+    and extra keys are ignored; a non-object, malformed or non-UTF-8 payload gives null fields. As in
+    :func:`json_document`, a second array element shows whether text follows the document.
     """
     text = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, CONTACT_JSON_SCHEMA, STRICT_JSON))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit("\n,{}]")), f"array<struct<{_CONTACT_JSON_FIELDS}>>", STRICT_JSON)
+    return F.when(F.is_valid_utf8(text) & (F.size(pair) == 2), F.get(pair, F.lit(0)))
 
 
 def contact_fields(parsed: Column) -> list[Column]:
@@ -128,12 +124,6 @@ def contact_fields(parsed: Column) -> list[Column]:
     return cols + [date_from_variant(parsed.getField("date_created")).alias("date_created")]
 
 
-def contact_columns(doc: Column) -> list[Column]:
-    """The five contact fields from a document already parsed to a VARIANT."""
-    cols = [F.try_variant_get(doc, f"$.{name}", "string").alias(name) for name in CONTACT_FIELDS[:4]]
-    return cols + [contact_date(doc).alias("date_created")]
-
-
 def parse_contact_json(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Parse each payload as a JSON contact; every input row gives one output row.
 

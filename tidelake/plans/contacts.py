@@ -18,7 +18,7 @@ from tidelake.functions.payloads import (
 from tidelake.operators.sketches import approx_distinct, heavy_hitters
 from tidelake.session import new_work_dir, use_utc
 from tidelake.sinks.files import overwrite_table
-from tidelake.sources.files import spread, table
+from tidelake.sources.files import table
 from tidelake.sources.topics import TopicSource, read_topic
 
 CONTACT_TOPIC = "contacts.v1"
@@ -33,9 +33,8 @@ def topic_source(tables_dir: str) -> TopicSource:
 def parsed_contacts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Contact messages with the five parsed fields followed by ``keep`` envelope columns.
 
-    Parsing is the costly step, so input read by fewer tasks than there are cores is spread first.
     """
-    return spread(messages).withColumn("__c", contact_struct("value")).select(*contact_fields(F.col("__c")), *keep)
+    return messages.withColumn("__c", contact_struct("value")).select(*contact_fields(F.col("__c")), *keep)
 
 
 def _contact_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str, out: str |
     and returns the quarantine table as written.
     """
     use_utc(spark)
-    msgs = spread(read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC])).withColumn("__doc", json_document("value"))
+    msgs = read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC]).withColumn("__doc", json_document("value"))
     doc = F.col("__doc")
     reason = quarantine_reason("value", doc)
     routed = msgs.select(
@@ -133,7 +132,7 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str, out: str |
         F.when(reason.isNull(), F.lit("contacts")).otherwise(F.lit("quarantine")).alias("route"),
     )
     # One pass routes every message; each route is its own table folder.
-    out = new_work_dir(spark, "corrupt_payload_quarantine", out)
+    out = f"{new_work_dir(spark, 'corrupt_payload_quarantine', out)}/routed_messages"
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
     quarantine = spark.read.schema(routed.schema).parquet(out).filter(F.col("route") == "quarantine")
     return quarantine.select("partition", "offset", "timestamp", "reason", "value")
@@ -178,14 +177,14 @@ def topic_backfill_to_table(spark: SparkSession, tables_dir: str, target: str |
 
 def audit_time(text: F.Column) -> F.Column:
     """ISO 8601 text in UTC: with 'Z' or an offset, or zone-less (read as UTC)."""
-    zone_less = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+    zone_less = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z")
     return F.coalesce(iso_offset_timestamp(text), F.when(zone_less, text.try_cast("timestamp")))
 
 
 def audit_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit events per actor, action and UTC day; unreadable events are left out."""
     use_utc(spark)
-    msgs = spread(read_topic(spark, topic_source(tables_dir), [AUDIT_TOPIC]))
+    msgs = read_topic(spark, topic_source(tables_dir), [AUDIT_TOPIC])
     doc = F.col("__doc")
     events = msgs.withColumn("__doc", json_document("value")).select(
         F.try_variant_get(doc, "$.actor", "string").alias("actor"),
@@ -224,7 +223,7 @@ def contacts_validation(spark: SparkSession, tables_dir: str, out: str | None =
     """Route contact records to a clean table or to quarantine with the reason; returns all rows."""
     use_utc(spark)
     checked = validate_contacts(table(spark, tables_dir, "contacts"))
-    out = new_work_dir(spark, "contacts_validation", out)
+    out = f"{new_work_dir(spark, 'contacts_validation', out)}/routed_contacts"
     # One pass routes every record: route=clean is the clean table, route=quarantine the quarantine.
     route = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     routed = checked.withColumn("route", route)

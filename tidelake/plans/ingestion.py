@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.functions.names import normalize_columns
 from tidelake.session import new_work_dir, use_utc
-from tidelake.sinks.files import create_parquet, overwrite_parquet, overwrite_table, same_location
+from tidelake.sinks.files import create_parquet, overwrite_parquet, overlaps, overwrite_table
 from tidelake.sinks.jdbc import write_jdbc
 from tidelake.sources.files import read_csv, read_table
 from tidelake.sources.jdbc import Split, TableRef
@@ -62,13 +62,14 @@ def extract_transform_load(spark: SparkSession, source: TableRef, raw_root: str,
     * transform: the raw data with normalised names overwrites the curated table;
     * load: the curated table overwrites the target table.
 
-    A target that is also an input (the source, the raw zone or the curated table) is refused, since
-    overwriting a table while reading it leaves it empty.
+    A target that is, holds or lies inside an input (the source, the raw zone or the curated table) is
+    refused, since overwriting it would delete that input; so is a curated table that overlaps the source.
     """
     use_utc(spark)
-    inputs = {same_location(source.location), same_location(raw_root), same_location(curated)}
-    if same_location(target.location) in inputs:
-        raise ValueError(f"refusing to load into {target.location}: it is an input of the flow")
+    if any(overlaps(target.location, used) for used in (source.location, raw_root, curated)):
+        raise ValueError(f"refusing to load into {target.location}: it overlaps an input of the flow")
+    if overlaps(curated, source.location) or overlaps(curated, raw_root):
+        raise ValueError(f"refusing to overwrite {curated}: it overlaps an input of the flow")
     raw = f"{raw_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     create_parquet(source.read(spark, split), raw)
     overwrite_table(normalize_columns(spark.read.parquet(raw)), curated, curated_format)

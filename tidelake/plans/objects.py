@@ -154,7 +154,7 @@ def json_objects_to_contacts(spark: SparkSession, tables_dir: str, bucket: str =
     route = F.when(F.col("reason").isNull(), F.lit("contacts")).otherwise(F.lit("quarantine"))
     # One pass routes every document: route=contacts is the contacts table, route=quarantine holds
     # the keys and reasons of documents that are not JSON objects.
-    out = new_work_dir(spark, "json_objects_to_contacts", out)
+    out = f"{new_work_dir(spark, 'json_objects_to_contacts', out)}/routed_documents"
     routed = rows.withColumn("route", route)
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
     contacts = spark.read.schema(routed.schema).parquet(out).filter(F.col("route") == "contacts")

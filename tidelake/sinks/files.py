@@ -16,11 +16,21 @@ from pyspark.sql import functions as F
 
 def same_location(path: str) -> str:
     """A path spelled one way for comparisons: 'file:///a/b', 'file:/a/b' and '/a/b' all give '/a/b'."""
+    if path.startswith("jdbc:"):
+        return path  # the address and the table both count
     parsed = urlparse(path)
     location = parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(path)
     return location.rstrip("/")
 
 
+def overlaps(a: str, b: str) -> bool:
+    """Whether two locations are the same or one lies inside the other."""
+    first, second = (same_location(p) for p in (a, b))
+    if "jdbc:" in (first[:5], second[:5]):
+        return first == second
+    return f"{first}/".startswith(f"{second}/") or f"{second}/".startswith(f"{first}/")
+
+
 def location_column(path: str | F.Column) -> F.Column:
     """Column form of :func:`same_location` for absolute paths and URIs (the scheme is dropped)."""
     p = F.col(path) if isinstance(path, str) else path

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.session import checkpoint_root
-
 
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Header CSV with no type inference: every column is a string and empty fields are null.
@@ -18,27 +16,6 @@ def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return reader.csv(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame over the cluster's cores when its scan yields fewer partitions.
-
-    A file with one row group is read by one task; CPU-heavy steps after it (payload parsing) would
-    then run on one core. Such an input is small by construction (fewer partitions than cores), so
-    it is spread and checkpointed to the shared checkpoint folder: the checkpoint keeps later
-    filters on parsed fields from being pushed back into the single-task scan. Inputs with enough
-    partitions pass through untouched, so nothing is added at scale.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
-        return df
-    if partitions >= target:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(target).checkpoint(eager=True)
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet dataset (the raw zone); filters and projections reach the scan."""
     return spark.read.parquet(path)

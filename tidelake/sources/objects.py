@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.functions.payloads import json_document
+
 STORE_COLUMNS = ("bucket", "object_key", "size", "modified_at", "content")
 
 
@@ -64,7 +66,7 @@ def read_json_objects(store: DataFrame, bucket: str, suffix: str = ".json", sche
     declared ``schema`` (StructType or DDL) the document is also read into a ``parsed`` struct.
     """
     text = F.col("content").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    doc = json_document("content")
     out = (
         store.filter((F.col("bucket") == bucket) & F.col("object_key").endswith(suffix))
         .select("bucket", "object_key", doc.alias("doc"), text.alias("__text"))
