@@ -193,9 +193,10 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     )
     firsts = indexed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
     firsts = stored(firsts, "ngram-sets")
-    keyed = indexed.where("n_shingles > 0").join(firsts.select(F.col("first").alias("id")), "id", "left_semi").select(F.explode("keys").alias("key"), "id")
+    keyed = indexed.where("n_shingles > 0").join(firsts.select(F.col("first").alias("id")).hint("merge"), "id", "left_semi").select(F.explode("keys").alias("key"), "id")
     keyed = stored(keyed, "ngram-keys")
     leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("key", "leader")
+    leaders = stored(leaders, "ngram-leaders").hint("merge")  # it grows with the corpus: never broadcast
     pairs = stored(keyed.join(leaders, "key").where("id <> leader").select("id", "leader").distinct(), "ngram-pairs")
     involved = pairs.select("id").union(pairs.select("leader")).distinct()
     sets = stored(docs.join(involved, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, items array<long>"), "ngram-involved").dropDuplicates(["id"])
