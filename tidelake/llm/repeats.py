@@ -120,10 +120,12 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(text, windows)
             ids, start = part.column("id").to_numpy()[text], strings - offsets[text]
             settled = earlier_exists(name, ids, start)
-            name = np.where(settled, mixed(strings.astype(np.uint64)), name)
+            # Nothing is left to compare for settled strings: they travel by document, marked by a negative start.
+            name = np.where(settled, mixed(ids.astype(np.uint64)), name)
+            start = np.where(settled, -1 - start, start)
             # A few bits of the anchor's name beside the string's own keep chance collisions out of any corpus.
-            columns = [ids, start.astype(np.int32), name.view(np.int64), anchor.astype(np.int16), settled]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "start", "name", "anchor", "settled"])
+            columns = [ids, start.astype(np.int32), name.view(np.int64), np.where(settled, 0, anchor).astype(np.int16)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "start", "name", "anchor"])
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +171,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     compared = stored(compared, "repeated-runs")
     as_list = F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")
     open_runs = compared.where("NOT repeats").groupBy("id").agg(as_list)
-    strings = docs.join(open_runs, "id").mapInArrow(_strings, "id long, start int, name long, anchor short, settled boolean")
+    strings = docs.join(open_runs, "id").mapInArrow(_strings, "id long, start int, name long, anchor short")
     same_string = Window.partitionBy("name", "anchor")
-    single = strings.withColumn("first", F.min(place).over(same_string)).where(F.col("settled") | (F.col("first") < place))
-    single = stored(single.select("id", "start", F.lit(1).alias("windows"), F.lit(0).cast("long").alias("anchor")), "repeated-strings")
+    single = strings.withColumn("first", F.min(place).over(same_string)).where((F.col("start") < 0) | (F.col("first") < place))
+    start = F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start")).alias("start")
+    single = stored(single.select("id", start, F.lit(1).alias("windows"), F.lit(0).cast("long").alias("anchor")), "repeated-strings")
     covered = compared.where("repeats").select("id", "start", "windows", "anchor").unionByName(single)
     return docs.join(covered.groupBy("id").agg(as_list), "id", "left").mapInArrow(
         _without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
