@@ -104,7 +104,7 @@ def test_alert_stream_equals_batch_whatever_the_cuts(spark, tmp_path):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(folder, mode="append")
     query = start_alert_stream(read_table_stream(spark, folder, 1), alert, checkpoint, trigger=ONCE)
     run_available(query)
-    flush_alerts(spark, alert, query.lastProgress["batchId"])
+    flush_alerts(spark, alert)
     got = sorted((r.tick, r.total, r.state, r.active_since) for r in alert.alerts(spark).collect())
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
@@ -121,7 +121,7 @@ def test_alert_batch_replay_is_idempotent(spark, tmp_path):
     for batch_id, batch in ((0, first), (1, second), (1, second)):  # batch 1 replayed after a failure
         lo, hi = alert.stage(batch, batch_id)
         alert.advance(spark, batch_id, lo, hi)
-    flush_alerts(spark, alert, 1)
+    flush_alerts(spark, alert)
     got = alert.alerts(spark)
     assert got.count() == got.select("tick").distinct().count()
     expected = M.sustained_alert(M.metric_total(spark.createDataFrame(rows, schema)), 1.0, 60, 5)

@@ -47,11 +47,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
+    fn = available[args.job]
+    folder = next((p for p in ("out", "target") if p in inspect.signature(fn).parameters), None)
+    if args.out and not folder:
+        parser.error(f"{args.job} writes no tables of its own; use --result")
     from tidelake.session import build_session
 
     spark = build_session(f"tidelake-{args.job}", master=args.master)
-    fn = available[args.job]
-    kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    kwargs = {folder: args.out} if args.out else {}
     result = fn(spark, args.tables_dir, **kwargs)
     if args.result:
         result.write.mode("errorifexists").parquet(args.result)

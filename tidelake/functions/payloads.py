@@ -194,7 +194,7 @@ def _avro_strings_expr(bin_col: str, hex_col: str, size_col: str, n: int) -> str
         f"s -> named_struct('pos', a.pos + s.w, 'len', shiftright(s.v, 1), 'vals', a.vals, "
         f"'ok', coalesce(s.done, false) and (s.v & 1) = 0))"
     )
-    text = f"cast(substring({bin_col}, cast(a.pos as int), cast(a.len as int)) as string)"
+    text = f"cast(substring({bin_col}, cast(a.pos as int), cast(least(a.len, {size_col}) as int)) as string)"
     read_text = (
         f"named_struct('pos', a.pos + a.len, 'len', -1L, 'vals', concat(a.vals, array({text})), "
         f"'ok', a.pos + a.len <= {size_col} + 1 and is_valid_utf8({text}))"

@@ -23,9 +23,12 @@ HLL_LG_K = 16
 
 
 def approx_distinct(col: str | Column, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-null values (an aggregate expression)."""
+    """Estimated number of distinct non-null values (an aggregate expression).
+
+    Sketches leave out empty strings, so every value is counted with a character before it.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_k))
 
 
 def _misra_gries(key: str, k: int):

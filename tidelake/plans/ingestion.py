@@ -43,7 +43,7 @@ def rental_customers_to_raw(spark: SparkSession, tables_dir: str, out: str | Non
     """:func:`jdbc_to_raw` of the rental customer table of a tables folder, split on customer_id."""
     source = TableRef.lake(f"{tables_dir.rstrip('/')}/rental_customers.parquet")
     return jdbc_to_raw(spark, source, f"{new_work_dir(spark, 'jdbc_to_raw', out)}/customers",
-                       split=Split("customer_id", 1, 1000, 4))
+                       split=Split("customer_id", 4))
 
 
 def _write_ref(df: DataFrame, target: TableRef) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tidelake.sources.files import table
 from tidelake.sources.topics import TopicSource
 from tidelake.streaming.topics import CONTACT_ROWS, read_sink, run_available, topic_to_table
 
+log = logging.getLogger(__name__)
+
 USERS_INDEX = "users"
 USER_FIELDS = ("name", "street", "city", "zip")
 CONTACT_TOPIC = "contacts.v1"
@@ -24,7 +28,8 @@ def table_to_index(spark: SparkSession, tables_dir: str, batch_size: int = 1000,
     """User rows as bulk-load requests for index ``users``; returns the documents parsed back."""
     users = table(spark, tables_dir, "user_docs").select(*USER_FIELDS)
     path = f"{new_work_dir(spark, 'table_to_index', out)}/bulk"
-    write_bulk_index(to_index_actions(users, USERS_INDEX), path, batch_size)
+    written = write_bulk_index(to_index_actions(users, USERS_INDEX), path, batch_size)
+    log.info("%d documents for index %s written to %s", written, USERS_INDEX, path)
     schema = ", ".join(f"{c} string" for c in USER_FIELDS)
     return read_bulk_files(spark, path, schema)
 

@@ -144,15 +144,13 @@ def contact_current_state(spark: SparkSession, tables_dir: str, out: str | None
 
 # --- continuously evaluated memory alert ---------------------------------------------------------
 
-ALERT_LATENESS_SECONDS = 600
-
-
-def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = ALERT_LATENESS_SECONDS,
+def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int | None = None,
                         out: str | None = None) -> DataFrame:
     """The high-memory rule evaluated over the metric samples as they stream in.
 
-    Each tick's state is emitted once, when no sample within ``lateness_seconds`` of the newest one
-    can still change it; the remaining ticks are emitted when the input is exhausted.
+    Each tick's state is emitted once. The table ends, so by default all ticks wait for its end and the
+    order of its rows doesn't matter. With ``lateness_seconds``, a tick is emitted as soon as the newest
+    sample is that far ahead, and later samples no longer change it.
     """
     use_utc(spark)
     work = new_work_dir(spark, "memory_alert_stream", out)
@@ -162,8 +160,7 @@ def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds:
     samples = stream.filter(F.col("metric") == MEMORY).select("series", "ts", "value")
     query = start_alert_stream(samples, alert, f"{work}/checkpoint", trigger=ONCE)
     run_available(query)
-    progress = query.lastProgress
-    flush_alerts(spark, alert, progress["batchId"] if progress else -1)
+    flush_alerts(spark, alert)
     return alert.alerts(spark)
 
 # ---------------------------------------------------------------------------------------------

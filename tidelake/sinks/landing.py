@@ -1,16 +1,20 @@
 """Landing objects in the lake byte for byte.
 
 Each object is written as a file under ``<target>/files/<bucket>/<key>`` by the executor that holds
-it (files are independent, so this parallelises with the data), and a raw table of
-``bucket, object_key, length, sha256, content`` is written next to them. Files go through
+it (files are independent, so this parallelises with the data), and each landing writes a raw table of
+``bucket, object_key, length, sha256, content`` under ``<target>/raw``. Files go through
 pyarrow's file-system layer, so the target may be a local, HDFS or S3 URI.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.sinks.files import create_parquet
+
 
 def landed_rows(store: DataFrame) -> DataFrame:
     """Names, byte lengths, SHA-256 checksums (lower-case hex) and unchanged contents."""
@@ -42,10 +46,11 @@ def _write_partition(root: str):
 def land_files(store: DataFrame, target: str) -> DataFrame:
     """Copy every object into ``target`` under its bucket and key and write the raw table.
 
-    Returns the raw table as read back from ``<target>/raw``. Landing again into a new target gives
-    the same rows.
+    Returns the raw table as read back. Landing again replaces equal names, writes a raw table of its own
+    and gives the same rows.
     """
     rows = landed_rows(store)
     rows.select("bucket", "object_key", "content").foreachPartition(_write_partition(target))
-    rows.write.mode("errorifexists").parquet(f"{target}/raw")
-    return store.sparkSession.read.parquet(f"{target}/raw")
+    raw = f"{target}/raw/landing-{uuid.uuid4().hex}"
+    create_parquet(rows, raw)
+    return store.sparkSession.read.parquet(raw)

@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 class Split:
     """Parallel read of a JDBC table: ``num_partitions`` range scans over a numeric column.
 
-    The bounds only decide how the range is cut; rows outside them are still read (by the first
-    and last partition).
+    The range between the column's least and greatest value, asked of the database first, is cut evenly.
     """
 
     column: str
-    lower: int
-    upper: int
     num_partitions: int
 
 
@@ -27,14 +24,20 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    if split is not None:
-        reader = (
-            reader.option("partitionColumn", split.column)
-            .option("lowerBound", str(split.lower))
-            .option("upperBound", str(split.upper))
-            .option("numPartitions", str(split.num_partitions))
-        )
-    return reader.load()
+    if split is None:
+        return reader.load()
+    bounds = f"(SELECT min({split.column}) AS low, max({split.column}) AS high FROM {table}) bounds"
+    low, high = reader.option("dbtable", bounds).load().first()
+    reader = reader.option("dbtable", table)
+    if low is None:
+        return reader.load()
+    return (
+        reader.option("partitionColumn", split.column)
+        .option("lowerBound", str(low))
+        .option("upperBound", str(high))
+        .option("numPartitions", str(split.num_partitions))
+        .load()
+    )
 
 
 @dataclass(frozen=True)

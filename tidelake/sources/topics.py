@@ -75,7 +75,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str
     """Subscribe to topics as a streaming DataFrame of envelopes.
 
     ``starting='latest'`` skips the backlog on a first start (Kafka), or keeps only messages whose
-    broker time is at or after ``starting_time`` (Parquet). A restart always resumes from the
+    broker time is at or after ``starting_time`` (Parquet, where it is required). A restart always resumes from the
     query's checkpoint. ``group`` names the Kafka consumer group the stream reads as.
     """
     if source.format == "kafka":
@@ -87,6 +87,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.load().select(*ENVELOPE.fieldNames())
+    if starting == "latest" and starting_time is None:
+        raise ValueError("a Parquet topic has no latest offset: give starting_time")
     folder, glob = source._folder_and_glob(spark)
     reader = spark.readStream.schema(ENVELOPE)
     if glob:
@@ -94,6 +96,6 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, topics: list[str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = _select_topics(reader.parquet(folder), topics)
-    if starting == "latest" and starting_time is not None:
+    if starting == "latest":
         df = df.filter(F.col("timestamp") >= F.lit(starting_time).cast("timestamp"))
     return df

@@ -7,12 +7,16 @@ Each micro-batch:
    run open at that tick, and the greatest sample time seen;
 3. evaluates every tick that is now final - at or before the greatest sample time minus the allowed
    lateness - from the staged samples of the lookback window only (hour partitions prune the rest);
-4. writes those ticks' states under ``alerts/batch_id=<n>`` and its own progress row.
+4. writes those ticks' states under ``alerts/turn=<t>`` and its own progress row.
+
+Batch n is turn 2n, and a flush after it turn 2n + 1, so neither can overwrite the other and the next
+batch goes on from the last tick that the flush emitted.
 
 A tick is emitted once and never revised. A replayed batch recomputes the same ticks from the same
 inputs and overwrites its own output, so a restart neither loses nor repeats a tick. Samples that
 arrive later than the allowed lateness behind the newest sample cannot change ticks already
-emitted. When the input is exhausted, :func:`flush_alerts` emits the remaining ticks.
+emitted. Without an allowed lateness no tick is final before the input ends. When the input is exhausted,
+:func:`flush_alerts` emits the remaining ticks.
 """
 
 from __future__ import annotations
@@ -24,20 +28,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelake.operators import metrics as M
 from tidelake.sinks.files import path_exists
 
-_PROGRESS_SCHEMA = "batch_id long, emitted_until long, run_start long, last_above long, max_ts long, min_ts long"
+_PROGRESS_SCHEMA = "turn long, emitted_until long, run_start long, last_above long, max_ts long, min_ts long"
 
 
 class AlertStream:
     """Folders and rule parameters of one continuously evaluated alert."""
 
     def __init__(self, work: str, threshold: float, hold_seconds: int = 60, step_seconds: int = 5,
-                 lookback_seconds: int = 300, lateness_seconds: int = 600):
+                 lookback_seconds: int = 300, lateness_seconds: int | None = 600):
         self.work = work.rstrip("/")
         self.threshold = threshold
         self.hold = hold_seconds
         self.step = step_seconds * M.MICROS
         self.lookback = lookback_seconds * M.MICROS
-        self.lateness = lateness_seconds * M.MICROS
+        self.lateness = None if lateness_seconds is None else lateness_seconds * M.MICROS
         self.step_seconds = step_seconds
         self.lookback_seconds = lookback_seconds
 
@@ -55,11 +59,14 @@ class AlertStream:
 
     # -- state -------------------------------------------------------------------------------
 
-    def _previous(self, spark: SparkSession, batch_id: int):
+    def progress(self, spark: SparkSession, before: int | None = None):
+        """The newest progress row, or the newest of the turns before one; None without any."""
         if not path_exists(spark, self.progress_path):
             return None
-        rows = (spark.read.schema(_PROGRESS_SCHEMA).parquet(self.progress_path)
-                .filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect())
+        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(self.progress_path)
+        if before is not None:
+            rows = rows.filter(F.col("turn") < before)
+        rows = rows.orderBy(F.desc("turn")).limit(1).collect()
         return rows[0] if rows else None
 
     def _staged(self, spark: SparkSession, upto_batch: int, lo: int, hi: int) -> DataFrame:
@@ -82,16 +89,20 @@ class AlertStream:
     def advance(self, spark: SparkSession, batch_id: int, batch_min: int | None, batch_max: int | None,
                 final: bool = False) -> None:
         """Emit the ticks that became final with this batch and record the batch's progress."""
-        prev = self._previous(spark, batch_id)
+        turn = 2 * batch_id + int(final)
+        prev = self.progress(spark, turn)
         max_ts = max([v for v in (prev.max_ts if prev else None, batch_max) if v is not None], default=None)
         min_ts = min([v for v in (prev.min_ts if prev else None, batch_min) if v is not None], default=None)
         if max_ts is None:
             return
-        if prev is not None and prev.emitted_until is not None:
-            start = prev.emitted_until
-        else:
+        emitted = prev.emitted_until if prev else None
+        start = emitted
+        if emitted is None:
             start = -(-min_ts // self.step) * self.step - self.step
-        limit = max_ts + self.lookback - 1 if final else max_ts - self.lateness
+        if final:
+            limit = max_ts + self.lookback - 1
+        else:
+            limit = start if self.lateness is None else max_ts - self.lateness
         horizon = (limit // self.step) * self.step
         run_start, last_above = (prev.run_start, prev.last_above) if prev else (None, None)
         if horizon > start:
@@ -108,15 +119,15 @@ class AlertStream:
             out = runs.select("tick", "total", M.alert_state(F.col("tick"), F.col("active_since"), self.hold)
                               .alias("state"), "active_since")
             # The run open at the horizon tick (if any) is observed while the states are written.
-            boundary = Observation(f"alert_boundary_{batch_id}")
+            boundary = Observation(f"alert_boundary_{turn}")
             open_run = F.max(F.when(F.unix_micros("tick") == horizon, F.unix_micros("active_since")))
             out = out.observe(boundary, open_run.alias("run_start"))
-            out.write.mode("overwrite").parquet(f"{self.alerts_path}/batch_id={batch_id}")
+            out.write.mode("overwrite").parquet(f"{self.alerts_path}/turn={turn}")
             run_start = boundary.get["run_start"]
             last_above = horizon if run_start is not None else None
-            start = horizon
-        progress = spark.createDataFrame([(batch_id, start, run_start, last_above, max_ts, min_ts)], _PROGRESS_SCHEMA)
-        progress.drop("batch_id").write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}")
+            emitted = horizon
+        progress = spark.createDataFrame([(turn, emitted, run_start, last_above, max_ts, min_ts)], _PROGRESS_SCHEMA)
+        progress.drop("turn").write.mode("overwrite").parquet(f"{self.progress_path}/turn={turn}")
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """Every tick state emitted so far."""
@@ -142,6 +153,11 @@ def start_alert_stream(samples: DataFrame, alert: AlertStream, checkpoint: str,
     return writer.start()
 
 
-def flush_alerts(spark: SparkSession, alert: AlertStream, last_batch_id: int) -> None:
-    """Emit every remaining tick once the input is exhausted (end of a bounded stream)."""
-    alert.advance(spark, last_batch_id + 1, None, None, final=True)
+def flush_alerts(spark: SparkSession, alert: AlertStream) -> None:
+    """Emit every remaining tick once the input is exhausted (end of a bounded stream).
+
+    Does nothing when no batch has run since the last flush.
+    """
+    last = alert.progress(spark)
+    if last is not None and last.turn % 2 == 0:
+        alert.advance(spark, last.turn // 2, None, None, final=True)
