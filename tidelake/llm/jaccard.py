@@ -2,9 +2,9 @@
 
 Candidates come from a pigeonhole argument on the universe of n-grams. A hash deals all n-grams into
 segments. Two sets that differ in at most h n-grams agree in at least one of h + 1 segments, so sets that
-share no segment need no comparison. How many segments there are depends on a band of set sizes. For small
-sets, half as many segments can be cheaper: then one n-gram may differ in a segment, and it is indexed
-whole and with each n-gram left out. The cheaper way is chosen per band.
+share no segment need no comparison. How many segments there are depends on a band of set sizes. Half as
+many segments do where one n-gram may differ in a segment, which is then indexed whole and with each n-gram
+left out. Each band is indexed in the way that takes fewer keys; leaving one out pays at low thresholds.
 
 Comparing all sets that share a segment would write out all pairs of a large group of near copies. Instead
 each is compared with one leader. If all link with the leader, the group is connected and done. Otherwise
@@ -29,8 +29,6 @@ from tidelake.llm.tables import connected_groups, stored
 
 #: Ratio between the largest and smallest set size of a band.
 BAND = 1.15
-#: What an empty segment costs, in index rows: it matches every other set that has it empty.
-EMPTY_COST = 100
 #: Members of a group that are compared at once with as many others.
 BLOCK = 1000
 
@@ -46,8 +44,7 @@ def band_plan(band: int, percent: int) -> tuple[int, int, bool]:
     size = band_sizes(band)[0]
     spare = math.ceil(3 * (differ + 1) * math.exp(-size / (differ + 1)))
     whole, halved = differ + 1 + spare, differ // 2 + 1
-    cost = lambda segments, rows: segments * rows * (1 + EMPTY_COST * math.exp(-size / segments))
-    one_out = cost(halved, 1 + size / halved) < cost(whole, 1)
+    one_out = halved + size < whole  # index keys of a set
     return (halved if one_out else whole), differ, one_out
 
 
