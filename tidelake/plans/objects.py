@@ -56,14 +56,15 @@ def json_schema_profile(spark: SparkSession, tables_dir: str, bucket: str = LAND
     """One merged schema over all JSON documents of a bucket, as field paths with their types.
 
     Used to declare the reading schema of a bucket's documents. Every valid document is split on
-    the executors into its object fields and array elements, down to four levels
-    (``$.profile.emails[]``); each path's values are merged with ``schema_of_variant_agg``, a
-    mergeable aggregate, so a path's type is the least type holding all its values (deeper levels
-    stay inside that type). Output: ``path, type, documents`` (documents holding the path); the row
-    for ``$`` is the merged schema of whole documents. Invalid documents are skipped.
+    the executors into its object fields and array elements, down to the deepest level that any
+    document has (``$.profile.emails[]``; a first pass finds that depth); each path's values are merged
+    with ``schema_of_variant_agg``, a mergeable aggregate, so a path's type is the least type holding
+    all its values. Output: ``path, type, documents`` (documents holding the path); the row for ``$`` is
+    the merged schema of whole documents. Invalid documents are skipped.
     """
     docs = read_json_docs(_store(spark, tables_dir), bucket).filter("valid")
-    paths = docs.select("object_key", F.explode(_variant_paths(F.col("doc"))).alias("p"))
+    depth = docs.agg(F.max(_nesting(F.col("doc")))).first()[0] or 0
+    paths = docs.select("object_key", F.explode(_variant_paths(F.col("doc"), depth)).alias("p"))
     per_path = paths.groupBy(F.col("p.path").alias("path")).agg(
         F.schema_of_variant_agg(F.col("p.value")).alias("type"), F.count_distinct("object_key").alias("documents")
     )
@@ -87,7 +88,20 @@ def _children(e: F.Column) -> F.Column:
     return F.concat(F.coalesce(fields, empty), F.coalesce(elements, empty))
 
 
-def _variant_paths(doc: F.Column, depth: int = 4) -> F.Column:
+def _nesting(doc: F.Column) -> F.Column:
+    """How many objects and arrays lie inside each other at the document's deepest place."""
+    unescaped = F.replace(F.replace(F.to_json(doc), F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit(""))
+    brackets = F.regexp_replace(F.regexp_replace(unescaped, '"[^"]*"', ""), r"[^\[\]{}]+", "")
+    steps = F.transform(F.split(brackets, ""), lambda c: F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0))
+
+    def deeper(so_far: F.Column, step: F.Column) -> F.Column:
+        now = so_far["now"] + step
+        return F.struct(now.alias("now"), F.greatest(so_far["most"], now).alias("most"))
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), deeper, lambda r: r["most"])
+
+
+def _variant_paths(doc: F.Column, depth: int) -> F.Column:
     """Array of ``(path, value)`` for the document and its fields and elements down to ``depth`` levels."""
     level = F.array(F.struct(F.lit("$").alias("path"), doc.alias("value")))
     out = level

@@ -37,13 +37,21 @@ def location_column(path: str | F.Column) -> F.Column:
     return F.regexp_replace(F.regexp_replace(p, r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", ""), "/+$", "")
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The paths that a DataFrame's file sources were given, however many files lie under them."""
+    leaves, roots = df._jdf.queryExecution().optimizedPlan().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
+
+
 def _check_not_input(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder the DataFrame itself reads: Spark would empty it first."""
-    target = same_location(path)
-    for f in df.inputFiles():
-        location = same_location(f)
-        if location == target or location.startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it is an input of the DataFrame being written")
+    if any(overlaps(root, path) for root in input_roots(df)):
+        raise ValueError(f"refusing to overwrite {path}: it is an input of the DataFrame being written")
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
