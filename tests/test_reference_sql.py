@@ -20,6 +20,7 @@ CASES = [
     (contacts.topic_backfill_to_table, contacts.TOPIC_BACKFILL_TO_TABLE_SQL),
     (topics.partition_offset_summary, topics.PARTITION_OFFSET_SUMMARY_SQL),
     (topics.late_messages, topics.LATE_MESSAGES_SQL),
+    (people.customer_addresses, people.CUSTOMER_ADDRESSES_SQL),
     (people.people_load_duplicates, people.PEOPLE_LOAD_DUPLICATES_SQL),
     (people.append_and_report, people.APPEND_AND_REPORT_SQL),
     (objects.bucket_inventory, objects.BUCKET_INVENTORY_SQL),

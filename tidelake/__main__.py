@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tidelake.plans import contacts, ingestion, lake, metrics, objects, people, pods, publishing, services, streams, topics
+from tidelake.plans import consumers, contacts, ingestion, lake, matches, metrics, objects, people, pods, publishing, services, streams, topics
 
-MODULES = (contacts, ingestion, lake, metrics, objects, people, pods, publishing, services, streams, topics)
+MODULES = (consumers, contacts, ingestion, lake, matches, metrics, objects, people, pods, publishing, services, streams, topics)
 
 
 def jobs() -> dict:

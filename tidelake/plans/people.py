@@ -30,6 +30,27 @@ def people_load_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("loads") >= 2)
 
 
+def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each database customer with the address of the same person in the newest people load that has one.
+
+    The same person has the same name and, but for upper and lower case, the same email. ``addresses``
+    counts the person's distinct addresses. People are reduced to one row per person before the join, so
+    repeated loads don't multiply.
+    """
+    person = [F.lower("email").alias("person_email"), F.col("name").alias("person_name")]
+    known = table(spark, tables_dir, "people").filter("address IS NOT NULL AND email IS NOT NULL AND name IS NOT NULL")
+    found = known.groupBy(*person).agg(
+        F.max(F.struct("load_id", "address")).alias("newest"), F.count_distinct("address").alias("addresses")
+    )
+    customers = table(spark, tables_dir, "rental_customers").select(
+        "customer_id", F.lower("email").alias("person_email"),
+        F.concat("first_name", F.lit(" "), "last_name").alias("person_name"),
+    )
+    return customers.join(found, ["person_email", "person_name"], "left").select(
+        "customer_id", "newest.address", "newest.load_id", F.coalesce("addresses", F.lit(0)).alias("addresses")
+    )
+
+
 def append_loads(batches: DataFrame, target: str, load_column: str = "load_id", staging: str | None = None) -> DataFrame:
     """Append each load as its own batch, in ascending load order, then report the table after each.
 
@@ -128,3 +149,11 @@ w AS (SELECT load_id, rows,
         avg(rows) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_mean FROM p)
 SELECT load_id, rows, earlier_mean, rows / earlier_mean AS ratio FROM w
 """
+
+CUSTOMER_ADDRESSES_SQL = """
+SELECT c.customer_id, arg_max(p.address, (p.load_id, p.address)) AS address, max(p.load_id) AS load_id,
+       count(DISTINCT p.address) AS addresses
+FROM rental_customers c LEFT JOIN people p
+  ON lower(p.email) = lower(c.email) AND p.name = c.first_name || ' ' || c.last_name AND p.address IS NOT NULL
+GROUP BY c.customer_id
+"""
