@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("group_offsets", "topic_messages", "contacts", "people", "user_docs", "match_results", "rental_customers", "pods",
+TABLES = ("group_offsets", "pod_events", "topic_messages", "contacts", "people", "user_docs", "match_results", "rental_customers", "pods",
           "services", "metric_samples", "lake_files", "bucket_objects")
 
 

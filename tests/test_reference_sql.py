@@ -31,6 +31,7 @@ CASES = [
     (services.service_endpoints, services.SERVICE_ENDPOINTS_SQL),
     (services.service_report, services.SERVICE_REPORT_SQL),
     (services.services_missing_ingress, services.SERVICES_MISSING_INGRESS_SQL),
+    (pods.pod_restart_loops, pods.POD_RESTART_LOOPS_SQL),
     (pods.expired_pods, pods.EXPIRED_PODS_SQL),
     (pods.latest_running_driver, pods.LATEST_RUNNING_DRIVER_SQL),
     (pods.namespace_all_running, pods.NAMESPACE_ALL_RUNNING_SQL),

@@ -6,7 +6,7 @@ Pending -> Running -> Succeeded or Failed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.operators.ordering import latest_matching
@@ -37,6 +37,26 @@ def iso_utc(text: F.Column) -> F.Column:
     return text.try_cast("timestamp")
 
 
+def pod_restart_loops(spark: SparkSession, tables_dir: str, most: int = 3, span_seconds: int = 3600) -> DataFrame:
+    """Pods that fell back from Running to Pending or Failed more than ``most`` times within ``span_seconds``.
+
+    Events are taken in the order of their resource version, each once; those without a known phase are
+    passed over.
+    """
+    use_utc(spark)
+    pod = ["namespace", "name"]
+    events = table(spark, tables_dir, "pod_events").filter(F.col("phase") != "Unknown")
+    events = events.repartition(*pod).dropDuplicates([*pod, "resource_version"])
+    before = F.lag("phase").over(Window.partitionBy(*pod).orderBy("resource_version"))
+    setbacks = events.withColumn("before", before).filter((F.col("before") == "Running") & F.col("phase").isin("Pending", "Failed"))
+    recent = Window.partitionBy(*pod).orderBy(F.unix_micros("seen_at")).rangeBetween(-span_seconds * 1_000_000, 0)
+    counted = setbacks.withColumn("in_span", F.count(F.lit(1)).over(recent))
+    return counted.groupBy(*pod).agg(
+        F.count(F.lit(1)).alias("setbacks"), F.max("in_span").alias("most_in_hour"),
+        F.min(F.when(F.col("in_span") > most, F.col("seen_at"))).alias("first_loop_at"),
+    ).filter(F.col("most_in_hour") > most)
+
+
 def expired_pods(spark: SparkSession, tables_dir: str, namespace: str = JOB_NAMESPACE,
                  as_of: str = "2026-03-16 00:00:00", ttl_seconds: int = 86_400, out: str | None = None) -> DataFrame:
     """Finished pods of ``namespace`` created more than ``ttl_seconds`` before ``as_of``, for deletion.
@@ -148,3 +168,13 @@ SELECT namespace, name, min(c) AS created, min(listed_at) AS first_listed, max(l
                       + CASE WHEN phase IS NOT NULL THEN 1 ELSE 0 END) AS final_phase
 FROM p GROUP BY namespace, name
 """
+
+POD_RESTART_LOOPS_SQL = """
+WITH e AS (SELECT DISTINCT ON (namespace, name, resource_version) * FROM pod_events WHERE phase <> 'Unknown'),
+b AS (SELECT *, lag(phase) OVER (PARTITION BY namespace, name ORDER BY resource_version) AS before FROM e),
+s AS (SELECT namespace, name, seen_at, count(*) OVER (PARTITION BY namespace, name ORDER BY epoch_us(seen_at)
+                                                      RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW) AS n
+      FROM b WHERE before = 'Running' AND phase IN ('Pending', 'Failed'))
+SELECT namespace, name, count(*) AS setbacks, max(n) AS most_in_hour, min(seen_at) FILTER (WHERE n > 3) AS first_loop_at
+FROM s GROUP BY namespace, name HAVING max(n) > 3
+"""
