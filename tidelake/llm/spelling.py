@@ -146,7 +146,7 @@ def one_edit_on(words: Words, index: PrefixIndex, asked: np.ndarray) -> tuple[np
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ["half", "part"]):
         coded = table["word"].combine_chunks().dictionary_encode()
-        distinct, number = coded.dictionary, coded.indices.to_numpy()
+        distinct, number = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         words = Words(distinct.to_pylist())
         held = np.unique(number[table["held"].to_numpy()])
         asked = np.unique(number[table["asks"].to_numpy()])
