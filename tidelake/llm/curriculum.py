@@ -52,7 +52,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         ranked.withColumn("left", F.sum("source_size").over(everyone) - F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
         .withColumn("weights", F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("level", F.col("left") / F.col("weights"))
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", "level"))).over(everyone)["level"])
+        .withColumn("nth", F.row_number().over(order))
+        .withColumn("level", F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("nth", "level"))).over(everyone)["level"])
     )
     return shared.select(
         "source", "source_size", F.least(F.col("limit"), F.col("level") * F.col("weight")).alias("target"),
