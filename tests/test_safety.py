@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake.functions.hashing import bucket_of
-from tidelake.functions.payloads import contact_struct, decode_avro_strings, json_document, plain_timestamp
+from tidelake.functions.payloads import contact_struct, decode_avro_strings, json_document, parse_contact_json, plain_timestamp
 from tidelake.maintenance.compaction import compact_table
 from tidelake.maintenance.vacuum import vacuum_files
 from tidelake.operators.sketches import approx_distinct
@@ -19,7 +19,7 @@ from tidelake.sinks.files import overlaps
 from tidelake.sinks.landing import land_files
 from tidelake.sinks.topics import publish_topic
 from tidelake.sources.jdbc import TableRef
-from tidelake.sources.topics import TopicSource, read_topic_stream
+from tidelake.sources.topics import ENVELOPE, TopicSource, read_topic_stream
 
 
 def test_routed_output_keeps_a_neighbouring_table(spark, small_tables, tmp_path):
@@ -47,7 +47,8 @@ def test_tables_of_one_database_do_not_overlap():
 # Made-up payloads for the test.
 @pytest.mark.parametrize(
     "payload, username",
-    [('{"username":"a"}', "a"), ('{"username":"a"} junk', None), ('{"username":"a"}\n{"username":"b"}', None), ('{"username":"a"},{}', None), ("[1", None), ("", None)],
+    [('{"username":"a"}', "a"), ('{"username":"a"} junk', None), ('{"username":"a"}\n{"username":"b"}', None), ('{"username":"a"},{}', None), ("[1", None), ("", None),
+     ('{"username":"a"},{}] junk', None), ('{"username":"a"},0] junk', None), ('{"username":"a"},{"end":"a"}] junk', None)],
 )
 def test_text_after_a_document_makes_it_malformed(spark, payload, username):
     row = spark.createDataFrame([(payload,)], "value string").select(
@@ -56,6 +57,20 @@ def test_text_after_a_document_makes_it_malformed(spark, payload, username):
     assert (row["u"], row["valid"]) == (username, username is not None)
 
 
+def test_payloads_are_parsed_once_and_by_one_rule(spark, tmp_path):
+    """Made-up messages: a repeated key and a date in epoch milliseconds are read, not set aside."""
+    payloads = ['{"username":"a","username":"b"}', '{"username":"c","date_created":1772000000000}', '{"username":"d"},0] junk']
+    rows = [(None, p.encode(), "contacts.v1", 0, i, dt.datetime(2026, 3, 2), 0) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    bad = contacts.corrupt_payload_quarantine(spark, str(tmp_path)).collect()
+    assert [(r["offset"], r["reason"]) for r in bad] == [(2, "malformed")]
+    per_user = contacts.hot_user_report(spark, str(tmp_path))
+    assert {r["username"] for r in per_user.collect()} == {"b", "c"}
+    parsed = parse_contact_json(spark.read.parquet(str(tmp_path / "topic_messages.parquet"))).where("username > 'a'")
+    plan = parsed.groupBy("username").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_null_number_keys_hash_and_dates_end_at_the_text_end(spark):
     rows = spark.createDataFrame([(None,), (5,)], "k int")
     assert rows.where(bucket_of(4, "k").isNull()).count() == 0

@@ -56,17 +56,47 @@ def epoch_seconds_timestamp(seconds: Column) -> Column:
     )
 
 
+def evaluated_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column such that nothing later evaluates it again.
+
+    Spark copies a plain column's expression into each filter that is pushed below it; the rows that a
+    generator makes are read where they are.
+    """
+    return df.select("*", F.explode_outer(F.array(expression)).alias(name))
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _sealed(text: Column) -> Column:
+    """A payload as the first of two array elements; the second holds the payload's hash.
+
+    JSON parsers stop after one document. What follows it, even text that closes the array itself, puts
+    something else in the second place, because no payload can hold its own hash.
+    """
+    return F.concat(F.lit("["), text, F.lit('\n,{"end":"'), _seal(text), F.lit('"}]'))
+
+
+def sealed_document(value: str | Column) -> Column:
+    """Parse a payload together with its seal (a VARIANT); see :func:`opened_document`."""
+    text = _col(value).cast("string")
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(_sealed(text)))
+
+
+def opened_document(value: str | Column, sealed: Column) -> Column:
+    """The document of a payload parsed by :func:`sealed_document`, null unless it is all that the payload holds."""
+    whole = F.try_variant_get(sealed, "$[1].end", "string") == _seal(_col(value).cast("string"))
+    return F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))
+
+
 def json_document(value: str | Column) -> Column:
     """Parse a binary or text payload as one JSON document (a VARIANT).
 
-    Null for a null or empty payload, invalid UTF-8, malformed JSON or duplicate keys. The parser stops
-    after one document, so the payload is parsed as the first of two array elements: text after the
-    document then makes the array malformed or longer.
+    Null for a null or empty payload, invalid UTF-8 or malformed JSON, text after the document included.
+    Repeated keys are malformed too, unless the session allows them (:func:`tidelake.session.allow_repeated_keys`).
     """
-    text = _col(value).cast("string")
-    pair = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]"))))
-    alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    return opened_document(value, sealed_document(value))
 
 
 def is_json_object(value: str | Column, doc: Column) -> Column:
@@ -74,12 +104,15 @@ def is_json_object(value: str | Column, doc: Column) -> Column:
     return doc.isNotNull() & _col(value).cast("string").rlike(r"^[ \t\r\n]*\{")
 
 
-def _typed_date(field: Column, text: Column, number: Column) -> Column:
+def _is_number(field: Column) -> Column:
     kind = F.schema_of_variant(field)
-    is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+
+
+def _typed_date(field: Column, text: Column, number: Column) -> Column:
     return (
-        F.when(kind == F.lit("STRING"), F.coalesce(plain_timestamp(text), iso_offset_timestamp(text)))
-        .when(is_number, epoch_seconds_timestamp(number))
+        F.when(F.schema_of_variant(field) == F.lit("STRING"), F.coalesce(plain_timestamp(text), iso_offset_timestamp(text)))
+        .when(_is_number(field), epoch_seconds_timestamp(number))
     )
 
 
@@ -94,9 +127,9 @@ def date_from_variant(field: Column) -> Column:
 
 
 def contact_date_is_bad(doc: Column) -> Column:
-    """True when date_created is present and not JSON null but cannot be read as a timestamp."""
+    """True when date_created is present, but neither JSON null, nor a number, nor text that is a timestamp."""
     field = F.try_variant_get(doc, "$.date_created", "variant")
-    present = field.isNotNull() & ~F.is_variant_null(field)
+    present = field.isNotNull() & ~F.is_variant_null(field) & ~_is_number(field)
     return F.coalesce(present & date_from_variant(field).isNull(), F.lit(False))
 
 
@@ -106,16 +139,25 @@ _CONTACT_JSON_FIELDS = "username: string, first_name: string, last_name: string,
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _contact_pair(value: str | Column) -> Column:
+    text = _col(value).cast("string")
+    pair = F.from_json(_sealed(text), f"array<struct<{_CONTACT_JSON_FIELDS}, end: string>>", STRICT_JSON)
+    return F.when(F.is_valid_utf8(text), pair)
+
+
+def _contact_of(value: str | Column, pair: Column) -> Column:
+    whole = F.get(pair, F.lit(1)).getField("end") == _seal(_col(value).cast("string"))
+    return F.when(whole, F.get(pair, F.lit(0)))
+
+
 def contact_struct(value: str | Column) -> Column:
     """Parse a JSON contact payload with ``from_json`` into the contact struct.
 
-    Text fields keep their text (a JSON number becomes its decimal text); keys are case-sensitive
-    and extra keys are ignored; a non-object, malformed or non-UTF-8 payload gives null fields. As in
-    :func:`json_document`, a second array element shows whether text follows the document.
+    Text fields keep their text (a JSON number becomes its decimal text); keys are case-sensitive, the last
+    of repeated keys counts and extra keys are ignored; a payload that is not just one JSON object in UTF-8
+    gives null fields.
     """
-    text = _col(value).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit("\n,{}]")), f"array<struct<{_CONTACT_JSON_FIELDS}>>", STRICT_JSON)
-    return F.when(F.is_valid_utf8(text) & (F.size(pair) == 2), F.get(pair, F.lit(0)))
+    return _contact_of(value, _contact_pair(value))
 
 
 def contact_fields(parsed: Column) -> list[Column]:
@@ -127,9 +169,11 @@ def contact_fields(parsed: Column) -> list[Column]:
 def parse_contact_json(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Parse each payload as a JSON contact; every input row gives one output row.
 
-    Output columns: the five contact fields (date_created as TIMESTAMP) followed by ``keep``.
+    Output columns: the five contact fields (date_created as TIMESTAMP) followed by ``keep``. A payload is
+    parsed once, whatever later steps filter or group by.
     """
-    return df.withColumn("__c", contact_struct(value)).select(*contact_fields(F.col("__c")), *keep)
+    parsed = evaluated_once(df.select(value, *(k for k in keep if k != value)), "__pair", _contact_pair(value))
+    return parsed.select(*contact_fields(_contact_of(value, F.col("__pair"))), *keep)
 
 
 def parse_json_payload(df: DataFrame, schema, value: str = "value", keep: tuple[str, ...] = ("timestamp",),

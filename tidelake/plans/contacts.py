@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.payloads import (
-    CONTACT_FIELDS, PLAIN_TIMESTAMP, contact_date_is_bad, contact_fields, contact_struct, is_json_object,
-    iso_offset_timestamp, json_document,
+    CONTACT_FIELDS, PLAIN_TIMESTAMP, contact_date_is_bad, is_json_object,
+    evaluated_once, iso_offset_timestamp, json_document, opened_document, parse_contact_json, sealed_document,
 )
 from tidelake.operators.sketches import approx_distinct, heavy_hitters
-from tidelake.session import new_work_dir, use_utc
+from tidelake.session import allow_repeated_keys, new_work_dir, use_utc
 from tidelake.sinks.files import overwrite_table
 from tidelake.sources.files import table
 from tidelake.sources.topics import TopicSource, read_topic
@@ -31,10 +31,8 @@ def topic_source(tables_dir: str) -> TopicSource:
 
 
 def parsed_contacts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
-    """Contact messages with the five parsed fields followed by ``keep`` envelope columns.
-
-    """
-    return messages.withColumn("__c", contact_struct("value")).select(*contact_fields(F.col("__c")), *keep)
+    """Contact messages with the five parsed fields followed by ``keep`` envelope columns."""
+    return parse_contact_json(messages, keep=keep)
 
 
 def _contact_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,14 +121,15 @@ def corrupt_payload_quarantine(spark: SparkSession, tables_dir: str, out: str |
     and returns the quarantine table as written.
     """
     use_utc(spark)
-    msgs = read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC]).withColumn("__doc", json_document("value"))
-    doc = F.col("__doc")
-    reason = quarantine_reason("value", doc)
-    routed = msgs.select(
-        "partition", "offset", "timestamp", reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("value")).alias("value"), *contact_fields(contact_struct("value")),
-        F.when(reason.isNull(), F.lit("contacts")).otherwise(F.lit("quarantine")).alias("route"),
-    )
+    allow_repeated_keys(spark)
+    msgs = evaluated_once(read_topic(spark, topic_source(tables_dir), [CONTACT_TOPIC]), "__sealed", sealed_document("value"))
+    docs = evaluated_once(msgs, "__doc", opened_document("value", F.col("__sealed")))
+    judged = docs.select("partition", "offset", "timestamp", "value", quarantine_reason("value", F.col("__doc")).alias("reason"))
+    reason = F.col("reason")
+    # Only readable payloads are parsed into contact fields.
+    split = judged.withColumn("clean", F.when(reason.isNull(), F.col("value"))).withColumn("value", F.when(reason.isNotNull(), F.col("value")))
+    contacts = parse_contact_json(split, value="clean", keep=("partition", "offset", "timestamp", "reason", "value"))
+    routed = contacts.withColumn("route", F.when(reason.isNull(), F.lit("contacts")).otherwise(F.lit("quarantine")))
     # One pass routes every message; each route is its own table folder.
     out = f"{new_work_dir(spark, 'corrupt_payload_quarantine', out)}/routed_messages"
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
@@ -184,9 +183,10 @@ def audit_time(text: F.Column) -> F.Column:
 def audit_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit events per actor, action and UTC day; unreadable events are left out."""
     use_utc(spark)
+    allow_repeated_keys(spark)
     msgs = read_topic(spark, topic_source(tables_dir), [AUDIT_TOPIC])
     doc = F.col("__doc")
-    events = msgs.withColumn("__doc", json_document("value")).select(
+    events = evaluated_once(msgs, "__doc", json_document("value")).select(
         F.try_variant_get(doc, "$.actor", "string").alias("actor"),
         F.try_variant_get(doc, "$.action", "string").alias("action"),
         audit_time(F.try_variant_get(doc, "$.at", "string")).alias("at"),

@@ -13,11 +13,12 @@ from tidelake.functions.payloads import CONTACT_FIELDS
 from tidelake.plans.contacts import CONTACT_TOPIC, CONTACTS_PARSED_SQL, parsed_contacts, topic_source
 from tidelake.plans.metrics import HOLD_SECONDS, LOOKBACK_SECONDS, MEMORY, STEP_SECONDS, TOTAL_THRESHOLD
 from tidelake.session import new_work_dir, use_utc
+from tidelake.sinks.keyed import KeyedTable
 from tidelake.sources.files import read_table_stream
 from tidelake.sources.topics import read_topic_stream
 from tidelake.streaming.alerts import AlertStream, flush_alerts, start_alert_stream
 from tidelake.streaming.changelog import (
-    first_per_key, latest_per_key, read_log, resolve_sums, start_changelog, window_counts,
+    first_per_key, read_log, resolve_sums, start_changelog, start_merging, window_counts,
 )
 from tidelake.streaming.topics import CONTACT_ROWS, RAW_MESSAGES, consume_topic, read_sink, run_available
 from tidelake.streaming.topics import topic_to_table as stream_topic_to_table
@@ -114,32 +115,37 @@ def contacts_dedup_stream(spark: SparkSession, tables_dir: str, out: str | None
 # --- newest record per contact -------------------------------------------------------------------
 
 STATE_COLUMNS = ["username", "first_name", "last_name", "email", "date_created", "source_partition", "source_offset"]
-STATE_LOG_SCHEMA = ("username string, first_name string, last_name string, email string, date_created timestamp, "
+STATE_SCHEMA = ("username string, first_name string, last_name string, email string, date_created timestamp, "
                     "timestamp timestamp, source_partition int, source_offset bigint")
 def record_order() -> F.Column:
     """Creation time, then broker time, partition and offset: the order in which records are newer."""
     return F.struct("date_created", "timestamp", "source_partition", "source_offset")
 
 
-def upsert_batch(batch: DataFrame) -> DataFrame:
+def current_records(path: str, buckets: int = 16) -> KeyedTable:
+    """The table that holds each username's newest record."""
+    return KeyedTable(path, STATE_SCHEMA, ["username"], record_order(), buckets)
+
+
+def newest_records(batch: DataFrame) -> DataFrame:
+    """The readable contact records of a batch of messages, named by the message they came in."""
     rows = parsed_contacts(batch).filter(F.col("username").isNotNull() & F.col("date_created").isNotNull())
-    rows = rows.select(*CONTACT_FIELDS, "timestamp", F.col("partition").alias("source_partition"),
+    return rows.select(*CONTACT_FIELDS, "timestamp", F.col("partition").alias("source_partition"),
                        F.col("offset").alias("source_offset"))
-    return latest_per_key(rows, ["username"], record_order())
 
 
 def contact_current_state(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The newest record per username, merged from the contact stream batch by batch.
+    """The newest record per username, in a table that each batch of the contact stream is merged into.
 
     A record replaces the current one only when it is newer by creation time (then broker time,
-    partition, offset), so a late message never overwrites a newer record.
+    partition, offset), so a late message never overwrites a newer record. A repeated batch changes nothing.
     """
     use_utc(spark)
     work = new_work_dir(spark, "contact_current_state", out)
+    current = current_records(f"{work}/contacts")
     stream = read_topic_stream(spark, topic_source(tables_dir), [CONTACT_TOPIC])
-    run_available(start_changelog(stream, upsert_batch, f"{work}/log", f"{work}/checkpoint", trigger=ONCE))
-    log = read_log(spark, f"{work}/log", STATE_LOG_SCHEMA).drop("batch_id")
-    return latest_per_key(log, ["username"], record_order()).select(*STATE_COLUMNS)
+    run_available(start_merging(stream, newest_records, current, f"{work}/checkpoint", trigger=ONCE))
+    return current.read(spark).select(*STATE_COLUMNS)
 
 
 # --- continuously evaluated memory alert ---------------------------------------------------------

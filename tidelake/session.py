@@ -38,6 +38,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of repeated JSON keys count in VARIANT documents, as it does with a declared schema."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -77,6 +77,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def discard_own(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder. Only for folders that the caller itself has just written."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file (not a folder), asked of its Hadoop file system."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,6 @@
-"""Streams maintained as change logs: running aggregates, deduplicated and upserted tables.
+"""Streams maintained as change logs (running aggregates, deduplicated tables) or merged into keyed tables.
 
-Parquet tables cannot update rows in place, so these streams write each micro-batch's result to
+Parquet tables cannot update rows in place, so change-log streams write each micro-batch's result to
 its own ``batch_id=<n>`` partition of a log (an idempotent overwrite: a batch replayed after a
 failure replaces its own output, never doubling it) and readers resolve the log into the current
 table (merge on read). Each batch is pre-reduced before it is written, so a hot key adds at most
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.sinks.files import path_exists
+from tidelake.sinks.keyed import KeyedTable
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
@@ -34,6 +35,17 @@ def start_changelog(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame],
     return writer.start()
 
 
+def start_merging(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], table: KeyedTable, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Merge the rows that ``prepare`` makes of each micro-batch into a keyed table."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(prepare(batch), f"batch-{batch_id}")
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def read_log(spark: SparkSession, log: str, schema: str | None = None) -> DataFrame:
     """All rows of a change log (with their ``batch_id``).
 
@@ -71,11 +83,15 @@ def pick(batch: DataFrame, keys: list[str], order: Column, latest: bool) -> Data
 
 
 def first_per_key(batch: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """Rows whose keys are all non-null keep only the first per key by ``order``; others all stay."""
-    keyed = F.lit(True)
+    """Rows whose keys are all non-null keep only the first per key by ``order``; others all stay.
+
+    ``order`` must tell any two messages apart: rows with a null key are grouped by it, in the same pass.
+    """
+    any_null = F.lit(False)
     for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
-    return pick(batch.filter(keyed), keys, order, latest=False).unionByName(batch.filter(~keyed))
+        any_null = any_null | F.col(k).isNull()
+    alone = batch.withColumn("__alone", F.when(any_null, order))
+    return pick(alone, [*keys, "__alone"], order, latest=False).drop("__alone")
 
 
 def latest_per_key(batch: DataFrame, keys: list[str], order: Column) -> DataFrame:
