@@ -131,3 +131,16 @@ def test_alert_job_emits_every_tick_once_over_restarts(spark, tmp_path):
     add([900])
     ticks = run()
     assert sorted(ticks) == [start + dt.timedelta(seconds=s) for s in (*range(0, 895, 5), *range(900, 1200, 5))]
+    add(range(1900, 2000, 5))
+    assert sorted(run()) == [start + dt.timedelta(seconds=s) for s in (*range(0, 895, 5), *range(900, 1200, 5), *range(1900, 2295, 5))]
+
+
+def test_alerts_end_when_samples_after_a_restart_are_low(spark, tmp_path):
+    """Made-up samples: five minutes above the threshold, and after a restart below it."""
+    start = dt.datetime(2026, 3, 2)
+    for value, seconds in ((2.0, range(0, 300, 5)), (0.5, range(300, 600, 5))):
+        rows = [("s", start + dt.timedelta(seconds=s), value, MEMORY) for s in seconds]
+        frame = spark.createDataFrame(rows, "series string, ts timestamp, value double, metric string")
+        frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "metric_samples.parquet"))
+        ticks = memory_alert_stream(spark, str(tmp_path), out=str(tmp_path / "job"))
+        assert ticks.count() == (119 if value > 1 else 60)

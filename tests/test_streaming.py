@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidelake.operators import metrics as M
 from tidelake.sources.files import read_table_stream
 from tidelake.sources.topics import ENVELOPE, TopicSource
-from tidelake.streaming.alerts import AlertStream, flush_alerts, start_alert_stream
+from tidelake.streaming.alerts import AlertRule, current_alerts, start_alert_stream
 from tidelake.streaming.changelog import latest_per_key, read_log, start_changelog
 from tidelake.streaming.topics import consume_topic, run_available, topic_to_table
 
@@ -85,47 +85,37 @@ def _samples(n_series=4, n=400, seed=5):
     return rows
 
 
-def test_alert_stream_equals_batch_whatever_the_cuts(spark, tmp_path):
-    rows = _samples()
-    schema = "series string, ts timestamp, value double"
-    batch = M.sustained_alert(M.metric_total(spark.createDataFrame(rows, schema)), 1.0, 60, 5)
-    expected = sorted((r.tick, r.total, r.state, r.active_since) for r in batch.collect())
-
-    shuffled = rows[:]
-    random.Random(9).shuffle(shuffled)
-    folder = str(tmp_path / "samples")
-    cut = len(shuffled) // 3
-    spark.createDataFrame(shuffled[:cut], schema).coalesce(1).write.parquet(folder, mode="append")
-    alert = AlertStream(str(tmp_path / "alert"), 1.0, 60, 5, 300, lateness_seconds=10 ** 6)
-    checkpoint = str(tmp_path / "ckpt")
-    query = start_alert_stream(read_table_stream(spark, folder, 1), alert, checkpoint, trigger=ONCE)
-    run_available(query)
-    for part in (shuffled[cut:2 * cut], shuffled[2 * cut:]):
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(folder, mode="append")
-    query = start_alert_stream(read_table_stream(spark, folder, 1), alert, checkpoint, trigger=ONCE)
-    run_available(query)
-    flush_alerts(spark, alert)
-    got = sorted((r.tick, r.total, r.state, r.active_since) for r in alert.alerts(spark).collect())
-    assert len(got) == len(expected)
-    for g, e in zip(got, expected):
-        assert g[0] == e[0] and abs(g[1] - e[1]) < 1e-9 and g[2:] == e[2:]
-
-
-def test_alert_batch_replay_is_idempotent(spark, tmp_path):
-    rows = sorted(_samples(n_series=2, n=200, seed=11), key=lambda r: r[1])  # batches cut in time order
-    schema = "series string, ts timestamp, value double"
-    half = len(rows) // 2
-    alert = AlertStream(str(tmp_path / "alert"), 1.0, 60, 5, 300, lateness_seconds=600)
-    first = spark.createDataFrame(rows[:half], schema)
-    second = spark.createDataFrame(rows[half:], schema)
-    for batch_id, batch in ((0, first), (1, second), (1, second)):  # batch 1 replayed after a failure
-        lo, hi = alert.stage(batch, batch_id)
-        alert.advance(spark, batch_id, lo, hi)
-    flush_alerts(spark, alert)
-    got = alert.alerts(spark)
-    assert got.count() == got.select("tick").distinct().count()
-    expected = M.sustained_alert(M.metric_total(spark.createDataFrame(rows, schema)), 1.0, 60, 5)
-    assert sorted(r.tick for r in got.collect()) == sorted(r.tick for r in expected.collect())
+SAMPLES = "series string, ts timestamp, value double"
+
+
+def _states(frame):
+    return sorted((r.tick, round(r.total, 6), r.state, r.active_since) for r in frame.collect())
+
+
+def test_alert_stream_equals_batch_at_every_stop(spark, tmp_path):
+    rows = sorted(_samples(), key=lambda r: r[1])
+    dice = random.Random(9)
+    folder, rule = str(tmp_path / "samples"), AlertRule(1.0, 60, 5, 300, lateness_seconds=60)
+    written = []
+    for part in range(4):
+        chunk = rows[part * len(rows) // 4:(part + 1) * len(rows) // 4]
+        dice.shuffle(chunk)
+        if part:  # within the allowed lateness, samples may arrive late
+            chunk += held
+        held = [r for r in chunk if part < 3 and r[1] > max(c[1] for c in chunk) - dt.timedelta(seconds=30)][::3]
+        chunk = [r for r in chunk if r not in held]
+        spark.createDataFrame(chunk, SAMPLES).coalesce(1).write.parquet(folder, mode="append")
+        stream = read_table_stream(spark, folder, 1)
+        run_available(start_alert_stream(stream, rule, str(tmp_path / "ticks"), str(tmp_path / "ckpt"), trigger=ONCE))
+        so_far = spark.read.parquet(folder)
+        expected = M.sustained_alert(M.metric_total(so_far), rule.threshold, rule.hold_seconds, rule.step_seconds)
+        assert _states(current_alerts(so_far, rule, str(tmp_path / "ticks"))) == _states(expected)
+        ticks = {r.tick: r for r in spark.read.parquet(str(tmp_path / "ticks")).collect()}
+        assert spark.read.parquet(str(tmp_path / "ticks")).count() == len(ticks)
+        written.append(ticks)
+    assert len(written[0]) < len(written[-1])
+    for earlier, later in zip(written, written[1:]):
+        assert all(later[tick] == row for tick, row in earlier.items())
 
 
 def test_stream_job_rerun_on_same_folder_adds_nothing(spark, small_tables, tmp_path):

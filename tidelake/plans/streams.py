@@ -14,9 +14,9 @@ from tidelake.plans.contacts import CONTACT_TOPIC, CONTACTS_PARSED_SQL, parsed_c
 from tidelake.plans.metrics import HOLD_SECONDS, LOOKBACK_SECONDS, MEMORY, STEP_SECONDS, TOTAL_THRESHOLD
 from tidelake.session import new_work_dir, use_utc
 from tidelake.sinks.keyed import KeyedTable
-from tidelake.sources.files import read_table_stream
+from tidelake.sources.files import read_table_stream, table
 from tidelake.sources.topics import read_topic_stream
-from tidelake.streaming.alerts import AlertStream, flush_alerts, start_alert_stream
+from tidelake.streaming.alerts import AlertRule, current_alerts, start_alert_stream
 from tidelake.streaming.changelog import (
     first_per_key, read_log, resolve_sums, start_changelog, start_merging, window_counts,
 )
@@ -150,24 +150,20 @@ def contact_current_state(spark: SparkSession, tables_dir: str, out: str | None
 
 # --- continuously evaluated memory alert ---------------------------------------------------------
 
-def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int | None = None,
+def memory_alert_stream(spark: SparkSession, tables_dir: str, lateness_seconds: int = 600,
                         out: str | None = None) -> DataFrame:
     """The high-memory rule evaluated over the metric samples as they stream in.
 
-    Each tick's state is emitted once. The table ends, so by default all ticks wait for its end and the
-    order of its rows doesn't matter. With ``lateness_seconds``, a tick is emitted as soon as the newest
-    sample is that far ahead, and later samples no longer change it.
+    Each tick is written once, when the newest sample is ``lateness_seconds`` ahead of it; the ticks after
+    that are evaluated on reading. Samples in files that are there at the first start may be in any order.
     """
     use_utc(spark)
     work = new_work_dir(spark, "memory_alert_stream", out)
-    alert = AlertStream(f"{work}/alert", TOTAL_THRESHOLD, HOLD_SECONDS, STEP_SECONDS, LOOKBACK_SECONDS,
-                        lateness_seconds)
-    stream = read_table_stream(spark, f"{tables_dir.rstrip('/')}/metric_samples.parquet")
-    samples = stream.filter(F.col("metric") == MEMORY).select("series", "ts", "value")
-    query = start_alert_stream(samples, alert, f"{work}/checkpoint", trigger=ONCE)
-    run_available(query)
-    flush_alerts(spark, alert)
-    return alert.alerts(spark)
+    rule = AlertRule(TOTAL_THRESHOLD, HOLD_SECONDS, STEP_SECONDS, LOOKBACK_SECONDS, lateness_seconds)
+    stream = read_table_stream(spark, f"{tables_dir.rstrip('/')}/metric_samples.parquet").where(F.col("metric") == MEMORY)
+    run_available(start_alert_stream(stream, rule, f"{work}/ticks", f"{work}/checkpoint", trigger=ONCE))
+    return current_alerts(table(spark, tables_dir, "metric_samples").where(F.col("metric") == MEMORY), rule, f"{work}/ticks")
+
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): the final tables the streams produce, over the topic envelope table.
