@@ -41,6 +41,7 @@ CASES = [
     (lake.lake_storage_summary, lake.LAKE_STORAGE_SUMMARY_SQL),
     (lake.vacuum_lake, lake.VACUUM_LAKE_SQL),
     (lake.small_file_report, lake.SMALL_FILE_REPORT_SQL),
+    (lake.restorable_versions, lake.RESTORABLE_VERSIONS_SQL),
     (ingestion.rental_customers_to_raw, ingestion.JDBC_TO_RAW_SQL),
     (ingestion.rental_customers_flow, ingestion.EXTRACT_TRANSFORM_LOAD_SQL),
     (publishing.table_to_index, publishing.TABLE_TO_INDEX_SQL),

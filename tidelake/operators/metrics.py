@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelake.operators.running import running_aggregate
+from tidelake.operators.running import with_summary
 
 MICROS = 1_000_000
+#: Ticks whose runs are found together in one task.
+STRETCH_TICKS = 10_000
 
 
 def dedupe_samples(samples: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -81,23 +83,30 @@ def metric_total(samples: DataFrame, step_seconds: int = 5, lookback_seconds: in
 
 def alert_runs(values: DataFrame, value: str, threshold: float, step_seconds: int = 5,
                by: tuple[str, ...] = ()) -> DataFrame:
-    """Ticks with ``value > threshold`` and the first tick of the run each belongs to.
+    """Ticks with ``value > threshold`` and the first tick of the run each belongs to (``active_since``).
 
-    A run is a maximal sequence of ticks ``step`` apart that are all above the threshold; a
-    missing tick or one at or below it ends the run. Runs are numbered by the classic
-    gaps-and-islands key ``tick - step * row_number()``, which is constant within a run. Output
-    adds ``active_since``.
+    A run is a maximal sequence of ticks ``step`` apart that are all above the threshold; a missing tick or
+    one at or below it ends the run. Time is cut into stretches of ``STRETCH_TICKS``, each with a task of its
+    own. A summary per stretch tells whether its first run goes on from the stretch before and since when its
+    last run is open, so a run of any length spreads over as many tasks as it has stretches.
     """
     step = step_seconds * MICROS
     above = values.filter(F.col(value) > F.lit(threshold))
-    if by:
-        numbered = above.withColumn("__n", F.row_number().over(Window.partitionBy(*by).orderBy("tick")))
-    else:
-        # One rule over all series: number the ticks with a chunked running count, not one window.
-        numbered = running_aggregate(above, [], "tick", F.lit(1), "sum", output="__n")
-    keyed = numbered.withColumn("__run", F.unix_micros("tick") - F.col("__n").cast("bigint") * F.lit(step)).drop("__n")
-    run = Window.partitionBy(*by, "__run")
-    return keyed.withColumn("active_since", F.min("tick").over(run)).drop("__run")
+    above = above.withColumn("__stretch", F.floor(F.unix_micros("tick") / F.lit(step * STRETCH_TICKS)))
+    inside = Window.partitionBy(*by, "__stretch").orderBy("tick")
+    follows = F.coalesce(F.unix_micros("tick") - F.unix_micros(F.lag("tick").over(inside)) == step, F.lit(False))
+    local = above.withColumn("__start", F.when(~follows, F.col("tick"))).withColumn("__since", F.max("__start").over(inside)).drop("__start")
+    ends = local.groupBy(*by, "__stretch").agg(F.min("tick").alias("__first"), F.max("tick").alias("__last"), F.max("__since").alias("__open"))
+    order = Window.partitionBy(*by).orderBy("__stretch")
+    goes_on = F.coalesce(F.unix_micros("__first") - F.unix_micros(F.lag("__last").over(order)) == step, F.lit(False))
+    ends = ends.withColumn("__goes_on", goes_on)
+    # A stretch that is one run from the stretch before to its end opens none of its own.
+    opened = F.when(~F.col("__goes_on") | (F.col("__open") != F.col("__first")), F.col("__open"))
+    carried = F.last(opened, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.select(*by, "__stretch", F.when(F.col("__goes_on"), F.col("__first")).alias("__first"), carried.alias("__carried"))
+    joined = with_summary(local, ends, [*by, "__stretch"])
+    since = F.when(F.col("__since") == F.col("__first"), F.col("__carried")).otherwise(F.col("__since"))
+    return joined.withColumn("active_since", since).drop("__stretch", "__since", "__first", "__carried")
 
 
 def alert_state(tick: Column, active_since: Column, hold_seconds: int) -> Column:

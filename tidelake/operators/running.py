@@ -36,7 +36,7 @@ def _numeric(df: DataFrame, order: str) -> Column:
     return F.col(order).cast("double")
 
 
-def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+def with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
     """Add a summary's columns to the rows of the same keys; null keys match each other."""
     renamed = summary.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
                              *[c for c in summary.columns if c not in keys])
@@ -57,7 +57,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: str, value: str | C
     position = _numeric(df, order)
     extent = F.struct(F.min(position).alias("lo"), F.max(position).alias("hi"))
     if keys:
-        located = _with_summary(df, df.groupBy(*keys).agg(extent.alias("__extent")), keys)
+        located = with_summary(df, df.groupBy(*keys).agg(extent.alias("__extent")), keys)
     else:
         located = df.withColumn("__extent", df.select(extent).scalar())
     width = (F.col("__extent.hi") - F.col("__extent.lo") + F.lit(1.0)) / F.lit(float(chunks))
@@ -71,6 +71,6 @@ def running_aggregate(df: DataFrame, keys: list[str], order: str, value: str | C
     carried = summary.select(*keys, "__chunk", agg("__chunk_total").over(earlier).alias("__carried"))
     # The summary has one row per (key, chunk); adaptive execution broadcasts it when its measured
     # size is under the broadcast threshold and joins by shuffle otherwise.
-    joined = _with_summary(with_inner, carried, [*keys, "__chunk"])
+    joined = with_summary(with_inner, carried, [*keys, "__chunk"])
     return joined.withColumn(output, combine(F.col("__inner"), F.col("__carried"))).drop(
         "__v", "__chunk", "__inner", "__carried")
