@@ -9,14 +9,14 @@ from tidelake.plans import consumers, matches, objects
 def test_keys_with_far_apart_orders_each_spread_over_chunks(spark, monkeypatch):
     rows = [("a", i, i % 7) for i in range(400)] + [("b", 10**9 + i, i % 5) for i in range(400)] + [(None, 3, 1), (None, 4, 2)]
     chunks = {}
-    joined = running._with_summary
+    joined = running.with_summary
 
     def watched(left, summary, keys):
         if "__chunk" in keys:
             chunks.update({r[keys[0]]: r["n"] for r in summary.groupBy(keys[0]).agg(F.count("*").alias("n")).collect()})
         return joined(left, summary, keys)
 
-    monkeypatch.setattr(running, "_with_summary", watched)
+    monkeypatch.setattr(running, "with_summary", watched)
     df = spark.createDataFrame(rows, "k string, o long, v long")
     found = {(r["k"], r["o"]): r["total"] for r in running.running_aggregate(df, ["k"], "o", "v", output="total", chunks=20).collect()}
     totals, expected = {}, {}
@@ -35,6 +35,16 @@ def test_schema_profile_reaches_every_level(spark, tmp_path):
     assert paths == {"$", "$.text", "$.a", "$.a.b", "$.a.b[]", "$.a.b[].c", "$.a.b[].c.d", "$.a.b[].c.d.e", "$.a.b[].c.d.e.f"}
 
 
+def test_schema_profile_of_200_levels(spark, tmp_path):
+    """Made-up documents: one nested 200 deep, in objects and arrays by turns, and a flat one."""
+    deep = '{"a":[' * 100 + "1" + "]}" * 100
+    rows = [("landing", f"{i}.json", 0, None, bytearray(d.encode())) for i, d in enumerate([deep, '{"a":"x"}'])]
+    spark.createDataFrame(rows, "bucket string, object_key string, size long, modified_at timestamp, content binary") \
+        .write.parquet(str(tmp_path / "bucket_objects.parquet"))
+    found = {r["path"]: r["documents"] for r in objects.json_schema_profile(spark, str(tmp_path)).collect()}
+    assert len(found) == 201 and found["$"] == found["$.a"] == 2 and found["$" + ".a[]" * 100] == 1
+
+
 def test_standings_count_each_match_once_and_share_ranks(spark, tmp_path):
     games = [("1", "1990", "Group A", "X", "2", "1", "Y"), ("1", "1990", "Group A", "X", "2", "1", "Y"),
              ("2", "1990", "Group A", "Z", "0", "0", "W"), ("3", "1990", "Final", "X", "9", "0", "Z"), ("4", "1990", "Group A", "X", "?", "0", "Z")]

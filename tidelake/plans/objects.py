@@ -64,11 +64,28 @@ def json_schema_profile(spark: SparkSession, tables_dir: str, bucket: str = LAND
     """
     docs = read_json_docs(_store(spark, tables_dir), bucket).filter("valid")
     depth = docs.agg(F.max(_nesting(F.col("doc")))).first()[0] or 0
-    paths = docs.select("object_key", F.explode(_variant_paths(F.col("doc"), depth)).alias("p"))
-    per_path = paths.groupBy(F.col("p.path").alias("path")).agg(
+    entries = docs.select("object_key", F.struct(F.lit("$").alias("path"), F.col("doc").alias("value")).alias("entry"))
+    profile = _profile(entries, min(depth, LEVELS_AT_ONCE - 1))
+    # A path has one depth, so deeper levels add rows of their own. They start from stored values, which keeps the plan small.
+    while depth >= LEVELS_AT_ONCE:
+        depth -= LEVELS_AT_ONCE
+        below = new_work_dir(spark, "json_levels")
+        entries.select("object_key", F.explode(_variant_levels(F.col("entry"), LEVELS_AT_ONCE)[-1]).alias("entry")).write.parquet(below)
+        entries = spark.read.parquet(below)
+        profile = profile.unionByName(_profile(entries, min(depth, LEVELS_AT_ONCE - 1)))
+    return profile
+
+
+#: Levels of nesting that one pass over the documents reaches.
+LEVELS_AT_ONCE = 8
+
+
+def _profile(entries: DataFrame, depth: int) -> DataFrame:
+    """The type and number of documents of each path, from the given entries to ``depth`` levels below them."""
+    paths = entries.select("object_key", F.explode(F.concat(*_variant_levels(F.col("entry"), depth))).alias("p"))
+    return paths.groupBy(F.col("p.path").alias("path")).agg(
         F.schema_of_variant_agg(F.col("p.value")).alias("type"), F.count_distinct("object_key").alias("documents")
     )
-    return per_path.select("path", "type", "documents")
 
 
 _PATH_VALUE = "array<struct<path:string,value:variant>>"
@@ -101,14 +118,12 @@ def _nesting(doc: F.Column) -> F.Column:
     return F.aggregate(steps, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), deeper, lambda r: r["most"])
 
 
-def _variant_paths(doc: F.Column, depth: int) -> F.Column:
-    """Array of ``(path, value)`` for the document and its fields and elements down to ``depth`` levels."""
-    level = F.array(F.struct(F.lit("$").alias("path"), doc.alias("value")))
-    out = level
+def _variant_levels(entry: F.Column, depth: int) -> list[F.Column]:
+    """Per level, from the entry itself to ``depth`` levels below it, an array of ``(path, value)``."""
+    levels = [F.array(entry)]
     for _ in range(depth):
-        level = F.flatten(F.transform(level, _children))
-        out = F.concat(out, level)
-    return out
+        levels.append(F.flatten(F.transform(levels[-1], _children)))
+    return levels
 
 
 def list_objects(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
