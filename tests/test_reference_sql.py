@@ -5,11 +5,12 @@ import os
 import pytest
 
 from tests.compare import compare
-from tidelake.plans import consumers, contacts, ingestion, lake, matches, metrics, objects, people, pods, publishing, services, streams, topics
+from tidelake.plans import consumers, contacts, directory, ingestion, lake, matches, metrics, objects, people, pods, publishing, services, streams, topics
 
 CASES = [
     (consumers.consumer_group_lag, consumers.CONSUMER_GROUP_LAG_SQL),
     (matches.group_standings, matches.GROUP_STANDINGS_SQL),
+    (directory.contact_directory, directory.CONTACT_DIRECTORY_SQL),
     (contacts.top_email_domains, contacts.TOP_EMAIL_DOMAINS_SQL),
     (contacts.hot_user_report, contacts.HOT_USER_REPORT_SQL),
     (contacts.contacts_validation, contacts.CONTACTS_VALIDATION_SQL),

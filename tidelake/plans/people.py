@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.maintenance.compaction import compact_table, load_history
-from tidelake.maintenance.vacuum import vacuum_files
+from tidelake.maintenance.compaction import load_history
+from tidelake.maintenance.upkeep import TableUpkeep
 from tidelake.operators.running import running_aggregate
 from tidelake.operators.transforms import filter_keywords, hash_bucket
 from tidelake.session import new_work_dir, use_utc
@@ -93,19 +95,20 @@ def append_and_report(spark: SparkSession, tables_dir: str, out: str | None = No
 def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=None,
                         keywords: tuple[str, ...] = SEARCH_CITIES, buckets: int = BUCKETS,
                         keys: tuple[str, ...] = ("name",), column: str = "address") -> DataFrame:
-    """Compact and vacuum a table, then bucket rows by ``keys`` and keep those whose ``column`` names a keyword.
+    """Compact a table and list what vacuum may delete, then bucket rows by ``keys`` and keep those whose ``column`` names a keyword.
 
-    The compacted copy is written under ``work``; vacuum deletes retired files past the retention
-    only inside ``work``. The result is written as one sub-table per bucket (``id=<n>`` partitions)
+    It can be run again and again on the same ``work`` folder: each run merges the small files that have come
+    since, and lists under ``work/expired`` the files that any run replaced more than 168 hours before. The result is written as one sub-table per bucket (``id=<n>`` partitions)
     and returned as read back from there, with the table's columns followed by ``id``.
     """
     use_utc(spark)
-    compacted = f"{work}/compacted"
-    retired = compact_table(spark, table_path, compacted)
-    vacuum_files(retired, as_of or F.current_timestamp(), 168, dry_run=False, owned_root=work)
-    rows = spark.read.parquet(compacted)
+    upkeep = TableUpkeep(table_path, f"{work}/upkeep")
+    now = as_of or dt.datetime.now(dt.timezone.utc)
+    upkeep.run(spark, now)
+    upkeep.expired(spark, now).write.mode("overwrite").parquet(f"{work}/expired")
+    rows = upkeep.read(spark)
     found = filter_keywords(hash_bucket(rows, list(keys), buckets), column, list(keywords))
-    out = split_by_bucket(found, "id", f"{work}/by_bucket")
+    out = split_by_bucket(found, "id", new_work_dir(spark, "by_bucket"))
     return out.select(*rows.columns, F.col("id").cast("bigint").alias("id"))
 
 

@@ -58,18 +58,19 @@ def is_hidden(key: str | F.Column) -> F.Column:
     return name.startswith("_") | name.startswith(".")
 
 
-def read_json_objects(store: DataFrame, bucket: str, suffix: str = ".json", schema=None) -> DataFrame:
+def read_json_objects(store: DataFrame, bucket: str, suffix: str = ".json", schema=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each object whose key ends in ``suffix`` as one JSON document (VARIANT).
 
     An array stays one document and a scalar is a document too. Empty or malformed content (or
     invalid UTF-8) gives a null ``doc`` and ``valid`` false; the JSON literal null is valid. With a
-    declared ``schema`` (StructType or DDL) the document is also read into a ``parsed`` struct.
+    declared ``schema`` (StructType or DDL) the document is also read into a ``parsed`` struct. ``keep`` names
+    further columns of the store to carry along.
     """
     text = F.col("content").cast("string")
     doc = json_document("content")
     out = (
         store.filter((F.col("bucket") == bucket) & F.col("object_key").endswith(suffix))
-        .select("bucket", "object_key", doc.alias("doc"), text.alias("__text"))
+        .select("bucket", "object_key", *keep, doc.alias("doc"), text.alias("__text"))
         .withColumn("valid", F.col("doc").isNotNull())
     )
     if schema is not None:
