@@ -27,7 +27,7 @@ from tidelake.llm.tables import stored
 
 LETTERS = "A-Za-zÀ-ÿ"
 #: Distinct words that a task counts before it hands its counts on.
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 200_000
 #: Words with one half in common that share an index. More are dealt to several, and searched in each.
 INDEXED_TOGETHER = 50_000
 #: Words searched at once.
