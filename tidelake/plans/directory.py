@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +75,7 @@ def quarantine_replay(spark: SparkSession, tables_dir: str, out: str | None = No
     work = new_work_dir(spark, "quarantine_replay", out)
     quarantined = corrupt_payload_quarantine(spark, tables_dir, f"{work}/messages")
     contacts = KeyedTable(f"{work}/contacts", REPLAYED, ["partition", "offset", "element"])
-    contacts.merge(recovered_contacts(quarantined), new_work_dir(spark, "replay").rsplit("/", 1)[1])
+    contacts.merge(recovered_contacts(quarantined), f"replay-{uuid.uuid4().hex}")
     recovered = contacts.read(spark)
     left = quarantined.join(recovered.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
     left.write.mode("overwrite").parquet(f"{work}/quarantine")

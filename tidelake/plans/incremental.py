@@ -41,7 +41,7 @@ class IncrementalLoad:
         """Load run number ``run``, which began at ``started``, and return the curated table.
 
         Rows carry the run that read them. The mark is stored last: a run that fails is repeated from
-        the same mark, and repeating a finished run reads and writes the same rows again.
+        the same mark, and repeating a finished run changes nothing.
         """
         spark = source.sparkSession
         use_utc(spark)
