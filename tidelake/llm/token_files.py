@@ -1,7 +1,7 @@
 """Token ids as flat binary files that a training job can memory-map.
 
-A folder written here holds, per part, ``<part>.ids`` (unsigned 32-bit little-endian ids, one document
-after another, each closed by an end id) and ``<part>.idx`` (64-bit little-endian starts of the
+A folder written here holds, per part, ``<part>.ids`` (unsigned little-endian ids, one document after
+another, each closed by an end id; of 16 bits if the vocabulary fits, else of 32) and ``<part>.idx`` (64-bit little-endian starts of the
 documents in the part, one more than documents, followed by the document ids). Parts follow each other
 in ascending document order; the sum of the parts before gives a part's base in the whole corpus.
 """
@@ -30,8 +30,8 @@ END_ID = 0
 _BLANK = "\t-\r \x85\xa0  -     　"
 #: A word with the white space before it. No token spans two of these, so each can be encoded alone.
 _UNIT = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-#: Distinct words remembered per worker; the frequent ones come early.
-REMEMBERED = 700_000
+#: Distinct words remembered per worker, and how long they may be; the frequent ones come early.
+REMEMBERED, LONGEST_REMEMBERED = 700_000, 40
 
 
 class WordEncoder:
@@ -43,26 +43,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kind = "<u2" if max(self.tokenizer.get_vocab().values(), default=0) < 2**16 else "<u4"
         self.known: dict[str, bytes] = {}
 
     def _ask(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            if any(s in text for s in self.special):
-                yield self._ask([text])[0]
-                continue
-            units = _UNIT.findall(text)
-            new = [u for u in set(units) if u not in self.known]
-            found = dict(zip(new, self._ask(new), strict=True)) if new else {}
-            if len(self.known) < REMEMBERED:
-                self.known |= found
-                yield b"".join(map(self.known.__getitem__, units))
-            else:
-                yield b"".join([found[u] if u in found else self.known[u] for u in units])
+        return [np.array(e.ids, self.kind).tobytes() for e in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as integers of the encoder's ``kind``."""
+        # A special token may hold white space, so texts with one are encoded whole.
+        units = [[t] if any(s in t for s in self.special) else _UNIT.findall(t) for t in texts]
+        new = list(set().union(*units).difference(self.known))
+        self.known.update(zip(new, self._ask(new), strict=True))
+        encoded = [b"".join(map(self.known.__getitem__, u)) for u in units]
+        full = len(self.known) > REMEMBERED
+        for unit in new:
+            if full or len(unit) > LONGEST_REMEMBERED:
+                del self.known[unit]
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -80,7 +79,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all documents and write them as parts in ascending document order.
 
-    Returns the parts in use: ``part, file, documents, ids, base``. ``folder`` must be shared by all
+    Returns the parts in use: ``part, file, documents, ids, width, base``, where ``width`` is the bytes of an id. ``folder`` must be shared by all
     executors; without one, a new folder under the checkpoint folder is used. A task that runs twice
     writes two files, and only the one of the attempt that counted is listed. Null or empty text gives a
     document of the end id alone. An empty table gives no parts.
@@ -88,12 +87,13 @@ def write_token_files(
     folder = new_work_dir(docs.sparkSession, "token-files", folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, end = None, TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes()
+        part = TaskContext.get().partitionId()
         store, name = None, f"part-{part:06d}-{uuid.uuid4().hex}"
         starts, ids, total = [0], [], 0
         for batch in batches:
             if batch.num_rows and store is None:
                 encoder = word_encoder(tokenizer_file)
+                end = np.array([END_ID], encoder.kind).tobytes()
                 files, path = _opened(folder)
                 files.create_dir(path, recursive=True)
                 store = files.open_output_stream(f"{path}/{name}.ids")
@@ -101,22 +101,22 @@ def write_token_files(
             for begin in range(0, batch.num_rows, 500):
                 for encoded in encoder.encode(batch.column(1).slice(begin, 500).fill_null("").to_pylist()):
                     store.write(encoded + end)
-                    total += len(encoded) // 4 + 1
+                    total += len(encoded) // len(end) + 1
                     starts.append(total)
         if store is None:
             return
         store.close()
         with files.open_output_stream(f"{path}/{name}.idx") as index:
             index.write(np.array(starts + ids, "<i8").tobytes())
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": [name], "documents": [len(ids)], "ids": [total]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": [name], "documents": [len(ids)], "ids": [total], "width": pa.array([len(end)], pa.int32())})
 
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     parts = stored(
-        ordered.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, "part int, file string, documents long, ids long"),
+        ordered.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, "part int, file string, documents long, ids long, width int"),
         "token-parts",
     )
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.select("part", F.concat(F.lit(f"{folder}/"), "file").alias("file"), "documents", "ids", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
+    return parts.select("part", F.concat(F.lit(f"{folder}/"), "file").alias("file"), "documents", "ids", "width", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
 
 
 def mapped(uri: str, kind: str) -> np.ndarray:
@@ -132,16 +132,16 @@ def read_token_files(parts: DataFrame) -> DataFrame:
     """One row per document from the files: ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` counts all ids of the documents before it; ``n_tokens`` includes the end id; the checksum
-    covers the document's bytes in the file.
+    covers the document's ids as 32-bit integers, whatever their width in the file.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, index = mapped(row["file"] + ".ids", "<u4"), mapped(row["file"] + ".idx", "<i8")
+                ids, index = mapped(row["file"] + ".ids", f"<u{row['width']}"), mapped(row["file"] + ".idx", "<i8")
                 n = row["documents"]
                 starts = np.asarray(index[: n + 1])
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 columns = [np.asarray(index[n + 1 :]), starts[:-1] + row["base"], np.diff(starts), np.array(sums, np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
