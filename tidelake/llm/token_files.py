@@ -145,5 +145,6 @@ def read_token_files(parts: DataFrame) -> DataFrame:
                 columns = [np.asarray(index[n + 1 :]), starts[:-1] + row["base"], np.diff(starts), np.array(sums, np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = parts.repartition(F.col("part"))
+    # With a number given, adaptive execution doesn't merge the few rows into one task.
+    spread = parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
