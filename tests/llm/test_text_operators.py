@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from pathlib import Path
 import random
 import zlib
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake.llm import curriculum, jaccard, language, lines, neighbours, pieces, quality, repeats, token_counts, token_files
+from tidelake.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " ", "\n\n", "a", "one two", "x " * 3000, "é ü 日本 😀 ▁ ok\x00", "same line\nsame line\n same line", "  two  blanks \n next"]
@@ -209,3 +211,12 @@ def test_empty_tables(spark):
         neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
     ]
     assert all(r.isEmpty() for r in results)
+
+
+def test_only_results_stay_on_disk(spark, docs):
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "tidelake"
+    before = set(folder.iterdir()) if folder.exists() else set()
+    groups, shortened = jaccard.link_groups(docs), lines.remove_repeated_lines(docs)
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before}
+    assert left <= {"ngram-groups", "repeated-lines", "links"}
+    assert groups.count() == shortened.count() == docs.count()

@@ -16,21 +16,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.arrow_text import STEP, buffer_of, mixed, slices, windows_of, words_of
-from tidelake.llm.tables import connected_groups, stored
+from tidelake.llm.tables import connected_groups, discard, stored
 
 #: Ratio between the largest and smallest set size of a band.
 BAND = 1.15
 #: Members of a group that are compared at once with as many others.
 BLOCK = 1000
+#: The index is matched in so many turns, by ranges of its keys, to shuffle the keys of only one at a time.
+TURNS = 4
+KEYS = [f"keys_{turn}" for turn in range(TURNS)]
+STARTS = np.array([turn * 2**64 // TURNS for turn in range(TURNS)], np.uint64)
 
 
 @lru_cache(maxsize=4096)
@@ -111,8 +115,10 @@ def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
             sets = shingle_sets(part.column("text"), words)
             whole = np.array([[s.sum(dtype=np.uint64), mixed(s ^ STEP).sum(dtype=np.uint64)] for s in sets]).view(np.int64)
             columns = [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1])]
-            columns.append(_lists([segment_keys(s, percent) if len(s) else s for s in sets]))
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "keys"])
+            keys = [segment_keys(s, percent) if len(s) else s for s in sets]
+            cuts = [[*np.searchsorted(k, STARTS), len(k)] for k in keys]
+            columns += [_lists([k[c[t] : c[t + 1]] for k, c in zip(keys, cuts, strict=True)]) for t in range(TURNS)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", *KEYS])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -184,24 +190,32 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     Equal sets are compared once.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    keys = ", ".join(f"{k} array<long>" for k in KEYS)
     indexed = stored(
-        docs.mapInArrow(partial(_indexed, words=words, percent=percent), "id long, n_shingles long, set_a long, set_b long, keys array<long>"),
+        docs.mapInArrow(partial(_indexed, words=words, percent=percent), f"id long, n_shingles long, set_a long, set_b long, {keys}"),
         "ngram-index",
     )
-    firsts = indexed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
+    sizes = stored(indexed.drop(*KEYS), "ngram-sizes")
+    firsts = sizes.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first"))
     firsts = stored(firsts, "ngram-sets")
-    keyed = indexed.where("n_shingles > 0").join(firsts.select(F.col("first").alias("id")).hint("merge"), "id", "left_semi").select(F.explode("keys").alias("key"), "id")
-    keyed = stored(keyed, "ngram-keys")
-    leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("key", "leader")
-    leaders = stored(leaders, "ngram-leaders").hint("merge")  # it grows with the corpus: never broadcast
-    pairs = stored(keyed.join(leaders, "key").where("id <> leader").select("id", "leader").distinct(), "ngram-pairs")
+    once = firsts.select(F.col("first").alias("id")).hint("merge")  # it grows with the corpus: never broadcast
+    in_turns = []
+    for keys in KEYS:
+        keyed = indexed.where("n_shingles > 0").select("id", keys).join(once, "id", "left_semi").select("id", F.explode(keys).alias("key"))
+        leader = F.first("id").over(Window.partitionBy("key").orderBy("id"))
+        in_turns.append(stored(keyed.select("id", leader.alias("leader")).where("id <> leader").distinct(), "ngram-pairs"))
+    discard(indexed)
+    pairs = stored(reduce(DataFrame.unionByName, in_turns).distinct(), "ngram-pairs")
+    discard(*in_turns)
     involved = pairs.select("id").union(pairs.select("leader")).distinct()
-    sets = stored(docs.join(involved, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, items array<long>"), "ngram-involved").dropDuplicates(["id"])
+    involved = stored(docs.join(involved, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, items array<long>"), "ngram-involved")
+    sets = involved.dropDuplicates(["id"])
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("items").alias("leader_items")), "leader")
     compared = stored(
         both.mapInArrow(partial(_compared, percent=percent), "id long, leader long, linked boolean, size long, differences array<long>"),
         "ngram-compared",
     )
+    discard(pairs, involved)
     counts = compared.groupBy("leader").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 AND NOT all")
     blocks = F.floor((F.col("n") - 1) / BLOCK).cast("int") + 1
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -210,6 +224,10 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     among = in_blocks.applyInPandas(partial(connected_in_block, percent=percent), "a long, b long")
     with_leader = compared.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     grouped = connected_groups(with_leader.unionByName(among))
-    keys = ["set_a", "set_b", "n_shingles"]
-    classes = firsts.join(grouped.withColumnRenamed("id", "first"), "first", "left").select(*keys, F.coalesce("group", "first").alias("group"))
-    return indexed.drop("keys").join(classes, keys, "left").select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("group", "id").alias("component_id"))
+    discard(compared)
+    same = ["set_a", "set_b", "n_shingles"]
+    classes = firsts.join(grouped.withColumnRenamed("id", "first"), "first", "left").select(*same, F.coalesce("group", "first").alias("group"))
+    found = sizes.join(classes, same, "left").select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("group", "id").alias("component_id"))
+    found = stored(found, "ngram-groups")
+    discard(sizes, firsts)
+    return found

@@ -12,11 +12,12 @@ Everything here is an expression or a join; no Python runs on the executors.
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelake.llm.tables import connected_groups, stored
+from tidelake.llm.tables import connected_groups, discard, stored
 
 #: In alike lines, at most one word in so many is inserted, deleted or replaced.
 WORDS_PER_EDIT = 5
@@ -115,19 +116,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     sketched = stored(sketches(lines.select("content")), "line-sketches")
     # The same line leads in all blocks of a group, so that most of its pairs are the same ones.
     by_key = Window.partitionBy("block").orderBy("key")
-    waiting = None
+    blocks = []
     for turn in range(TURNS):
         keyed = sketched.select("key", "words", F.explode(block_keys(F.col("sketch"), turn)).alias("block"))
         ranked = keyed.select("*", F.row_number().over(by_key).alias("rank"), F.lead("key").over(by_key).alias("next"))
-        shared = stored(ranked.where("rank > 1 OR next IS NOT NULL").drop("next"), "line-blocks")
-        waiting = shared if waiting is None else waiting.unionByName(shared)
+        blocks.append(stored(ranked.where("rank > 1 OR next IS NOT NULL").drop("next"), "line-blocks"))
+    discard(sketched)
+    waiting = reduce(DataFrame.unionByName, blocks)
 
     # The first occurrence stands for all, so that a frequent line is read once.
     wanted = distinct.join(waiting.select("key").distinct(), "key", "left_semi").select("first.id", "first.line", "key")
     contents = lines.join(wanted, ["id", "line", "key"], "left_semi").select("key", in_letters(F.col("content")).alias("content"))
-    contents = stored(contents, "line-contents").dropDuplicates(["key"])
+    involved = stored(contents, "line-contents")
+    contents = involved.dropDuplicates(["key"])
 
-    links, leaders = None, 1
+    links, leaders = [], 1
     while not waiting.isEmpty():
         # The first lines of each block meet all others. Those alike to one lead no more, but stay to be met by later
         # leaders, as they may link them.
@@ -138,7 +141,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             contents.select(F.col("key").alias("b"), F.col("content").alias("other")), "b"
         )
         found = stored(texts.where(alike(F.col("content"), F.col("other"))).select("a", "b"), "line-pairs")
-        links = found if links is None else links.unionByName(found)
+        links.append(found)
         settled = pairs.join(found, ["a", "b"], "left_semi").select("key", "block", F.lit(True).alias("settled")).distinct()
         left = waiting.where(F.col("rank").isNull() | (F.col("rank") > leaders)).join(settled, ["key", "block"], "left")
         left = left.withColumn("leads", F.col("rank").isNotNull() & F.col("settled").isNull())
@@ -148,13 +151,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             F.first("leads").over(in_turn).alias("any"), F.lag("key").over(in_turn).alias("last"), F.lead("key").over(in_turn).alias("next"),
         )
         waiting = stored(ranked.where("any AND (last IS NOT NULL OR next IS NOT NULL)").drop("any", "last", "next"), "line-blocks")
+        discard(*blocks)
+        blocks = [waiting]
         leaders *= 8
+    discard(involved, *blocks)
     kept = distinct.select("key", F.col("first").alias("kept"))
-    if links is not None:
-        members = distinct.join(connected_groups(links).withColumnRenamed("id", "key"), "key", "left")
+    if links:
+        members = distinct.join(connected_groups(reduce(DataFrame.unionByName, links)).withColumnRenamed("id", "key"), "key", "left")
         members = members.withColumn("group", F.coalesce("group", "key"))
         kept = members.join(members.groupBy("group").agg(F.min("first").alias("kept")), "group").select("key", "kept")
-    return lines.join(kept, "key").where(F.col("kept") < place).select("id", "line")
+    repeated = stored(lines.join(kept, "key").where(F.col("kept") < place).select("id", "line"), "repeated-lines")
+    discard(lines, distinct, *links)
+    return repeated
 
 
 def remove_repeated_lines(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.session import new_work_dir
+from tidelake.sinks.files import discard_own
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The folder of each table that ``stored`` wrote and ``discard`` has not deleted yet.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -24,7 +29,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once no step to come reads them."""
+    for table in tables:
+        discard_own(table.sparkSession, _FOLDERS.pop(table))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -55,6 +68,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         unsettled = turned.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a").unionByName(
             turned.select("a").join(turned.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
         )
+        discard(edges)
         edges = turned
         if unsettled.isEmpty():
             break
