@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidelake.llm import curriculum, jaccard, language, lines, neighbours, pieces, quality, repeats, token_counts, token_files
+from tidelake.llm import curriculum, jaccard, jobs, language, lines, neighbours, pieces, quality, repeats, token_counts, token_files
 from tidelake.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -220,3 +220,13 @@ def test_only_results_stay_on_disk(spark, docs):
     left = {path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before}
     assert left <= {"ngram-groups", "repeated-lines", "links"}
     assert groups.count() == shortened.count() == docs.count()
+
+
+def test_mixed_sources_say_when_training_reads_each_document(spark, small_tables):
+    found = jobs.mixed_sources(spark, small_tables).collect()
+    assert all(len(r["positions"]) * r["size"] == r["taken"] for r in found)
+    first = [r["positions"][0] for r in found if r["positions"]]
+    assert first == sorted(first) and 0 < first[0] and first[-1] <= 1
+    uses = sorted((position, r["doc_id"]) for r in found for position in r["positions"])
+    read = curriculum.training_order(jobs.table(spark, small_tables, "documents")).select("doc_id").collect()
+    assert [r["doc_id"] for r in read] == [doc_id for _, doc_id in uses]

@@ -73,12 +73,13 @@ def due_time(share: Column, start: Column, end: Column) -> Column:
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """Plan the mix: one row per document with ``doc_id, source, size, source_size, target, repeats,
-    taken, place, start, end``.
+    taken, positions``.
 
     A document's ``place`` is the number of its source's words before it in a fixed random order. The mix
     walks that order again and again until it has the target, so a document's ``repeats`` is the number
     of rounds that reach its middle. Documents are taken whole, so a source misses its target by at most
-    half a document.
+    half a document. ``positions`` has the training time, from 0 to 1, of each use of the document: that
+    at which the source's demand reaches the use's middle.
     Null text has size 0; null sources form one source of their own; documents without words are never
     taken. Equal documents keep one row each. An empty table gives an empty plan.
     """
@@ -98,7 +99,11 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     )
     rounds = F.ceil((F.col("target") - F.col("place") - F.col("size") / 2) / F.greatest("source_size", F.lit(1)))
     repeats = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(MOST_REPEATS), rounds))).otherwise(0).cast("int")
-    return joined.withColumn("repeats", repeats).withColumn("taken", F.col("repeats") * F.col("size"))
+    planned = joined.withColumn("repeats", repeats).withColumn("taken", F.col("repeats") * F.col("size"))
+    share = lambda n: (F.col("place") + n * F.col("source_size") + F.col("size") / 2) / F.greatest("target", F.lit(1.0))
+    due = lambda n: due_time(F.least(share(n), F.lit(1.0)), F.col("start"), F.col("end"))
+    uses = F.filter(F.array(*map(F.lit, range(MOST_REPEATS))), lambda n: n < F.col("repeats"))
+    return planned.withColumn("positions", F.transform(uses, due)).drop("place", "start", "end")
 
 
 def training_order(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
@@ -107,9 +112,6 @@ def training_order(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Keeps the columns of ``docs``. Every repeat has its own position, a whole round after the last.
     """
     plan = mix(docs, id_column, text_column, source_column).where("repeats > 0")
-    share = (F.col("place") + F.col("round") * F.col("source_size") + F.col("size") / 2) / F.greatest("target", F.lit(1.0))
-    positions = plan.withColumn("round", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1))).select(
-        F.col("doc_id").alias("__id"), due_time(F.least(share, F.lit(1.0)), F.col("start"), F.col("end")).alias("__position")
-    )
+    positions = plan.select(F.col("doc_id").alias("__id"), F.explode("positions").alias("__position"))
     joined = docs.join(positions, docs[id_column] == F.col("__id"))
     return joined.repartitionByRange("__position", "__id").sortWithinPartitions("__position", "__id").select(*[docs[c] for c in docs.columns])

@@ -94,9 +94,10 @@ def tokenized_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the training mix takes each document, and its source's target."""
+    """How often and when training takes each document, and its source's target; in the order of first use."""
     plan = curriculum.mix(table(spark, tables_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+    plan = plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats", "positions")
 
 
 def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
