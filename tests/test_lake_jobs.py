@@ -14,6 +14,7 @@ from tidelake.maintenance.compaction import compact_table
 from tidelake.maintenance.vacuum import vacuum_files
 from tidelake.plans.ingestion import csv_to_table, extract_transform_load
 from tidelake.plans.objects import parse_csv_objects
+from tidelake.plans.people import append_loads
 from tidelake.sinks.files import append_table
 from tidelake.sinks.landing import land_files
 from tidelake.sources.jdbc import TableRef
@@ -208,3 +209,17 @@ def test_write_once_and_overwrite_sinks(spark, tmp_path):
         create_parquet(spark.range(4), path)
     overwrite_parquet(spark.range(7), path)
     assert spark.read.parquet(path).count() == 7
+
+
+def test_loads_are_appended_without_a_job_for_each(spark, tmp_path):
+    def append(loads: int, name: str) -> tuple[int, list]:
+        rows = spark.range(4 * loads).select((F.col("id") % loads).alias("load_id"), F.lit("a").alias("name"))
+        spark.sparkContext.setJobGroup(name, name)
+        found = append_loads(rows, str(tmp_path / "people"), str(tmp_path / name)).orderBy("load_id").collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), [tuple(r) for r in found]
+
+    few, report = append(3, "few")
+    assert report == [(0, 4, 4), (1, 4, 8), (2, 4, 12)]
+    many, report = append(40, "many")
+    assert report[:4] == [(0, 8, 8), (1, 8, 16), (2, 8, 24), (3, 4, 28)] and len(report) == 40
+    assert many < few + 20

@@ -12,7 +12,7 @@ from tidelake.maintenance.upkeep import TableUpkeep
 from tidelake.operators.running import running_aggregate
 from tidelake.operators.transforms import filter_keywords, hash_bucket
 from tidelake.session import new_work_dir, use_utc
-from tidelake.sinks.files import append_table, split_by_bucket
+from tidelake.sinks.files import append_partitions, split_by_bucket
 from tidelake.sources.files import table
 
 # The two cities searched for in addresses.
@@ -53,30 +53,23 @@ def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def append_loads(batches: DataFrame, target: str, load_column: str = "load_id", staging: str | None = None) -> DataFrame:
+def append_loads(batches: DataFrame, target: str, staging: str, load_column: str = "load_id") -> DataFrame:
     """Append each load as its own batch, in ascending load order, then report the table after each.
 
-    Every append checks the batch's schema against the table and lands in the load's partition;
-    rows already present are appended again. When ``staging`` is given, the input is first written
-    there partitioned by load, so each append reads only its own load instead of the whole input.
-    Returns ``load_id, rows_loaded, rows_total``.
+    All loads are first written to ``staging`` by one job, a partition for each. Every append then checks the
+    batch's schema against the table and moves the load's files there; rows already present are appended
+    again. Returns ``load_id, rows_loaded, rows_total``.
     """
-    if staging:
-        batches.write.mode("overwrite").partitionBy(load_column).parquet(staging)
-        staged = batches.sparkSession.read.schema(batches.schema).parquet(staging).select(*batches.columns)
-    else:
-        staged = batches
-    # Load ids arrive in order, a partition at a time, rather than all at once on the driver.
-    load_ids = (r[0] for r in staged.select(load_column).distinct().orderBy(load_column).toLocalIterator())
-    schema = None
-    for load_id in load_ids:
-        batch = staged.filter(F.col(load_column) == load_id)
-        schema = append_table(batch, target, partition_by=load_column, table_schema=schema)
-    if schema is None:  # no loads: nothing was appended and the table does not exist yet
-        spark = batches.sparkSession
-        empty = spark.createDataFrame([], f"{load_column} {batches.schema[load_column].dataType.simpleString()}, "
-                                          "rows_loaded bigint, rows_total bigint")
-        return empty
+    spark = batches.sparkSession
+    batches.hint("rebalance", load_column).write.mode("overwrite").partitionBy(load_column).parquet(staging)
+    staged = spark.read.schema(batches.schema).parquet(staging).where(F.col(load_column).isNotNull())
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    # Loads arrive in order, a partition at a time, rather than all at once on the driver.
+    loads = staged.select(load_column, folder.alias("folder")).distinct().orderBy(load_column).toLocalIterator()
+    if not append_partitions(spark, (r["folder"] for r in loads), batches.schema, target, load_column):
+        # No loads: nothing was appended and the table does not exist yet.
+        return spark.createDataFrame([], f"{load_column} {batches.schema[load_column].dataType.simpleString()}, "
+                                         "rows_loaded bigint, rows_total bigint")
     # Partition folders give back the load id as text-inferred INT; restore the batch's type.
     load_type = batches.schema[load_column].dataType
     appended_table = batches.sparkSession.read.parquet(target)
@@ -89,7 +82,7 @@ def append_and_report(spark: SparkSession, tables_dir: str, out: str | None = No
     """Append the people table load by load into a new table and report its size after each load."""
     use_utc(spark)
     work = new_work_dir(spark, "append_and_report", out)
-    return append_loads(table(spark, tables_dir, "people"), f"{work}/people", staging=f"{work}/incoming")
+    return append_loads(table(spark, tables_dir, "people"), f"{work}/people", f"{work}/incoming")
 
 
 def maintain_and_search(spark: SparkSession, table_path: str, work: str, as_of=None,

@@ -8,6 +8,7 @@ jar on the classpath) where those guarantees are needed.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,37 @@ def _table_schema(spark: SparkSession, path: str, format: str):
     return spark.read.format(format).load(path).schema
 
 
+def _check_schema(batch, current, partition_by: str | None) -> None:
+    """Refuse a batch whose columns differ from the table's; the partition column may stand anywhere."""
+    incoming, current = ([(f.name, f.dataType.simpleString()) for f in s.fields if f.name != partition_by] for s in (batch, current))
+    if incoming != current:
+        raise ValueError(f"batch schema {incoming} does not match table schema {current}")
+
+
+def append_partitions(spark: SparkSession, folders: Iterable[str], schema, path: str, partition_by: str) -> bool:
+    """Append batches that are already written, one partition folder each, by moving their files into the table.
+
+    Batches are appended in the order given, each after a check of its schema. No rows are read or written, so
+    an append takes a few file operations instead of a job. Returns whether there were any batches.
+    """
+    hadoop, uri = spark._jvm.org.apache.hadoop.fs, spark._jvm.java.net.URI
+    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    existing = None
+    for folder in folders:
+        if existing is None:
+            existing = _table_schema(spark, path, "parquet") or schema
+            fs.mkdirs(hadoop.Path(path))
+        _check_schema(schema, existing, partition_by)
+        source = hadoop.Path(uri(folder))
+        target = hadoop.Path(hadoop.Path(path), source.getName())
+        # A partition that exists keeps its files and gets the new ones beside them; their names are unique.
+        moves = [(f.getPath(), hadoop.Path(target, f.getPath().getName())) for f in fs.listStatus(source)] if fs.exists(target) else [(source, target)]
+        for old, new in moves:
+            if not fs.rename(old, new):
+                raise OSError(f"could not append {old.toString()} to {path}")
+    return existing is not None
+
+
 def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by: str | None = None,
                  table_schema=None):
     """Append a batch, creating the table on the first call; rows already present stay (no merge).
@@ -107,15 +139,7 @@ def append_table(df: DataFrame, path: str, format: str = "parquet", partition_by
     """
     existing = table_schema if table_schema is not None else _table_schema(df.sparkSession, path, format)
     if existing is not None:
-        def simple(schema):
-            return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-        incoming = simple(df.schema)
-        current = simple(existing)
-        if partition_by:
-            current = [c for c in current if c[0] != partition_by]
-            incoming = [c for c in incoming if c[0] != partition_by]
-        if incoming != current:
-            raise ValueError(f"batch schema {incoming} does not match table schema {current}")
+        _check_schema(df.schema, existing, partition_by)
     writer = df.write.format(format).mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
