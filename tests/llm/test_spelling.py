@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tidelake.llm import spelling
@@ -58,5 +59,14 @@ def test_variants_equal_all_pairs(spark, monkeypatch, together):
     assert len(found) == len({r["word"] for r in found}) > 100
 
 
+def test_small_groups_share_indexes_of_bounded_size(monkeypatch):
+    """Made-up words in groups of ten: a task that is dealt very many of them never indexes all at once."""
+    sizes, index = [], spelling.PrefixIndex
+    monkeypatch.setattr(spelling, "PrefixIndex", lambda words, held: sizes.append(len(held)) or index(words, held))
+    rows = [{"half": i // 10, "part": 0, "word": f"{i:07}", "n": 3, "held": True, "asks": i % 100 == 0} for i in range(120_000)]
+    found = list(spelling._searched(iter(pa.Table.from_pylist(rows).to_batches(5_000))))
+    assert sum(sizes) == len(rows) and max(sizes) <= 50_000 and sum(b.num_rows for b in found) > 0
+
+
 def test_empty_table(spark):
     assert spelling.group_variants(spark.createDataFrame([], "text string")).isEmpty()

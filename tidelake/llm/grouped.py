@@ -21,8 +21,8 @@ def group_starts(columns: list[pa.ChunkedArray | pa.Array]) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables of about ``CHUNK_ROWS`` rows that never cut a group; memory is bounded by that and the largest group."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], chunk_rows: int = CHUNK_ROWS) -> Iterator[pa.Table]:
+    """Tables of about ``chunk_rows`` rows that never cut a group; memory is bounded by that and the largest group."""
     held: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
@@ -30,7 +30,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
             continue
         held.append(batch)
         rows += batch.num_rows
-        if rows >= CHUNK_ROWS:
+        if rows >= chunk_rows:
             table = pa.Table.from_batches(held)
             last = int(group_starts([table[k] for k in keys])[-1])
             if last:

@@ -29,9 +29,11 @@ LETTERS = "A-Za-zÀ-ÿ"
 #: Distinct words that a task counts before it hands its counts on.
 COUNTED_AT_ONCE = 200_000
 #: Words with one half in common that share an index. More are dealt to several, and searched in each.
-INDEXED_TOGETHER = 50_000
+INDEXED_TOGETHER = 20_000
+#: Rows of small groups that share an index. Its arrays take some 600 bytes for each, in every task at once.
+CHUNK_ROWS = 40_000
 #: Words searched at once.
-SEARCHED_TOGETHER = 5_000
+SEARCHED_TOGETHER = 2_000
 
 
 def _counted(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,7 @@ def one_edit_on(words: Words, index: PrefixIndex, asked: np.ndarray) -> tuple[np
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, ["half", "part"]):
+    for table in whole_groups(batches, ["half", "part"], CHUNK_ROWS):
         coded = table["word"].combine_chunks().dictionary_encode()
         distinct, number = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         words = Words(distinct.to_pylist())
