@@ -189,6 +189,20 @@ def test_feature_range_covers_all_rows(spark):
     assert np.allclose(low, every.min(0)) and np.allclose(high, every.max(0))
 
 
+def test_all_labelled_documents_set_the_threshold(spark):
+    """Made-up texts of random words, those labelled bad with more symbols; more than a sample would hold."""
+    word = "concat(substr(sha(string(id * 99 + k)), 1, 3 + hash(id, k) % 3), repeat('%', int(pmod(hash(k, id), 20) < 1 + id % 3 * pmod(hash(id), 5))))"
+    docs = spark.range(25_000, numPartitions=4).selectExpr("id as doc_id", f"concat_ws(' ', transform(sequence(1, 40), k -> {word})) as text")
+    judged = quality.judge_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 3 < 2) as quality")).where("NOT base_failed").toPandas()
+    good, length = judged["doc_id"] % 3 < 2, judged["path_length"]
+    best, threshold = 0, -np.inf
+    for cut in np.unique(length[~good]):
+        lost, caught = (length[good] <= cut).mean(), (length[~good] <= cut).mean()
+        if lost <= quality.GOOD_LOST and caught - lost > best:
+            best, threshold = caught - lost, cut
+    assert len(judged) > 20_000 and best > 0 and (judged["kept"] == (length > threshold)).all()
+
+
 def test_lines_without_spaces_and_clashing_columns(spark):
     """Made-up lines: Chinese letters, one long word, and a copy of each with one letter in ten replaced."""
     dice, rows = random.Random(8), []

@@ -2,12 +2,15 @@
 
 An isolation forest cuts the space of statistics by random features at random values until every row of a
 small random sample stands alone. The samples are documents labelled good, so a document unlike them is
-alone after few cuts, whatever makes it unusual. The path length at which a document counts as too unusual
-is set where it best separates documents labelled good and bad.
+alone after few cuts, whatever makes it unusual. No sample is drawn here: all documents labelled good are
+counted in the trees, which gives the mean over all samples. The path length at which a document counts as
+too unusual is set where it best separates all documents labelled good and bad.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,8 +25,6 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW = 8
 TREES, TREE_ROWS, TREE_DEPTH = 200, 256, 10
-#: Labelled rows that the forest and its threshold are fitted on: hash-random, about so many at most.
-LABELLED_ROWS = 20_000
 #: Share of documents labelled good that the threshold may cost at most.
 GOOD_LOST = 0.005
 
@@ -106,57 +107,87 @@ def feature_range(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 class IsolationForest:
-    """Trees in flat arrays: node k has the children 2k+1 and 2k+2."""
+    """Full trees in flat arrays: node k has the children 2k+1 and 2k+2.
+
+    The cuts are random. How soon they isolate a row follows from how many good rows fall on each side, so the
+    path lengths are the expected ones over all samples of ``TREE_ROWS`` rows that could be drawn.
+    """
 
-    def __init__(self, rows: np.ndarray, box: tuple[np.ndarray, np.ndarray], seed: int = 7):
-        """Grow on ``rows``; cuts fall anywhere between the least and greatest features in ``box``."""
+    def __init__(self, box: tuple[np.ndarray, np.ndarray], seed: int = 7):
+        """Cuts fall anywhere between the least and greatest features in ``box``."""
         dice = np.random.default_rng(seed)
-        size = min(TREE_ROWS, len(rows))
-        self.trees = [self._grow(rows[dice.choice(len(rows), size, replace=False)], box, dice) for _ in range(TREES)]
-
-    def _grow(self, rows: np.ndarray, box: tuple[np.ndarray, np.ndarray], dice: np.random.Generator) -> tuple[np.ndarray, ...]:
-        nodes = 2 ** (TREE_DEPTH + 1) - 1
-        feature, cut, length = np.full(nodes, -1), np.zeros(nodes), np.zeros(nodes)
-        waiting = [(0, 0, rows, *box)]
-        while waiting:
-            node, depth, here, low, high = waiting.pop()
-            if depth == TREE_DEPTH or len(here) < 2:
-                n = len(here)
-                # What the remaining rows would still need on average, had the tree gone on.
-                rest = 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else float(n == 2)
-                length[node] = depth + rest
-                continue
-            feature[node] = k = dice.integers(len(low))
-            cut[node] = dice.uniform(low[k], high[k])
-            left = here[:, k] <= cut[node]
+        low, high = (np.tile(side, (TREES, 1, 1)) for side in box)
+        features, cuts = [], []
+        for depth in range(TREE_DEPTH):
+            k = dice.integers(low.shape[2], size=(TREES, 2**depth, 1))
+            cut = dice.uniform(np.take_along_axis(low, k, 2), np.take_along_axis(high, k, 2))
             below, above = high.copy(), low.copy()
-            below[k] = above[k] = cut[node]
-            waiting += [(2 * node + 1, depth + 1, here[left], low, below), (2 * node + 2, depth + 1, here[~left], above, high)]
-        return feature, cut, length
-
-    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean number of cuts after which each row stands alone; short for unusual rows."""
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, cut, length in self.trees:
+            np.put_along_axis(below, k, cut, 2)
+            np.put_along_axis(above, k, cut, 2)
+            low, high = (np.stack(sides, 2).reshape(TREES, 2 ** (depth + 1), -1) for sides in ((low, above), (below, high)))
+            features.append(k[:, :, 0])
+            cuts.append(cut[:, :, 0])
+        self.feature, self.cut = np.concatenate(features, 1), np.concatenate(cuts, 1)
+        self.length = np.zeros((TREES, 2**TREE_DEPTH))
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each row falls into, one line per tree."""
+        every, found = np.arange(len(rows)), np.empty((TREES, len(rows)), np.int64)
+        for tree, (feature, cut) in enumerate(zip(self.feature, self.cut, strict=True)):
             node = np.zeros(len(rows), np.int64)
             for _ in range(TREE_DEPTH):
-                k = feature[node]
-                node = np.where(k < 0, node, 2 * node + 1 + (rows[every, k] > cut[node]))
-            total += length[node]
-        return total / len(self.trees)
+                node = 2 * node + 1 + (rows[every, feature[node]] > cut[node])
+            found[tree] = node - (2**TREE_DEPTH - 1)
+        return found
+
+    def fit(self, good: DataFrame) -> None:
+        """Count the rows of a table of statistics in all leaves; only these counts leave the tasks."""
+        first = np.arange(TREES)[:, None] * 2**TREE_DEPTH
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            here = np.zeros(self.length.size, np.int64)
+            for batch in batches:
+                rows = features(np.stack([c.to_numpy() for c in batch.columns], 1))
+                here += np.bincount((self.leaves(rows) + first).ravel(), minlength=len(here))
+            at = np.flatnonzero(here)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(here[at])], ["leaf", "n"])
+
+        found = good.select(*STATISTICS).mapInArrow(counted, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toPandas()
+        counts = np.zeros(self.length.size)
+        counts[found["leaf"].to_numpy()] = found["n"].to_numpy()
+        self.length = expected_lengths(counts.reshape(self.length.shape))
+
+    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        """Mean number of cuts after which each row stands alone, in thousandths; short for unusual rows."""
+        return np.round(np.take_along_axis(self.length, self.leaves(rows), 1).mean(0), 3)
+
+
+def expected_lengths(counts: np.ndarray) -> np.ndarray:
+    """The expected path length at each leaf, from the rows in the leaves of each tree."""
+    total = counts[0].sum()
+    drawn = int(min(TREE_ROWS, total))
+    # What the drawn rows in a last node would still need on average, had the tree gone on.
+    n = np.arange(1, drawn + 1)
+    rest = np.concatenate([[0], 2 * (np.cumsum(1 / n) - 1 / n) - 2 * (n - 1) / n])
+    length = np.interp(drawn * counts / total, np.arange(drawn + 1), rest)
+    for depth in range(TREE_DEPTH):
+        share = counts.reshape(len(counts), 2**depth, -1).sum(2) / total
+        # A node is cut if it holds two drawn rows or more.
+        cut = 1 - (1 - share) ** drawn - drawn * share * (1 - share) ** (drawn - 1)
+        length += np.repeat(cut, 2 ** (TREE_DEPTH - depth), 1)
+    return length
 
 
-def calibrated(lengths: np.ndarray, good: np.ndarray) -> float:
-    """The path length below which a document is rejected.
+def calibrated(lengths: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The path length below which a document is rejected, from the good and bad rows of each length.
 
     Of all thresholds that cost at most ``GOOD_LOST`` of the good rows, the one that rejects the most bad
     rows net of good ones.
     """
-    order = np.argsort(lengths, kind="stable")
-    lost, caught = np.cumsum(good[order]) / good.sum(), np.cumsum(~good[order]) / (~good).sum()
+    order = np.argsort(lengths)
+    lost, caught = np.cumsum(good[order]) / good.sum(), np.cumsum(bad[order]) / bad.sum()
     gain = np.where(lost <= GOOD_LOST, caught - lost, -1.0)
-    last = np.append(lengths[order][1:] > lengths[order][:-1], True)
-    best = int(np.argmax(np.where(last, gain, -1.0)))
+    best = int(np.argmax(gain))
     if gain[best] <= 0:
         return -np.inf
     return float(np.nextafter(lengths[order][best], np.inf))
@@ -175,22 +206,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     passed = table.where("NOT base_failed")
     known = labels.select(F.col(id_column), F.col("quality").alias("__quality")).where("__quality IS NOT NULL")
     labelled = stored(passed.join(known, id_column).select(id_column, *STATISTICS, "__quality"), "quality-labelled")
-    # A threshold on the hash keeps the share that is wanted, whatever the partitions.
-    share = min(1.0, LABELLED_ROWS / max(labelled.count(), 1))
-    by_chance = F.pmod(F.xxhash64(F.col(id_column), F.lit("quality")), F.lit(2**40))
-    labelled = labelled.where(by_chance < int(share * 2**40)).orderBy(by_chance, id_column).select(*STATISTICS, "__quality").toPandas().to_numpy()
     forest, least = None, -np.inf
-    if len(labelled):
-        known_rows, good = features(labelled[:, :-1]), labelled[:, -1] == 1
-        if good.any() and not good.all():
-            forest = IsolationForest(known_rows[good], feature_range(passed))
-            least = calibrated(forest.path_lengths(known_rows), good)
+    if labelled.select(F.col("__quality") == 1).distinct().count() == 2:
+        forest = IsolationForest(feature_range(passed))
+        forest.fit(labelled.where("__quality = 1"))
 
     @F.pandas_udf("double")
     def path_length(*columns):
         rows = features(np.stack([c.to_numpy() for c in columns], 1))
         return pd.Series(forest.path_lengths(rows) if forest else np.zeros(len(rows)))
 
+    if forest:
+        # There are only some thousand lengths, however many rows.
+        good = (F.col("__quality") == 1).cast("long")
+        lengths = labelled.select(path_length(*STATISTICS).alias("length"), good.alias("good"))
+        least = calibrated(*lengths.groupBy("length").agg(F.sum("good"), F.sum(1 - F.col("good"))).toPandas().to_numpy(float).T)
     judged = table.withColumn("path_length", path_length(*STATISTICS))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= F.lit(float(least))))
     return judged.select(id_column, *STATISTICS[:5], "base_failed", "kept", *STATISTICS[5:], "path_length")
