@@ -67,6 +67,13 @@ def test_groups_equal_all_pairs(docs, words, percent, monkeypatch):
     assert found == {i: (group[i], len(sets[i])) for i in sets}
 
 
+def test_texts_to_compare_are_picked_without_a_shuffle(docs, monkeypatch):
+    plans, stored = {}, jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda frame, name: plans.update({name: frame._jdf.queryExecution().toString()}) or stored(frame, name))
+    jaccard.link_groups(docs)
+    assert "MapInArrow" in plans["ngram-involved"] and "Exchange" not in plans["ngram-involved"].split("Physical Plan")[1].split("InMemoryRelation")[0]
+
+
 def test_repeats_equal_a_scan_of_all_strings(docs):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(docs).items()):

@@ -21,7 +21,7 @@ from functools import lru_cache, partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.arrow_text import STEP, buffer_of, mixed, slices, windows_of, words_of
@@ -34,6 +34,8 @@ BLOCK = 1000
 #: The index is matched in so many turns, by ranges of its keys, to shuffle the keys of only one at a time.
 TURNS = 4
 KEYS = [f"keys_{turn}" for turn in range(TURNS)]
+#: Bits of the filter that picks the texts to compare: 2 MB, however many documents there are.
+FILTER_BITS = 2**24
 STARTS = np.array([turn * 2**64 // TURNS for turn in range(TURNS)], np.uint64)
 
 
@@ -121,8 +123,27 @@ def _indexed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", *KEYS])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def filter_place() -> Column:
+    """The filter bit of an id, from 1."""
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits that are set for all ``ids``, and by chance for a few others."""
+    place = filter_place()
+    found = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((-(-FILTER_BITS // 2**15), 2**12), np.uint8)
+    for row in found.collect():
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        place = batch.column("place").to_numpy() - 1
+        batch = batch.filter(pa.array((wanted[place >> 3] >> (place & 7) & 1).astype(bool)))
+        if not batch.num_rows:
+            continue
         for part in slices(batch, "text"):
             yield pa.RecordBatch.from_arrays([part.column("id"), _lists(shingle_sets(part.column("text"), words))], ["id", "items"])
 
@@ -207,8 +228,10 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     discard(indexed)
     pairs = stored(reduce(DataFrame.unionByName, in_turns).distinct(), "ngram-pairs")
     discard(*in_turns)
-    involved = pairs.select("id").union(pairs.select("leader")).distinct()
-    involved = stored(docs.join(involved, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, items array<long>"), "ngram-involved")
+    # Few texts are in a pair. The filter picks them where they are read, so that no text is shuffled.
+    wanted = id_filter(pairs.select("id").union(pairs.select("leader")))
+    chosen = docs.withColumn("place", filter_place()).mapInArrow(partial(_sets, words=words, wanted=wanted), "id long, items array<long>")
+    involved = stored(chosen, "ngram-involved")
     sets = involved.dropDuplicates(["id"])
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("items").alias("leader_items")), "leader")
     compared = stored(
