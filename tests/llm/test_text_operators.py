@@ -156,6 +156,14 @@ def test_very_long_lines_have_a_sketch(spark):
     assert found.where("sketch IS NOT NULL").count() == 1
 
 
+def test_lines_of_any_length_are_alike_by_edits(spark):
+    """Made-up lines with the same word pairs in another order, and one with few other words."""
+    words = [f"w{k}" for k in range(20_400)]
+    texts = [words, words[10_200:] + words[:10_200], [w if k % 50 else "other" for k, w in enumerate(words)]]
+    letters = spark.createDataFrame([tuple(map(" ".join, texts))], "a string, b string, c string").select(*(lines.in_letters(F.col(c)).alias(c) for c in "abc"))
+    assert tuple(letters.select(lines.alike(F.col("a"), F.col("b")), lines.alike(F.col("a"), F.col("c"))).first()) == (False, True)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 4}") for i in range(2000)] + [(5000, None, None), (5001, "w", None)]
     plan = curriculum.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()

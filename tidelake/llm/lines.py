@@ -21,8 +21,6 @@ from tidelake.llm.tables import connected_groups, discard, stored
 
 #: In alike lines, at most one word in so many is inserted, deleted or replaced.
 WORDS_PER_EDIT = 5
-#: Lines of more words are compared by the word pairs they share, since the time of an edit distance grows with the square.
-LONGEST_EDITED = 20_000
 #: Each letter of the Thai, Lao, Burmese, Khmer, Japanese and Chinese scripts, which put no spaces between words, counts as a word.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF])"
 #: Hash functions of a sketch.
@@ -99,13 +97,8 @@ def near(a: Column, b: Column) -> Column:
 
 def alike(a: Column, b: Column) -> Column:
     """Whether few enough words differ between two lines, each given ``in_letters``."""
-    longest = F.greatest(F.length(a), F.length(b))
-    distance = F.call_function("levenshtein", a, b, F.floor(longest / WORDS_PER_EDIT).cast("int"))
-    pairs = [F.regexp_extract_all(x, F.lit("(?=(..))"), 1) for x in (a, b)]
-    # An edit changes two pairs.
-    least = (WORDS_PER_EDIT - 2) / (WORDS_PER_EDIT + 2)
-    shared = F.size(F.array_intersect(*pairs)) >= F.size(F.array_union(*pairs)) * least
-    return F.when(longest > LONGEST_EDITED, shared).otherwise(distance >= 0)
+    most = F.floor(F.greatest(F.length(a), F.length(b)) / WORDS_PER_EDIT).cast("int")
+    return F.call_function("levenshtein", a, b, most) >= 0
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
