@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,19 @@ def test_token_files_hold_the_library_ids(docs):
         start += len(ids)
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    """Made-up texts of letters, marks and white space; the end-of-text string in one of nine stands for such a string in real text."""
+    dice, encoder = random.Random(3), token_files.WordEncoder(tokenizer("byte_bpe_50k.json"))
+    signs = [*"aZé×÷ñя5²½_'’“…s t\n\n\r\t  .,*-\x00\x1c\x85\xa0\u1680\u2003\u200b\u202f\u3000日ไท한😀\u0301҂", "'s", "'ll", " the", "don't"]
+    texts = ["".join(dice.choices(signs if i % 9 else [*signs, "<|endoftext|>"], k=dice.randrange(25))) for i in range(20_000)]
+    ids, starts = encoder.encode(pa.array([*texts, None, ""]))
+    for k, text in enumerate([*texts, "", ""]):
+        assert ids[starts[k] : starts[k + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.known.clear()
+    encoder.encode(pa.array(["word word. word, word! word"]))
+    assert set(encoder.known) == {"word", " word", ".", ",", "!"}
+
+
 def test_fuzzy_lines_keep_their_first_occurrence(spark):
     line = " ".join(f"word{k * k} of" for k in range(120))
     rows = [(1, f"{line}\nfirst own line here"), (2, f"{line.upper()}!\n***"), (3, line.replace("word81", "other")), (4, None), (5, "")]

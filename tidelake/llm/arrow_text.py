@@ -74,12 +74,12 @@ def windows_of(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of at most ``SLICE_BYTES`` of text, or of one longer text."""
+def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of at most ``size`` bytes of text, or of one longer text."""
     _, offsets = buffer_of(batch.column(text))
     begin = 0
     while begin < batch.num_rows:
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1)
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
         yield batch.slice(begin, end - begin)
         begin = end
 

@@ -9,7 +9,6 @@ in ascending document order; the sum of the parts before gives a part's base in
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -17,21 +16,51 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.llm.arrow_text import buffer_of, slices
+from tidelake.llm.grouped import spread
 from tidelake.llm.tables import stored
 from tidelake.session import new_work_dir
 
 END_ID = 0
-#: Characters that the tokenizer's pattern treats as white space.
-_BLANK = "\t-\r \x85\xa0  -     　"
-#: A word with the white space before it. No token spans two of these, so each can be encoded alone.
-_UNIT = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 #: Distinct words remembered per worker, and how long they may be; the frequent ones come early.
 REMEMBERED, LONGEST_REMEMBERED = 700_000, 40
+#: Bytes of text encoded at once: the more, the fewer words are looked up again.
+ENCODED_BYTES = 8_000_000
+
+
+def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+    """Which of the 256 bytes lie in the ranges."""
+    return np.logical_or.reduce([(np.arange(256) >= a) & (np.arange(256) <= b) for a, b in ranges])
+
+
+_BLANK = _bytes_in((9, 13), (32, 32))
+_LETTER = _bytes_in((48, 57), (65, 90), (97, 122))
+_MARK = _bytes_in((33, 126)) & ~_LETTER
+#: First bytes of two-byte characters that are Latin or Cyrillic letters, but for the signs of multiplication and division.
+_LETTER_LEAD = _bytes_in((0xC3, 0xC9), (0xD0, 0xD1))
+#: First bytes of the characters that are, or may be, white space beyond ASCII.
+_BLANK_LEAD = _bytes_in((0xC2, 0xC2), (0xE1, 0xE3))
+
+
+def unit_starts(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text begin a unit: a word with the white space before it, or the marks after a word.
+
+    The tokenizer's pattern always ends a match there, whatever follows, so that each unit can be encoded alone.
+    Where it is not certain from the bytes at hand, as after rare kinds of white space, there is no start.
+    """
+    before, second, third = (np.concatenate([np.zeros(k, np.uint8), data[: max(0, len(data) - k)]])[: len(data)] for k in (1, 2, 3))
+    high = before >= 0x80
+    # A byte from 0xC0 on is the first of its character, which tells how long the character before is.
+    double = high & (second >= 0xC0)
+    letter = _LETTER[before] | (double & _LETTER_LEAD[second] & ~((second == 0xC3) & ((before == 0x97) | (before == 0xB7))))
+    solid = _LETTER[before] | _MARK[before] | (high & ~np.where(double, _BLANK_LEAD[second], _BLANK_LEAD[third]))
+    return (_BLANK[data] & solid) | (_MARK[data] & letter)
 
 
 class WordEncoder:
@@ -50,18 +79,36 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as integers of the encoder's ``kind``."""
-        # A special token may hold white space, so texts with one are encoded whole.
-        units = [[t] if any(s in t for s in self.special) else _UNIT.findall(t) for t in texts]
-        new = list(set().union(*units).difference(self.known))
+    def _units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All units of the texts, and the index of each text's first (one more entry than texts)."""
+        data, offsets = buffer_of(texts)
+        begins = unit_starts(data)
+        for special in self.special:
+            # A special token may hold marks and white space, so texts with one are encoded whole.
+            for k in np.flatnonzero(pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)):
+                begins[offsets[k] : offsets[k + 1]] = False
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(begins)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        return pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)), np.searchsorted(starts, offsets)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, of the encoder's ``kind``, and where each text starts (one more entry than texts)."""
+        units, firsts = self._units(texts)
+        coded = units.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [u for u in distinct if u not in self.known]
         self.known.update(zip(new, self._ask(new), strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, u)) for u in units]
+        encoded = [self.known[u] for u in distinct]
         full = len(self.known) > REMEMBERED
         for unit in new:
             if full or len(unit) > LONGEST_REMEMBERED:
                 del self.known[unit]
-        return encoded
+        ids = np.frombuffer(b"".join(encoded), self.kind)
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
+        which = coded.indices.to_numpy()
+        places = spread((np.cumsum(counts) - counts)[which], counts[which])[1]
+        return ids[places], np.append(0, np.cumsum(counts[which]))[firsts]
 
 
 @lru_cache(maxsize=1)
@@ -93,22 +140,22 @@ def write_token_files(
         for batch in batches:
             if batch.num_rows and store is None:
                 encoder = word_encoder(tokenizer_file)
-                end = np.array([END_ID], encoder.kind).tobytes()
                 files, path = _opened(folder)
                 files.create_dir(path, recursive=True)
                 store = files.open_output_stream(f"{path}/{name}.ids")
             ids += batch.column(0).to_pylist()
-            for begin in range(0, batch.num_rows, 500):
-                for encoded in encoder.encode(batch.column(1).slice(begin, 500).fill_null("").to_pylist()):
-                    store.write(encoded + end)
-                    total += len(encoded) // len(end) + 1
-                    starts.append(total)
+            for texts in slices(batch, "text", ENCODED_BYTES):
+                encoded, bounds = encoder.encode(texts.column("text"))
+                store.write(np.insert(encoded, bounds[1:], END_ID).tobytes())
+                # Each document before adds its end id.
+                starts += (total + bounds[1:] + np.arange(1, len(bounds))).tolist()
+                total = starts[-1]
         if store is None:
             return
         store.close()
         with files.open_output_stream(f"{path}/{name}.idx") as index:
             index.write(np.array(starts + ids, "<i8").tobytes())
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": [name], "documents": [len(ids)], "ids": [total], "width": pa.array([len(end)], pa.int32())})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": [name], "documents": [len(ids)], "ids": [total], "width": pa.array([np.dtype(encoder.kind).itemsize], pa.int32())})
 
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     parts = stored(
